@@ -29,6 +29,7 @@ def tail_rows(
     table) tell which buckets lie wholly inside the last ``n`` rows and how
     many rows the one straddling bucket contributes, so only that bucket is
     ranked, and no task ranks more than ``bucket_rows`` rows of one key.
+    Key columns must not be NULL.
     """
     if n is None:
         return df
@@ -36,23 +37,12 @@ def tail_rows(
     bucketed = df.withColumn(BUCKET, order_bucket(F.col(order), bucket_rows))
     sizes = bucketed.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_size"))
     newer = Window.partitionBy(*keys).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_plan_{i}" for i, k in enumerate(keys)}
     plan = (
         sizes.withColumn("_newer", F.coalesce(F.sum("_size").over(newer), F.lit(0)))
         .where(F.col("_newer") < F.lit(n))
-        .select(
-            *[F.col(k).alias(renamed[k]) for k in keys],
-            F.col(BUCKET).alias("_plan_bucket"),
-            "_size",
-            (F.lit(n) - F.col("_newer")).alias("_need"),
-        )
-    )
-    cond = F.col(BUCKET) == F.col("_plan_bucket")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(renamed[k]))
-    joined = bucketed.join(plan, cond, "inner").select(
-        *[F.col(f"`{c}`") for c in df.columns], BUCKET, "_size", "_need"
+        .select(*keys, BUCKET, "_size", (F.lit(n) - F.col("_newer")).alias("_need"))
     )
+    joined = bucketed.join(plan, [*keys, BUCKET], "inner").repartition(*keys, BUCKET)
     rank = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(F.desc(order)))
     kept = joined.withColumn("_rank", rank).where(
         (F.col("_need") >= F.col("_size")) | (F.col("_rank") <= F.col("_need"))
@@ -65,3 +55,80 @@ def batch_bounds(batch: DataFrame, keys: Sequence[str] = ("symbol",), ts: str =
     return batch.where(F.col(ts).isNotNull()).groupBy(*keys).agg(
         F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts")
     )
+
+
+def fill_drop_tail(
+    bars: DataFrame,
+    n: int | None,
+    order: str = "seq",
+    keys: Sequence[str] = ("symbol",),
+    columns: Sequence[str] = VALUE_COLUMNS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """``tail_rows(drop_incomplete_rows(forward_fill(bars)), n)`` in one pass that shuffles only kept rows.
+
+    After a forward fill a column is non-NULL from its first non-NULL value
+    onwards, so the complete rows of a key are exactly those at or after
+    ``start``, the latest of the columns' first non-NULL positions: a suffix
+    in file order.  The last ``n`` complete rows are then the rows ranked
+    within the last ``n`` of all rows that also lie at or after ``start``.
+    One aggregate per (key, bucket) gives the bucket sizes, each column's
+    last and first non-NULL values, and from those (a small table) which
+    buckets are kept, how many rows the straddling bucket gives, the values
+    carried into each bucket, and ``start``.  Only the kept buckets go
+    through the shuffle and the fill window, so a load that keeps a short
+    tail of a long archive moves little data.  Key columns must not be NULL.
+    """
+    keys = list(keys)
+    cols = [c for c in columns if c in bars.columns]
+    order_col = F.col(order)
+    bucketed = bars.withColumn(BUCKET, order_bucket(order_col, bucket_rows))
+    stats = bucketed.groupBy(*keys, BUCKET).agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.max(order_col).alias("_last_pos"),
+        *[F.max_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), order_col)).alias(f"_last_{i}") for i, c in enumerate(cols)],
+        *[F.min(F.when(F.col(f"`{c}`").isNotNull(), order_col)).alias(f"_first_{i}") for i, c in enumerate(cols)],
+    )
+    newer = Window.partitionBy(*keys).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    firsts = [F.min(f"_first_{i}").over(whole) for i in range(len(cols))]
+    start = F.when(F.greatest(*[f.isNull() for f in firsts], F.lit(False)), F.lit(None)).otherwise(F.greatest(*firsts, F.lit(None).cast("long")))
+    plan = stats.select(
+        *keys,
+        BUCKET,
+        "_size",
+        "_last_pos",
+        F.coalesce(F.sum("_size").over(newer), F.lit(0)).alias("_newer"),
+        *[F.last(f"_last_{i}", ignorenulls=True).over(earlier).alias(f"_carry_{i}") for i in range(len(cols))],
+        start.alias("_start"),
+    )
+    keep = F.col("_start").isNotNull() & (F.col("_last_pos") >= F.col("_start"))
+    if n is not None:
+        keep = keep & (F.col("_newer") < F.lit(n))
+        need = F.lit(n) - F.col("_newer")
+    else:
+        need = F.col("_size")
+    plan = plan.where(keep).withColumn("_need", need)
+
+    # Hash the kept rows on (key, bucket) explicitly: a partitioning on the key
+    # alone also satisfies the windows below, and would put a whole busy key
+    # into one task.
+    joined = bucketed.join(plan, [*keys, BUCKET], "inner").repartition(*keys, BUCKET)
+    upto_here = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_end = Window.partitionBy(*keys, BUCKET).orderBy(F.desc(order))
+    filled = joined.select(
+        *[F.col(f"`{c}`") for c in bars.columns if c not in cols],
+        *[
+            F.coalesce(F.last(F.col(f"`{c}`"), ignorenulls=True).over(upto_here), F.col(f"_carry_{i}")).alias(c)
+            for i, c in enumerate(cols)
+        ],
+        "_start",
+        "_size",
+        "_need",
+        F.row_number().over(from_end).alias("_rank"),
+    )
+    kept = filled.where(
+        (F.col(order) >= F.col("_start")) & ((F.col("_need") >= F.col("_size")) | (F.col("_rank") <= F.col("_need")))
+    )
+    return kept.select(*[F.col(f"`{c}`") for c in bars.columns])

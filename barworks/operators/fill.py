@@ -11,7 +11,8 @@ column is cut into fixed-size buckets:
    table carries values across buckets;
 3. the carried values are joined back and fill what step 1 left empty.
 
-The result equals a single unbounded window over each symbol.
+The result equals a single unbounded window over each symbol.  Key columns
+must not be NULL (the joins match keys by equality).
 """
 
 from __future__ import annotations
@@ -32,13 +33,6 @@ def order_bucket(order: Column, bucket_rows: int) -> Column:
     return F.floor(order / F.lit(bucket_rows)).cast("long")
 
 
-def _join_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = left[BUCKET] == right[BUCKET]
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def forward_fill(
     df: DataFrame,
     order: str = "seq",
@@ -80,12 +74,11 @@ def forward_fill(
         *[F.last(F.col(f"`{c}`"), ignorenulls=True).over(earlier_buckets).alias(f"_carry_{i}") for i, c in enumerate(cols)],
     )
 
-    joined = within.join(carried, _join_on(keys, within, carried), "left")
+    joined = within.join(carried, [*keys, BUCKET], "left")
     out = []
     for c in df.columns:
         if c in cols:
-            i = cols.index(c)
-            out.append(F.coalesce(within[f"`{c}`"], carried[f"_carry_{i}"]).alias(c))
+            out.append(F.coalesce(F.col(f"`{c}`"), F.col(f"_carry_{cols.index(c)}")).alias(c))
         else:
-            out.append(within[f"`{c}`"])
+            out.append(F.col(f"`{c}`"))
     return joined.select(*out)

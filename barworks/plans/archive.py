@@ -12,23 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators.clean import batch_bounds, drop_incomplete_rows, tail_rows
+from barworks.operators.clean import batch_bounds, drop_incomplete_rows, fill_drop_tail, tail_rows
 from barworks.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
 from barworks.operators.merge import UnknownColumnsError, replace_range
 from barworks.plans.inputs import read_input
 from barworks.plans.quotes import QUOTE_BARS_SQL, landed_quote_bars
 from barworks.schemas import BAR_COLUMNS
 from barworks.sources.archive import LINE_COLUMNS, epoch_column, parse_bars
-from barworks.sources.layers import DAY, Layers, stage
+from barworks.sources.layers import PERIOD, Layers, month_of, stage
 
 DEFAULT_TAIL = 100_000
 
 
 def clean_archive(lines: DataFrame, n: int | None = DEFAULT_TAIL, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Parse, fill, drop incomplete bars and keep each symbol's last ``n`` (all when None)."""
-    bars = parse_bars(lines)
-    filled = forward_fill(bars, bucket_rows=bucket_rows)
-    return tail_rows(drop_incomplete_rows(filled), n, bucket_rows=bucket_rows)
+    """Parse, fill, drop incomplete bars and keep each symbol's last ``n`` (all when None).
+
+    The three cleaning steps run fused (see :func:`fill_drop_tail`), so only
+    the bars that survive the tail cut are shuffled.
+    """
+    return fill_drop_tail(parse_bars(lines), n, bucket_rows=bucket_rows)
 
 
 def check_archive_columns(lines: DataFrame) -> None:
@@ -38,25 +40,27 @@ def check_archive_columns(lines: DataFrame) -> None:
         raise UnknownColumnsError(f"archive columns not in bronze: {', '.join(unknown)}")
 
 
-def touched_days(bounds: DataFrame) -> list:
-    """Every calendar day inside any symbol's [min_ts, max_ts]; bounded by the calendar, not the data."""
-    days = bounds.select(F.explode(F.sequence(F.to_date("min_ts"), F.to_date("max_ts"))).alias("d")).distinct()
-    return sorted(r["d"] for r in days.collect())
+def touched_months(bounds: DataFrame) -> list:
+    """Every calendar month overlapping any symbol's [min_ts, max_ts]; bounded by the calendar, not the data."""
+    months = bounds.select(
+        F.explode(F.sequence(month_of(F.col("min_ts")), month_of(F.col("max_ts")), F.expr("INTERVAL 1 MONTH"))).alias("m")
+    ).distinct()
+    return sorted(r["m"] for r in months.collect())
 
 
 def replace_bronze_range(layers: Layers, batch: DataFrame) -> None:
     """Replace each symbol's span of the batch in bronze, both ends inclusive, with the batch rows.
 
-    Only the bronze days inside some span are read and rewritten; other days
-    are not scanned.  An empty batch changes nothing, and applying the same
+    Only the bronze months overlapping some span are read and rewritten;
+    other months are not scanned.  An empty batch changes nothing, and applying the same
     batch twice equals applying it once.
     """
     batch = stage(batch.select(*BAR_COLUMNS), "range-batch")
-    days = touched_days(batch_bounds(batch))
-    if not days:
+    months = touched_months(batch_bounds(batch))
+    if not months:
         return
-    old = layers.bronze_with_day().where(F.col(DAY).isin(days)).select(*BAR_COLUMNS)
-    layers.replace_bronze_days(replace_range(old, batch), days)
+    old = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
+    layers.replace_bronze_months(replace_range(old, batch), months)
 
 
 def load_archive(

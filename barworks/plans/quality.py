@@ -12,19 +12,19 @@ from barworks.operators.retention import kept_by_retention, retention_prune
 from barworks.plans.archive import complete_bars
 from barworks.plans.gold import gold_from_silver
 from barworks.plans.inputs import read_input
-from barworks.sources.layers import DAY, Layers
+from barworks.sources.layers import PERIOD, Layers
 
 
 def prune_bronze(layers: Layers, as_of: dt.datetime, days: int = 30) -> None:
     """Rewrite bronze without rows strictly older than ``as_of - days``; NULL times stay.
 
-    Only the kept days are read (partition pruning on the day), so expired
-    history costs nothing to drop.
+    Only months not before the cutoff's month are read (partition pruning),
+    so expired history costs nothing to drop.
     """
-    cutoff_day = (as_of - dt.timedelta(days=days)).date()
-    bronze = layers.bronze_with_day()
-    kept = bronze.where(F.col(DAY).isNull() | (F.col(DAY) >= F.lit(cutoff_day)))
-    layers.rewrite_bronze(kept.where(kept_by_retention(F.col("Timestamp"), as_of, days)).drop(DAY))
+    cutoff_month = (as_of - dt.timedelta(days=days)).date().replace(day=1)
+    bronze = layers.bronze_with_period()
+    kept = bronze.where(F.col(PERIOD).isNull() | (F.col(PERIOD) >= F.lit(cutoff_month)))
+    layers.rewrite_bronze(kept.where(kept_by_retention(F.col("Timestamp"), as_of, days)).drop(PERIOD))
 
 
 # Jobs over the tables of a data folder ------------------------------------

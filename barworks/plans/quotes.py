@@ -58,11 +58,12 @@ QUOTE_DECODE_SQL = (
     "CAST(json_extract_string(mj, '$.usd_24h_vol') AS DECIMAL(28,8)) AS usd_24h_vol "
     f"FROM ({_MEMBERS}) WHERE {_COMPLETE}"
 )
-QUOTE_BARS_SQL = (
+_BARS = (
     'SELECT symbol, received_at AS "Timestamp", usd AS "Open", usd_24h_high AS "High", usd_24h_low AS "Low", '
-    'usd AS "Close", usd_24h_vol AS "Volume", usd AS "Weighted_Price" '
-    f"FROM ({QUOTE_DECODE_SQL})"
+    'usd AS "Close", usd_24h_vol AS "Volume", usd AS "Weighted_Price"'
 )
+QUOTE_BARS_SQL = f"{_BARS} FROM ({QUOTE_DECODE_SQL})"
+QUOTE_BARS_WITH_BATCH_SQL = f"{_BARS}, batch_id FROM ({QUOTE_DECODE_SQL})"
 QUOTE_REJECTS_SQL = (
     "SELECT received_at, batch_id, payload, CAST(NULL AS VARCHAR) AS member, "
     f"CASE WHEN NOT {_OBJECT} THEN 'unparsable' ELSE 'empty' END AS reason "

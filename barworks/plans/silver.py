@@ -14,45 +14,49 @@ from pyspark.sql import functions as F
 from barworks.operators.merge import upsert_by_key
 from barworks.operators.rollup import daily_rollup, high_water_mark, new_days_filter
 from barworks.plans.inputs import read_input
-from barworks.plans.quotes import landed_quote_bars
+from barworks.plans.quotes import QUOTE_BARS_SQL, landed_quote_bars
 from barworks.schemas import BAR_COLUMNS, SILVER_KEY
-from barworks.sources.layers import DAY, Layers, stage
+from barworks.sources.layers import PERIOD, Layers, month_of, stage
 
 
 def refresh_silver(layers: Layers) -> None:
     """Summarise bronze days after each symbol's mark and upsert them into silver.
 
-    The scan of bronze is pruned by day to those after the smallest mark.
+    The scan of bronze is pruned by month to those not before the smallest mark.
     """
     silver = layers.read("silver")
-    bronze = layers.bronze_with_day()
+    bronze = layers.bronze_with_period()
     marks = stage(high_water_mark(silver, bronze.select("symbol")), "marks")
     lowest = marks.agg(F.min("mark")).first()[0]
     if lowest is None:
         return
-    candidates = bronze.where(F.col(DAY) > F.lit(lowest))
-    fresh = new_days_filter(candidates, marks).select(*BAR_COLUMNS, DAY)
-    rollup = daily_rollup(fresh, day=DAY)
+    candidates = bronze.where(F.col(PERIOD) >= month_of(F.lit(lowest))).select(*BAR_COLUMNS)
+    rollup = daily_rollup(new_days_filter(candidates, marks))
     layers.overwrite("silver", upsert_by_key(silver, rollup, SILVER_KEY))
 
 
 def refresh_touched_days(layers: Layers, new_bars: DataFrame, load_id: str | None = None) -> None:
     """Append new bars to bronze, then recompute every symbol-day they touch and upsert it.
 
-    Only the touched days of bronze are read (partition pruning), and only
-    the touched symbols within them (a semi join on symbol and day).
+    Only the touched months of bronze are read (partition pruning), and only
+    the touched symbol-days within them (a semi join on symbol and day).
+    With a ``load_id``, bars already appended under that id are not appended
+    again, so a replayed batch does not count twice; the recompute itself is
+    idempotent because it reads whole days from bronze.
     """
     new_bars = stage(new_bars.select(*BAR_COLUMNS), "new-bars")
-    layers.append_bronze(new_bars, load_id)
     touched = new_bars.where(F.col("Timestamp").isNotNull()).select(
-        "symbol", F.to_date("Timestamp").alias(DAY)
+        "symbol", F.to_date("Timestamp").alias("_day")
     ).distinct()
-    days = sorted(r[DAY] for r in touched.select(DAY).distinct().collect())
-    if not days:
+    months = sorted(r["m"] for r in touched.select(month_of(F.col("_day")).alias("m")).distinct().collect())
+    if load_id is None or not layers.has_load(load_id, months or None):
+        layers.append_bronze(new_bars, load_id)
+    if not months:
         return
-    bronze = layers.bronze_with_day().where(F.col(DAY).isin(days))
-    relevant = bronze.join(touched, ["symbol", DAY], "left_semi")
-    rollup = daily_rollup(relevant, day=DAY)
+    bronze = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
+    day_of_bar = bronze.withColumn("_day", F.to_date("Timestamp"))
+    relevant = day_of_bar.join(touched, ["symbol", "_day"], "left_semi").drop("_day")
+    rollup = daily_rollup(relevant)
     layers.overwrite("silver", upsert_by_key(layers.read("silver"), rollup, SILVER_KEY))
 
 
@@ -150,3 +154,17 @@ UPSERT_BY_KEY_SQL = _upsert_sql(DAILY_ROLLUP_SQL)
 def merge_into_silver(layers: Layers, rollup: DataFrame) -> None:
     """Upsert daily summaries into silver: new symbol-days are inserted, existing ones replaced."""
     layers.overwrite("silver", upsert_by_key(layers.read("silver"), rollup, SILVER_KEY))
+
+
+def _touched_days_sql() -> str:
+    incoming = (
+        f"WITH nb AS ({QUOTE_BARS_SQL}), "
+        "touched AS (SELECT DISTINCT symbol, CAST(\"Timestamp\" AS DATE) AS d FROM nb WHERE \"Timestamp\" IS NOT NULL), "
+        "allb AS (SELECT * FROM bronze_bars UNION ALL SELECT * FROM nb), "
+        "rel AS (SELECT a.* FROM allb a JOIN touched t ON a.symbol = t.symbol AND CAST(a.\"Timestamp\" AS DATE) = t.d) "
+        + _rollup_sql("SELECT * FROM rel")
+    )
+    return _upsert_sql(incoming)
+
+
+TOUCHED_DAYS_REFRESH_SQL = _touched_days_sql()

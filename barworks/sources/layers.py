@@ -5,10 +5,13 @@ that the same query reads.  Changes are therefore computed as DataFrames,
 staged as Parquet under the shared scratch folder (which also cuts the
 lineage), and written from there:
 
-* bronze is partitioned by the bar's calendar day (``bar_date``), so a range
-  replacement rewrites only the days it touches, with dynamic partition
-  overwrite; a touched day left without rows is overwritten with an empty
-  file, because dynamic overwrite leaves days absent from its output alone;
+* bronze is partitioned by the calendar month of the bar (``bar_month``, its
+  first day), so a range replacement rewrites only the months it touches,
+  with dynamic partition overwrite; a touched month left without rows is
+  overwritten with an empty file, because dynamic overwrite leaves months
+  absent from its output alone.  Months rather than days keep the folder
+  count low (per-folder costs dominate small writes) while still letting
+  date filters skip most of the table;
 * silver and gold are small (one row per symbol and day) and unpartitioned;
   they are replaced whole.
 
@@ -23,7 +26,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,13 +34,18 @@ from barworks.config import new_scratch_dir
 from barworks.operators.merge import align_by_name
 from barworks.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 
-DAY = "bar_date"
+PERIOD = "bar_month"
 LOAD_ID = "load_id"
 BRONZE_FILE_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(LOAD_ID, T.StringType())])
-BRONZE_SCHEMA = T.StructType(BRONZE_FILE_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
+BRONZE_SCHEMA = T.StructType(BRONZE_FILE_SCHEMA.fields + [T.StructField(PERIOD, T.DateType())])
 LAYER_SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
 
 
+def month_of(ts: Column) -> Column:
+    """The first day of the calendar month of a timestamp or date: the bronze partition value."""
+    return F.trunc(F.to_date(ts), "month")
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` under the shared scratch folder and read it back, cutting its lineage."""
     spark = df.sparkSession
@@ -71,9 +79,9 @@ class Layers:
         df = self._raw(layer)
         return df.select(*BAR_COLUMNS) if layer == "bronze" else df
 
-    def bronze_with_day(self) -> DataFrame:
-        """Bronze rows with the ``bar_date`` partition column, for day-pruned scans."""
-        return self._raw("bronze").select(*BAR_COLUMNS, DAY)
+    def bronze_with_period(self) -> DataFrame:
+        """Bronze rows with the ``bar_month`` partition column, for month-pruned scans."""
+        return self._raw("bronze").select(*BAR_COLUMNS, PERIOD)
 
     def ensure(self) -> list[str]:
         """Create missing layers, empty, with their fixed schemas; existing layers keep every row.
@@ -97,45 +105,52 @@ class Layers:
     def _bronze_rows(bars: DataFrame, load_id: str | None) -> DataFrame:
         aligned = align_by_name(bars, BAR_SCHEMA, ignore=(LOAD_ID,))
         tag = F.col(LOAD_ID) if LOAD_ID in bars.columns else F.lit(load_id)
-        return aligned.select(*BAR_COLUMNS, tag.cast("string").alias(LOAD_ID), F.to_date("Timestamp").alias(DAY))
+        return aligned.select(*BAR_COLUMNS, tag.cast("string").alias(LOAD_ID), month_of(F.col("Timestamp")).alias(PERIOD))
 
     def append_bronze(self, bars: DataFrame, load_id: str | None = None) -> None:
         """Append bars by column name; unknown columns fail before anything is written."""
         rows = self._bronze_rows(bars, load_id)
         # Range-partition by day so each task writes few day folders and files
         # stay large, instead of every task writing a file into every day.
-        rows.repartitionByRange(F.col(DAY), F.col("symbol"), F.col("Timestamp")).write.mode(
+        rows.repartitionByRange(F.col(PERIOD), F.col("symbol"), F.col("Timestamp")).write.mode(
             "append"
-        ).partitionBy(DAY).parquet(self.path("bronze"))
+        ).partitionBy(PERIOD).parquet(self.path("bronze"))
 
-    def replace_bronze_days(self, content: DataFrame, days: Iterable[dt.date]) -> None:
-        """Make ``content`` the whole of bronze on each of ``days``; other days are untouched.
+    def replace_bronze_months(self, content: DataFrame, months: Iterable[dt.date]) -> None:
+        """Make ``content`` the whole of bronze in each of ``months``; other months are untouched.
 
-        ``content`` must hold only rows on those days (it usually reads them
+        ``content`` must hold only rows in those months (it usually reads them
         from bronze itself, so it is staged first).
         """
-        days = sorted(set(days))
-        if not days:
+        months = sorted(set(months))
+        if not months:
             return
-        staged = stage(self._bronze_rows(content, None), "bronze-days")
-        written = {r[DAY] for r in staged.select(DAY).distinct().collect()}
-        stray = written.difference(days)
+        staged = stage(self._bronze_rows(content, None), "bronze-months")
+        written = {r[PERIOD] for r in staged.select(PERIOD).distinct().collect()}
+        stray = written.difference(months)
         if stray:
-            raise ValueError(f"replacement rows fall outside the replaced days: {sorted(stray)[:5]}")
-        staged.repartitionByRange(F.col(DAY), F.col("symbol"), F.col("Timestamp")).write.mode("overwrite").option(
+            raise ValueError(f"replacement rows fall outside the replaced months: {sorted(stray, key=str)[:5]}")
+        staged.repartitionByRange(F.col(PERIOD), F.col("symbol"), F.col("Timestamp")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy(DAY).parquet(self.path("bronze"))
+        ).partitionBy(PERIOD).parquet(self.path("bronze"))
         empty = self.spark.createDataFrame([], BRONZE_FILE_SCHEMA)
-        for day in days:
-            if day not in written:
-                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path('bronze')}/{DAY}={day.isoformat()}")
+        for month in months:
+            if month not in written:
+                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path('bronze')}/{PERIOD}={month.isoformat()}")
 
     def rewrite_bronze(self, content: DataFrame) -> None:
         """Replace all of bronze with ``content`` (staged first, since it usually reads bronze)."""
         staged = stage(self._bronze_rows(content, None), "bronze-all")
-        staged.repartitionByRange(F.col(DAY), F.col("symbol"), F.col("Timestamp")).write.mode(
+        staged.repartitionByRange(F.col(PERIOD), F.col("symbol"), F.col("Timestamp")).write.mode(
             "overwrite"
-        ).partitionBy(DAY).parquet(self.path("bronze"))
+        ).partitionBy(PERIOD).parquet(self.path("bronze"))
+
+    def has_load(self, load_id: str, months: Iterable[dt.date] | None = None) -> bool:
+        """Whether bronze already holds rows written under ``load_id`` (optionally only in ``months``)."""
+        rows = self._raw("bronze")
+        if months is not None:
+            rows = rows.where(F.col(PERIOD).isin(sorted(set(months))))
+        return bool(rows.where(F.col(LOAD_ID) == load_id).limit(1).count())
 
     # silver and gold --------------------------------------------------------
 
