@@ -14,7 +14,7 @@ _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def missing_to_null(cell: Column) -> Column:
     """Trimmed text of a cell, or NULL when the cell is NULL, blank or a NaN token in any case."""
     text = F.trim(cell)
-    return F.when((text == "") | (F.lower(text) == "nan"), F.lit(None).cast("string")).otherwise(text)
+    return F.when(F.lower(text).isin("", "nan"), F.lit(None).cast("string")).otherwise(text)
 
 
 def parse_decimal(cell: Column, dtype: T.DecimalType, what: str) -> Column:
