@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barworks.operators.quality import bronze_quality_counts, null_price_gate
 from barworks.operators.retention import kept_by_retention, retention_prune
-from barworks.plans.archive import complete_bars
-from barworks.plans.gold import gold_from_silver
+from barworks.plans.archive import DROP_INCOMPLETE_ROWS_SQL, complete_bars
+from barworks.plans.gold import GOLD_REBUILD_SQL, gold_from_silver
 from barworks.plans.inputs import read_input
 from barworks.sources.layers import PERIOD, Layers
 
@@ -79,3 +79,15 @@ RETENTION_PRUNE_SQL = (
     "SELECT * FROM bronze_bars WHERE \"Timestamp\" IS NULL "
     "OR \"Timestamp\" >= TIMESTAMP '2024-06-15 00:00:00' - INTERVAL 30 DAY"
 )
+ROW_COUNTS_SQL = (
+    "WITH s AS (SELECT symbol FROM archive_bars UNION SELECT symbol FROM daily_summary), "
+    f"c AS (SELECT symbol, count(*) AS n FROM ({DROP_INCOMPLETE_ROWS_SQL}) GROUP BY symbol), "
+    f"g AS (SELECT symbol, count(*) AS n FROM ({GOLD_REBUILD_SQL}) GROUP BY symbol) "
+    "SELECT s.symbol, CAST(coalesce(c.n, 0) AS BIGINT) AS cleaned_rows, CAST(coalesce(g.n, 0) AS BIGINT) AS gold_days "
+    "FROM s LEFT JOIN c ON s.symbol = c.symbol LEFT JOIN g ON s.symbol = g.symbol"
+)
+ENSURE_LAYERS_SQL = (
+    "SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS rows FROM bronze_bars "
+    "UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM daily_summary "
+    "UNION ALL SELECT 'gold', CAST(0 AS BIGINT)"
+)

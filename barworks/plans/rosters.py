@@ -11,7 +11,7 @@ from barworks.plans.inputs import read_input
 from barworks.sources.rosters import decode_rosters
 
 # The fallback roster used when a response cannot be used: a count of 12 and
-# these twelve crew records, as the original job hard-coded them.
+# these twelve crew records.
 DEFAULT_NUMBER = 12
 DEFAULT_PEOPLE = (
     {"craft": "ISS", "name": "Oleg Kononenko"},
@@ -66,3 +66,28 @@ ROSTER_DECODE_SQL = (
     f"CAST(CASE WHEN {_ROSTER_OBJECT} THEN len({_PEOPLE}) END AS INTEGER) AS listed "
     "FROM roster_payloads"
 )
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_DEFAULT_PEOPLE_SQL = (
+    "["
+    + ", ".join(f"{{'craft': {_sql_text(p['craft'])}, 'name': {_sql_text(p['name'])}}}" for p in DEFAULT_PEOPLE)
+    + "]::STRUCT(craft VARCHAR, name VARCHAR)[]"
+)
+ROSTER_FALLBACK_SQL = (
+    "SELECT received_at, NOT valid AS used_default, "
+    f"CASE WHEN valid THEN number ELSE {DEFAULT_NUMBER} END AS number, "
+    f"CASE WHEN valid THEN people ELSE {_DEFAULT_PEOPLE_SQL} END AS people FROM ("
+    f"SELECT received_at, CASE WHEN {_ROSTER_OBJECT} THEN try_cast(json_extract_string(payload, '$.number') AS BIGINT) END AS number, "
+    f"CASE WHEN {_ROSTER_OBJECT} THEN {_PEOPLE} END AS people, "
+    f"coalesce(CASE WHEN {_ROSTER_OBJECT} THEN list_contains(json_keys(payload), 'number') "
+    "AND list_contains(json_keys(payload), 'people') END, false) AS valid FROM roster_payloads)"
+)
+ROSTER_FANOUT_SQL = (
+    "SELECT received_at, CAST(i - 1 AS INTEGER) AS position, people[i].name AS name, people[i].craft AS craft, "
+    f"people[i].name || ' is currently in space flying on the ' || people[i].craft || '! ' || {_sql_text(DEFAULT_GREETING)} AS message "
+    f"FROM (SELECT received_at, people, unnest(generate_series(1, len(people))) AS i FROM ({ROSTER_FALLBACK_SQL}))"
+)

@@ -48,8 +48,11 @@ CASES = {
     "quote_bars": (quotes.landed_quote_bars, quotes.QUOTE_BARS_SQL),
     "quote_rejects": (quotes.landed_quote_rejects, quotes.QUOTE_REJECTS_SQL),
     "roster_decode": (rosters.rosters, rosters.ROSTER_DECODE_SQL),
+    "roster_fallback": (rosters.rosters_with_fallback, rosters.ROSTER_FALLBACK_SQL),
+    "roster_fanout": (rosters.crew_messages, rosters.ROSTER_FANOUT_SQL),
     "null_price_gate": (quality.gate_report, quality.NULL_PRICE_GATE_SQL),
     "bronze_quality_counts": (quality.quality_counts, quality.BRONZE_QUALITY_COUNTS_SQL),
+    "row_counts": (quality.row_counts, quality.ROW_COUNTS_SQL),
     "retention_prune": (
         lambda spark, d: quality.bronze_after_retention(spark, d, dt.datetime(2024, 6, 15)),
         quality.RETENTION_PRUNE_SQL,
