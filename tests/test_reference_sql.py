@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from barworks.plans import archive, gold, quality, quotes, rosters, silver
+from barworks.plans import archive, audit, gold, quality, quotes, rosters, silver
 
 TABLES = ("archive_bars", "bronze_bars", "daily_summary", "quote_payloads", "roster_payloads")
 
@@ -53,6 +53,9 @@ CASES = {
     "null_price_gate": (quality.gate_report, quality.NULL_PRICE_GATE_SQL),
     "bronze_quality_counts": (quality.quality_counts, quality.BRONZE_QUALITY_COUNTS_SQL),
     "row_counts": (quality.row_counts, quality.ROW_COUNTS_SQL),
+    "silver_gaps": (audit.silver_gaps, audit.SILVER_GAPS_SQL),
+    "silver_drift": (audit.silver_drift, audit.SILVER_DRIFT_SQL),
+    "quote_landing_lag": (audit.quote_landing_lag, audit.QUOTE_LANDING_LAG_SQL),
     "retention_prune": (
         lambda spark, d: quality.bronze_after_retention(spark, d, dt.datetime(2024, 6, 15)),
         quality.RETENTION_PRUNE_SQL,
