@@ -132,3 +132,31 @@ def fill_drop_tail(
         (F.col(order) >= F.col("_start")) & ((F.col("_need") >= F.col("_size")) | (F.col("_rank") <= F.col("_need")))
     )
     return kept.select(*[F.col(f"`{c}`") for c in bars.columns])
+
+
+def complete_row_counts(
+    bars: DataFrame,
+    order: str = "seq",
+    keys: Sequence[str] = ("symbol",),
+    columns: Sequence[str] = VALUE_COLUMNS,
+) -> DataFrame:
+    """Per key, how many rows survive a forward fill followed by the incomplete-row drop.
+
+    After the fill a row is complete exactly when it lies at or after every
+    column's first non-NULL position, so two aggregates answer it without a
+    window or any per-row fill.  Keys with no complete row count 0.
+    """
+    keys = list(keys)
+    cols = [c for c in columns if c in bars.columns]
+    firsts = bars.groupBy(*keys).agg(
+        *[F.min(F.when(F.col(f"`{c}`").isNotNull(), F.col(order))).alias(f"_first_{i}") for i, c in enumerate(cols)]
+    )
+    any_missing = F.greatest(*[F.col(f"_first_{i}").isNull() for i in range(len(cols))], F.lit(False))
+    start = F.when(any_missing, F.lit(None)).otherwise(
+        F.greatest(*[F.col(f"_first_{i}") for i in range(len(cols))], F.lit(None).cast("long"))
+    )
+    starts = firsts.select(*keys, start.alias("_start"))
+    counted = bars.join(starts, keys).groupBy(*keys).agg(
+        F.count_if(F.col(order) >= F.col("_start")).cast("long").alias("complete_rows")
+    )
+    return counted

@@ -6,7 +6,7 @@ column is cut into fixed-size buckets:
 
 1. inside each (symbol, bucket) a window carries the last non-NULL value
    forward, so no task sorts more than ``bucket_rows`` rows of one symbol;
-2. each bucket's last non-NULL value per column is taken with ``max_by``
+2. each bucket's last non-NULL value per column is read off its last row
    into a small table (one row per bucket), and a window over that small
    table carries values across buckets;
 3. the carried values are joined back and fill what step 1 left empty.
@@ -59,11 +59,11 @@ def forward_fill(
         *[F.last(F.col(f"`{c}`"), ignorenulls=True).over(upto_here).alias(c) for c in cols],
     )
 
-    last_in_bucket = bucketed.groupBy(*keys, BUCKET).agg(
-        *[
-            F.max_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), F.col(order))).alias(c)
-            for c in cols
-        ]
+    # The last row of a bucket already holds the bucket's last non-NULL value
+    # of every column, so the carry table is an aggregate over the windowed
+    # rows: it reuses their shuffle instead of scanning the input again.
+    last_in_bucket = within.groupBy(*keys, BUCKET).agg(
+        *[F.max_by(F.col(f"`{c}`"), F.col(order)).alias(c) for c in cols]
     )
     earlier_buckets = (
         Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

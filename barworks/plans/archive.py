@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators.clean import batch_bounds, drop_incomplete_rows, fill_drop_tail, tail_rows
+from barworks.operators.clean import batch_bounds, drop_incomplete_rows, fill_drop_tail
 from barworks.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
 from barworks.operators.merge import UnknownColumnsError, replace_range
 from barworks.plans.inputs import read_input
@@ -106,8 +106,12 @@ def complete_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_bars(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAIL) -> DataFrame:
-    """Each symbol's last ``n`` complete bars by file position."""
-    return tail_rows(complete_bars(spark, data_dir), n)
+    """Each symbol's last ``n`` complete bars by file position.
+
+    Runs the fused form, which equals ``tail_rows`` over the filled, complete
+    bars but computes the fill once and only for the kept buckets.
+    """
+    return fill_drop_tail(archive_scan(spark, data_dir), n)
 
 
 def archive_clean_batch(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAIL) -> DataFrame:

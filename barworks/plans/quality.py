@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from barworks.operators.quality import bronze_quality_counts, null_price_gate
 from barworks.operators.retention import kept_by_retention, retention_prune
-from barworks.plans.archive import DROP_INCOMPLETE_ROWS_SQL, complete_bars
+from barworks.operators.clean import complete_row_counts
+from barworks.plans.archive import DROP_INCOMPLETE_ROWS_SQL
+from barworks.sources.archive import parse_bars
 from barworks.plans.gold import GOLD_REBUILD_SQL, gold_from_silver
 from barworks.plans.inputs import read_input
 from barworks.sources.layers import PERIOD, Layers
@@ -47,10 +49,11 @@ def bronze_after_retention(spark: SparkSession, data_dir: str, as_of: dt.datetim
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: archive bars surviving cleaning (before any tail cut) and days in gold."""
-    cleaned = complete_bars(spark, data_dir).groupBy("symbol").agg(F.count(F.lit(1)).alias("cleaned_rows"))
+    lines = read_input(spark, data_dir, "archive_bars")
+    cleaned = complete_row_counts(parse_bars(lines)).select("symbol", F.col("complete_rows").alias("cleaned_rows"))
     gold = gold_from_silver(spark, data_dir).groupBy("symbol").agg(F.count(F.lit(1)).alias("gold_days"))
     symbols = (
-        read_input(spark, data_dir, "archive_bars").select("symbol")
+        lines.select("symbol")
         .unionByName(read_input(spark, data_dir, "daily_summary").select("symbol"))
         .distinct()
     )

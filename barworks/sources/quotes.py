@@ -87,22 +87,19 @@ def quote_bars(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def quote_rejects(payloads: DataFrame) -> DataFrame:
-    """Landed rows and members that yield no bar, with the reason.
+    """Landed rows and members that yield no bar, with the reason, in one pass over the payloads.
 
     ``unparsable``: the payload is not a JSON object; ``empty``: an object with
     no members; ``incomplete``: a member that is not an object or lacks one of
     the four fields (``member`` names it).
     """
     carry = ["received_at", "batch_id", "payload"]
-    members = _members(F.col("payload"))
-    whole = payloads.select(
-        *carry,
-        F.lit(None).cast("string").alias("member"),
-        F.when(members.isNull(), F.lit("unparsable")).when(F.size(members) == 0, F.lit("empty")).alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    partial = (
-        _exploded(payloads, carry)
-        .where(~_complete(F.col("member_json")))
-        .select(*carry, "member", F.lit("incomplete").alias("reason"))
+    parsed = payloads.select(*carry, _members(F.col("payload")).alias("_members"))
+    # explode_outer keeps unparsable and empty payloads as one row with no member
+    rows = parsed.select(*carry, "_members", F.explode_outer("_members").alias("member", "member_json"))
+    reason = (
+        F.when(F.col("_members").isNull(), F.lit("unparsable"))
+        .when(F.size("_members") == 0, F.lit("empty"))
+        .when(~_complete(F.col("member_json")), F.lit("incomplete"))
     )
-    return whole.unionByName(partial)
+    return rows.select(*carry, "member", reason.alias("reason")).where(F.col("reason").isNotNull())
