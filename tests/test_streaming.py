@@ -41,3 +41,35 @@ def test_ingest_and_refresh_across_restarts(spark):
     got = {(r["symbol"], str(r["trade_date"])): r["avg_price"] for r in layers.read("silver").collect()}
     assert got == {("A", "2024-01-01"): 20.0, ("B", "2024-01-02"): 5.0}
     assert layers.read("gold").count() == 2
+
+
+def test_refresh_replay_after_a_crash_between_append_and_upsert(spark):
+    """A batch whose bars reached bronze before a crash is not appended again when it is replayed."""
+    payload_dir = new_scratch_dir(spark, "t2-payloads")
+    landing = new_scratch_dir(spark, "t2-landing")
+    layers = Layers(spark, new_scratch_dir(spark, "t2-layers"))
+    layers.ensure()
+    land(spark, payload_dir, [quote("A", 10, 1, 1), quote("A", 30, 1, 1)])
+    start_quote_ingest(spark, payload_dir, landing, new_scratch_dir(spark, "t2-ingest")).awaitTermination()
+    # the crashed attempt of batch 0 had already appended its bars under its load id
+    landed = spark.read.parquet(landing).drop("batch_id")
+    layers.append_bronze(landed, load_id="replayed:0")
+    start_daily_refresh(spark, layers, landing, new_scratch_dir(spark, "t2-refresh"), name="replayed").awaitTermination()
+    assert layers.read("bronze").count() == 2
+    got = {(r["symbol"], str(r["trade_date"])): r["avg_price"] for r in layers.read("silver").collect()}
+    assert got == {("A", "2024-01-01"): 20.0}
+
+
+def test_ingest_stopped_mid_stream_resumes_without_loss_or_repeats(spark):
+    payload_dir = new_scratch_dir(spark, "t3-payloads")
+    landing = new_scratch_dir(spark, "t3-landing")
+    ckpt = new_scratch_dir(spark, "t3-ingest")
+    for day in range(1, 7):
+        land(spark, payload_dir, [quote("A", day, day, day), quote("B", day, day, day)])
+    first = start_quote_ingest(spark, payload_dir, landing, ckpt, files_per_batch=1, available_now=False, processing_time="0 seconds")
+    while first.lastProgress is None or first.lastProgress.get("batchId", -1) < 1:
+        first.awaitTermination(0.2)
+    first.stop()
+    start_quote_ingest(spark, payload_dir, landing, ckpt, files_per_batch=2).awaitTermination()
+    rows = spark.read.parquet(landing).groupBy("symbol").count().collect()
+    assert {r["symbol"]: r["count"] for r in rows} == {"A": 6, "B": 6}
