@@ -32,6 +32,11 @@ def latest_days(gold: DataFrame, k: int = 5, keys: Sequence[str] = ("symbol",))
     return ranked.where(F.col("pos") <= k)
 
 
+def with_chart_time(series: DataFrame) -> DataFrame:
+    """Add ``chart_time``, the day as a zone-less midnight timestamp, for a time axis."""
+    return series.withColumn("chart_time", F.col("trade_date").cast("timestamp_ntz"))
+
+
 def price_series(gold: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Date and mean price, ``pos`` 1 for each symbol's oldest day; NULL prices stay."""
     return gold.select(*keys, "trade_date", "avg_price", _position(keys, newest_first=False).alias("pos"))

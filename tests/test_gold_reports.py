@@ -65,3 +65,9 @@ def test_series_positions_and_trend_drops_missing_averages(spark):
     assert [r["avg_price"] for r in prices] == [None, 3.0, 5.0]
     vs = reports.latest_vs_previous(gold).collect()[0]
     assert vs["price_change"] == 2.0
+
+
+def test_chart_time_is_midnight_of_the_day(spark):
+    gold = gold_metrics(silver(spark, [("A", "2024-01-02", 2, 1, 3, 1)]))
+    row = reports.with_chart_time(reports.price_series(gold)).collect()[0]
+    assert row["chart_time"] == dt.datetime(2024, 1, 2)
