@@ -31,8 +31,7 @@ def refresh_silver(layers: Layers) -> None:
     if lowest is None:
         return
     candidates = bronze.where(F.col(PERIOD) >= month_of(F.lit(lowest))).select(*BAR_COLUMNS)
-    rollup = daily_rollup(new_days_filter(candidates, marks))
-    layers.overwrite("silver", upsert_by_key(silver, rollup, SILVER_KEY))
+    layers.upsert_silver(daily_rollup(new_days_filter(candidates, marks)))
 
 
 def refresh_touched_days(layers: Layers, new_bars: DataFrame, load_id: str | None = None) -> None:
@@ -56,8 +55,7 @@ def refresh_touched_days(layers: Layers, new_bars: DataFrame, load_id: str | Non
     bronze = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
     day_of_bar = bronze.withColumn("_day", F.to_date("Timestamp"))
     relevant = day_of_bar.join(touched, ["symbol", "_day"], "left_semi").drop("_day")
-    rollup = daily_rollup(relevant)
-    layers.overwrite("silver", upsert_by_key(layers.read("silver"), rollup, SILVER_KEY))
+    layers.upsert_silver(daily_rollup(relevant))
 
 
 # Jobs over the tables of a data folder ------------------------------------
@@ -153,7 +151,7 @@ UPSERT_BY_KEY_SQL = _upsert_sql(DAILY_ROLLUP_SQL)
 
 def merge_into_silver(layers: Layers, rollup: DataFrame) -> None:
     """Upsert daily summaries into silver: new symbol-days are inserted, existing ones replaced."""
-    layers.overwrite("silver", upsert_by_key(layers.read("silver"), rollup, SILVER_KEY))
+    layers.upsert_silver(rollup)
 
 
 def _touched_days_sql() -> str:

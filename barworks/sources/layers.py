@@ -12,8 +12,12 @@ lineage), and written from there:
   absent from its output alone.  Months rather than days keep the folder
   count low (per-folder costs dominate small writes) while still letting
   date filters skip most of the table;
-* silver and gold are small (one row per symbol and day) and unpartitioned;
-  they are replaced whole.
+* silver is partitioned by the month of ``trade_date`` (``trade_month``); an
+  upsert stages the incoming days, merges them with silver's rows in the same
+  months and overwrites only those months, so a refresh that touches a few
+  days rewrites a few months, not the whole history.  An upsert never empties
+  a month, so no empty-file handling is needed;
+* gold is rebuilt whole from silver on every run, so it is unpartitioned.
 
 Bronze also stores ``load_id``, a nullable tag naming the load that wrote a
 row, so that a replayed streaming batch can tell whether it already landed.
@@ -32,13 +36,17 @@ from pyspark.sql import types as T
 
 from barworks.config import new_scratch_dir
 from barworks.operators.merge import align_by_name
-from barworks.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from barworks.operators.merge import upsert_by_key
+from barworks.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 
 PERIOD = "bar_month"
+SILVER_PERIOD = "trade_month"
 LOAD_ID = "load_id"
 BRONZE_FILE_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(LOAD_ID, T.StringType())])
 BRONZE_SCHEMA = T.StructType(BRONZE_FILE_SCHEMA.fields + [T.StructField(PERIOD, T.DateType())])
-LAYER_SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
+SILVER_STORED_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField(SILVER_PERIOD, T.DateType())])
+LAYER_SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_STORED_SCHEMA, "gold": GOLD_SCHEMA}
+VISIBLE_COLUMNS = {"bronze": BAR_COLUMNS, "silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS}
 
 
 def month_of(ts: Column) -> Column:
@@ -75,9 +83,8 @@ class Layers:
         return True
 
     def read(self, layer: str) -> DataFrame:
-        """A layer's rows; bronze without its bookkeeping columns."""
-        df = self._raw(layer)
-        return df.select(*BAR_COLUMNS) if layer == "bronze" else df
+        """A layer's rows, without partition and bookkeeping columns."""
+        return self._raw(layer).select(*VISIBLE_COLUMNS[layer])
 
     def bronze_with_period(self) -> DataFrame:
         """Bronze rows with the ``bar_month`` partition column, for month-pruned scans."""
@@ -95,7 +102,7 @@ class Layers:
             if layer == "bronze":
                 self.append_bronze(self.spark.createDataFrame([], BAR_SCHEMA))
             else:
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(layer))
+                self.overwrite(layer, self.spark.createDataFrame([], SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA), reads_itself=False)
             created.append(layer)
         return created
 
@@ -156,10 +163,31 @@ class Layers:
 
     def overwrite(self, layer: str, df: DataFrame, reads_itself: bool = True) -> None:
         """Replace a silver or gold table with ``df``, aligned to its fixed schema by name."""
-        aligned = align_by_name(df, LAYER_SCHEMAS[layer])
+        schema = SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA
+        aligned = align_by_name(df, schema)
         if reads_itself:
             aligned = stage(aligned, layer)
-        aligned.write.mode("overwrite").parquet(self.path(layer))
+        if layer == "silver":
+            aligned.withColumn(SILVER_PERIOD, month_of(F.col("trade_date"))).write.mode("overwrite").partitionBy(
+                SILVER_PERIOD
+            ).parquet(self.path("silver"))
+        else:
+            aligned.write.mode("overwrite").parquet(self.path(layer))
+
+    def upsert_silver(self, incoming: DataFrame) -> None:
+        """Insert incoming daily rows into silver, replacing rows with the same (symbol, trade_date).
+
+        Only the months holding incoming days are read and rewritten.
+        """
+        staged = stage(align_by_name(incoming, SILVER_SCHEMA), "silver-incoming")
+        months = sorted(r["m"] for r in staged.select(month_of(F.col("trade_date")).alias("m")).distinct().collect())
+        if not months:
+            return
+        existing = self._raw("silver").where(F.col(SILVER_PERIOD).isin(months)).select(*SILVER_COLUMNS)
+        merged = stage(upsert_by_key(existing, staged, SILVER_KEY), "silver-merged")
+        merged.withColumn(SILVER_PERIOD, month_of(F.col("trade_date"))).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(SILVER_PERIOD).parquet(self.path("silver"))
 
     def counts(self) -> DataFrame:
         """One row per layer with its row count."""
