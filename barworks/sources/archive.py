@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.parsing import epoch_seconds_to_ntz, parse_decimal
-from barworks.schemas import PRICE, PRICE_COLUMNS, VALUE_COLUMNS, VOLUME
+from barworks.schemas import PRICE, VALUE_COLUMNS, VOLUME
 
 # Columns that describe where a line came from rather than what it measures.
 LINE_COLUMNS = ("seq", "src_file", "symbol")
@@ -89,5 +89,3 @@ def epoch_column(lines: DataFrame) -> DataFrame:
     """``seq`` and the archive's Unix-second text as a zone-less UTC ``ts``."""
     return lines.select("seq", epoch_seconds_to_ntz(F.col("Timestamp")).alias("ts"))
 
-
-__all__ = ["read_archive_csv", "parse_bars", "epoch_column", "PRICE_COLUMNS"]

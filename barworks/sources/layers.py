@@ -35,9 +35,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barworks.config import new_scratch_dir
-from barworks.operators.merge import align_by_name
-from barworks.operators.merge import upsert_by_key
-from barworks.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
+from barworks.operators.merge import align_by_name, upsert_by_key
+from barworks.schemas import (
+    BAR_COLUMNS,
+    BAR_SCHEMA,
+    GOLD_COLUMNS,
+    GOLD_SCHEMA,
+    SILVER_COLUMNS,
+    SILVER_KEY,
+    SILVER_SCHEMA,
+)
 
 PERIOD = "bar_month"
 SILVER_PERIOD = "trade_month"
