@@ -47,6 +47,20 @@ def _figures(payload: Column, member: Column, member_json: Column) -> Column:
     return F.when(typed.isNotNull(), F.try_element_at(typed, member)).otherwise(F.from_json(member_json, _FIGURES))
 
 
+def with_ingestion_time(payloads: DataFrame) -> DataFrame:
+    """Payloads stamped with ``received_at``: the stored time, or the session's current local time.
+
+    Landed payloads carry the time they were received; payloads read straight
+    from a poller without one are stamped when decoded.  A missing
+    ``batch_id`` is NULL.
+    """
+    if "received_at" not in payloads.columns:
+        payloads = payloads.withColumn("received_at", F.localtimestamp())
+    if "batch_id" not in payloads.columns:
+        payloads = payloads.withColumn("batch_id", F.lit(None).cast("long"))
+    return payloads
+
+
 def decode_quotes(payloads: DataFrame) -> DataFrame:
     """One row per landed row and complete payload member, with the four figures as decimals.
 
@@ -54,6 +68,7 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
     decimal or exponent form are rounded half away from zero to 8 places.
     Repeated landed rows give repeated quotes.
     """
+    payloads = with_ingestion_time(payloads)
     members = _exploded(payloads, ["received_at", "batch_id", "payload"])
     fields = _figures(F.col("payload"), F.col("member"), F.col("member_json"))
     return members.where(_complete(F.col("member_json"))).select(

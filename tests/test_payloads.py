@@ -68,3 +68,9 @@ def test_roster_decode_fallback_and_fanout(spark):
     first = [m for m in msgs if m["name"] == "  Ana Šo "][0]
     assert first["message"] == "  Ana Šo  is currently in space flying on the Vireo! Hi" and first["position"] == 0
     assert [m["message"] for m in msgs if m["name"] == "Bo"] == [None]
+
+
+def test_payloads_without_a_stored_time_are_stamped_on_decode(spark):
+    df = spark.createDataFrame([('{"A": {"usd": 1, "usd_24h_high": 1, "usd_24h_low": 1, "usd_24h_vol": 1}}',)], "payload string")
+    row = decode_quotes(df).collect()[0]
+    assert row["received_at"] is not None and row["batch_id"] is None
