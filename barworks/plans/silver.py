@@ -55,7 +55,7 @@ def refresh_touched_days(layers: Layers, new_bars: DataFrame, load_id: str | Non
     bronze = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
     day_of_bar = bronze.withColumn("_day", F.to_date("Timestamp"))
     relevant = day_of_bar.join(touched, ["symbol", "_day"], "left_semi").drop("_day")
-    layers.upsert_silver(daily_rollup(relevant))
+    layers.upsert_silver(daily_rollup(relevant), months)
 
 
 # Jobs over the tables of a data folder ------------------------------------

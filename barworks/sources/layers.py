@@ -181,13 +181,18 @@ class Layers:
         else:
             aligned.write.mode("overwrite").parquet(self.path(layer))
 
-    def upsert_silver(self, incoming: DataFrame) -> None:
+    def upsert_silver(self, incoming: DataFrame, months: Iterable[dt.date] | None = None) -> None:
         """Insert incoming daily rows into silver, replacing rows with the same (symbol, trade_date).
 
-        Only the months holding incoming days are read and rewritten.
+        Only the months holding incoming days are read and rewritten.  A caller
+        that knows those months passes them; otherwise the incoming rows are
+        staged once and their months collected.
         """
-        staged = stage(align_by_name(incoming, SILVER_SCHEMA), "silver-incoming")
-        months = sorted(r["m"] for r in staged.select(month_of(F.col("trade_date")).alias("m")).distinct().collect())
+        staged = align_by_name(incoming, SILVER_SCHEMA)
+        if months is None:
+            staged = stage(staged, "silver-incoming")
+            months = [r["m"] for r in staged.select(month_of(F.col("trade_date")).alias("m")).distinct().collect()]
+        months = sorted(set(months))
         if not months:
             return
         existing = self._raw("silver").where(F.col(SILVER_PERIOD).isin(months)).select(*SILVER_COLUMNS)

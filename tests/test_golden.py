@@ -66,3 +66,27 @@ def test_csv_order_follows_files_and_lines(spark, scratch):
     assert [r["seq"] for r in lines] == list(range(100))
     assert [r["symbol"] for r in lines[:50]] == ["A-USD"] * 50
     assert [int(r["Close"]) for r in lines] == list(range(50)) + list(range(100, 150))
+
+
+def test_csv_order_survives_many_splits_per_file(spark, scratch):
+    import os
+
+    for name, lines in (("A-USD", 3000), ("B-USD", 2000)):
+        os.makedirs(f"{scratch}/s/{name}")
+        with open(f"{scratch}/s/{name}/f.csv", "w") as f:
+            f.write("Timestamp,Close\n" + "".join(f"{1704067200 + 60 * i},{i}.125\n" for i in range(lines)))
+    old_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_archive_csv(spark, f"{scratch}/s/*/*.csv")
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
+    assert [r["seq"] for r in rows] == list(range(5000))
+    assert [(r["symbol"], r["Close"]) for r in rows] == [("A-USD", f"{i}.125") for i in range(3000)] + [
+        ("B-USD", f"{i}.125") for i in range(2000)
+    ]
