@@ -125,9 +125,12 @@ def archive_batch_bounds(spark: SparkSession, data_dir: str, n: int = DEFAULT_TA
 
 
 def archive_over_bronze(spark: SparkSession, data_dir: str, n: int | None = DEFAULT_TAIL) -> DataFrame:
-    """Bronze as the archive load leaves it, computed without writing: the range replacement itself."""
+    """Bronze as the archive load leaves it, without writing bronze: the range replacement itself.
+
+    The batch is staged once, since both its bounds and the union read it.
+    """
     bronze = read_input(spark, data_dir, "bronze_bars")
-    batch = clean_archive(archive_lines(spark, data_dir), n).drop("seq")
+    batch = stage(clean_archive(archive_lines(spark, data_dir), n).drop("seq"), "archive-batch")
     return replace_range(bronze, batch)
 
 
