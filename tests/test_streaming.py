@@ -67,9 +67,13 @@ def test_ingest_stopped_mid_stream_resumes_without_loss_or_repeats(spark):
     for day in range(1, 7):
         land(spark, payload_dir, [quote("A", day, day, day), quote("B", day, day, day)])
     first = start_quote_ingest(spark, payload_dir, landing, ckpt, files_per_batch=1, available_now=False, processing_time="0 seconds")
-    while first.lastProgress is None or first.lastProgress.get("batchId", -1) < 1:
+    for _ in range(600):
+        progress = first.lastProgress
+        if (progress and progress.get("batchId", -1) >= 1) or not first.isActive:
+            break
         first.awaitTermination(0.2)
     first.stop()
+    assert first.exception() is None
     start_quote_ingest(spark, payload_dir, landing, ckpt, files_per_batch=2).awaitTermination()
     rows = spark.read.parquet(landing).groupBy("symbol").count().collect()
     assert {r["symbol"]: r["count"] for r in rows} == {"A": 6, "B": 6}
