@@ -98,3 +98,33 @@ def test_daily_run_stops_at_a_failed_gate(spark, scratch):
     summary = run_daily(layers, lines, quote, as_of=dt.datetime(2024, 1, 3)).collect()[0]
     assert (summary["null_close"], summary["passed"]) == (1, False)
     assert (summary["bronze_rows"], summary["silver_rows"], summary["gold_rows"]) == (2, 1, 0)
+
+
+def test_daily_run_end_to_end_when_the_gate_passes(spark, scratch):
+    layers = Layers(spark, scratch)
+    layers.ensure()
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 1, 1)]), reads_itself=False)
+    layers.overwrite("gold", spark.createDataFrame(
+        [("A", dt.date(2023, 12, 31), 5.0, 5.0, None)],
+        "symbol string, trade_date date, avg_price double, rolling_7d_avg double, daily_volatility_pct double",
+    ), reads_itself=False)
+    day = 86400
+    lines = spark.createDataFrame(
+        [(i, "f", "A", str(1704067200 + day + 3600 * i), "1", "3", "1", str(2 + i), "1", "1") for i in range(30)],
+        "seq bigint, src_file string, symbol string, Timestamp string, Open string, High string, Low string, Close string, Volume string, Weighted_Price string",
+    )
+    quote = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 5, 5), 1, "p", '{"A": {"usd": 9, "usd_24h_high": 9, "usd_24h_low": 9, "usd_24h_vol": 1}}')],
+        "received_at timestamp_ntz, batch_id bigint, poller string, payload string",
+    )
+    summary = run_daily(layers, lines, quote, as_of=dt.datetime(2024, 2, 2, 12), n=20).collect()[0]
+    assert (summary["null_close"], summary["passed"]) == (0, True)
+    # 20 archive bars from 2024-01-02 10:00 to 2024-01-03 05:00, then the quote on 2024-01-05
+    days = {str(r["trade_date"]): r["avg_price"] for r in layers.read("silver").collect()}
+    assert set(days) == {"2024-01-01", "2024-01-02", "2024-01-03", "2024-01-05"}
+    assert days["2024-01-05"] == 9.0
+    assert summary["silver_rows"] == 4 and summary["gold_rows"] == 4
+    # retention at 2024-02-02 12:00 keeps bars from 2024-01-03 12:00 on: only the quote
+    assert summary["bronze_rows"] == 1
+    audit = spark.read.parquet(f"{scratch}/audit").collect()
+    assert [(str(r["trade_date"]), r["avg_price"]) for r in audit] == [("2023-12-31", 5.0)]
