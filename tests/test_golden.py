@@ -90,3 +90,20 @@ def test_csv_order_survives_many_splits_per_file(spark, scratch):
     assert [(r["symbol"], r["Close"]) for r in rows] == [("A-USD", f"{i}.125") for i in range(3000)] + [
         ("B-USD", f"{i}.125") for i in range(2000)
     ]
+
+
+def test_archive_with_an_unknown_column_fails_before_writing(spark, scratch):
+    import os
+
+    import pytest
+
+    from barworks.operators.merge import UnknownColumnsError
+
+    os.makedirs(f"{scratch}/bad/X-USD")
+    with open(f"{scratch}/bad/X-USD/f.csv", "w") as f:
+        f.write("Timestamp,Open,High,Low,Close,Volume_(BTC),Weighted_Price\n1704067260,1,1,1,1,1,1\n")
+    layers = Layers(spark, f"{scratch}/layers")
+    layers.ensure()
+    with pytest.raises(UnknownColumnsError, match=r"Volume_\(BTC\)"):
+        load_archive(layers, read_archive_csv(spark, f"{scratch}/bad/*/*.csv"))
+    assert layers.read("bronze").count() == 0
