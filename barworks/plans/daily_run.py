@@ -57,6 +57,7 @@ def run_daily(
             "run_as_of", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
         )
         audit.write.mode("append").parquet(f"{layers.root}/audit")
+        log.info("audit of gold's %s newest days per symbol before the refresh: %s/audit", audit_rows, layers.root)
         refresh_silver(layers)
         rebuild_gold(layers)
         prune_bronze(layers, as_of, retention_days)
