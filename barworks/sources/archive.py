@@ -30,16 +30,20 @@ def read_archive_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     symbol_of_file=symbol_from_parent_folder,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read headered archive CSV files as text lines with ``seq``, ``src_file`` and ``symbol``.
 
     Every column stays a string, bound to its header name, so that reordered
     or renamed columns are caught later by name instead of silently swapped.
     ``seq`` numbers lines by file path, then by position inside the file.
+    ``symbol_of_file`` maps a file path to its symbol; ``options`` are passed
+    to the CSV reader (for example ``recursiveFileLookup``).
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(
-        list(paths) if not isinstance(paths, str) else paths
-    )
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     data_columns = list(raw.columns)
     lines = raw.select(
         *[F.col(f"`{c}`") for c in data_columns],
