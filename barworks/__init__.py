@@ -9,4 +9,4 @@ built-in DataFrame expressions so that Catalyst plans it and the work is
 spread over the cluster.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
