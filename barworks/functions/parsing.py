@@ -11,9 +11,13 @@ _EPOCH_TEXT = T.DecimalType(38, 18)
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+# Characters stripped from both ends of a cell: space, tab, carriage return, line feed.
+WHITE_SPACE = " \t\r\n"
+
+
 def missing_to_null(cell: Column) -> Column:
     """Trimmed text of a cell, or NULL when the cell is NULL, blank or a NaN token in any case."""
-    text = F.trim(cell)
+    text = F.trim(cell, F.lit(WHITE_SPACE))
     return F.when(F.lower(text).isin("", "nan"), F.lit(None).cast("string")).otherwise(text)
 
 

@@ -139,8 +139,12 @@ def archive_over_bronze(spark: SparkSession, data_dir: str, n: int | None = DEFA
 _BAR_TEXT = ("Open", "High", "Low", "Close", "Volume", "Weighted_Price")
 
 
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+
+
 def _cell(c: str) -> str:
-    return f"CASE WHEN trim(\"{c}\") = '' OR lower(trim(\"{c}\")) = 'nan' THEN NULL ELSE trim(\"{c}\") END"
+    t = f'trim("{c}", {_WS})'
+    return f"CASE WHEN {t} = '' OR lower({t}) = 'nan' THEN NULL ELSE {t} END"
 
 
 def _typed(c: str) -> str:
