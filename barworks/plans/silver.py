@@ -8,6 +8,8 @@ symbol-day that new bars touch, earlier days included.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +36,28 @@ def refresh_silver(layers: Layers) -> None:
     layers.upsert_silver(daily_rollup(new_days_filter(candidates, marks)))
 
 
-def refresh_touched_days(layers: Layers, new_bars: DataFrame, load_id: str | None = None) -> None:
+def refresh_touched_days(
+    layers: Layers,
+    new_bars: DataFrame,
+    load_id: str | None = None,
+    recompute_from: dt.date | None = None,
+) -> None:
     """Append new bars to bronze, then recompute every symbol-day they touch and upsert it.
 
     Only the touched months of bronze are read (partition pruning), and only
     the touched symbol-days within them (a semi join on symbol and day).
     With a ``load_id``, bars already appended under that id are not appended
     again, so a replayed batch does not count twice; the recompute itself is
-    idempotent because it reads whole days from bronze.
+    idempotent because it reads whole days from bronze.  Days before
+    ``recompute_from`` (the retention cutoff, when bronze is pruned) keep their
+    silver rows: their older bars are gone, so a recompute would shrink them.
     """
     new_bars = stage(new_bars.select(*BAR_COLUMNS), "new-bars")
     touched = new_bars.where(F.col("Timestamp").isNotNull()).select(
         "symbol", F.to_date("Timestamp").alias("_day")
     ).distinct()
+    if recompute_from is not None:
+        touched = touched.where(F.col("_day") >= F.lit(recompute_from))
     months = sorted(r["m"] for r in touched.select(month_of(F.col("_day")).alias("m")).distinct().collect())
     if load_id is None or not layers.has_load(load_id, months or None):
         layers.append_bronze(new_bars, load_id)

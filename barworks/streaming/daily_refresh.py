@@ -11,6 +11,9 @@ same rows again.  State lives in the tables, none in the stream.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,11 +26,16 @@ from barworks.sources.layers import Layers
 LANDED_BAR_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def refresh_batch(layers: Layers, name: str):
-    """The ``foreachBatch`` function: append, recompute touched days, rebuild gold."""
+def refresh_batch(layers: Layers, name: str, recompute_from: Callable[[], dt.date | None] | None = None):
+    """The ``foreachBatch`` function: append, recompute touched days, rebuild gold.
+
+    ``recompute_from`` is asked once per batch for the earliest day that may be
+    recomputed (the retention cutoff when bronze is pruned); None allows all.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        refresh_touched_days(layers, batch.select(*BAR_COLUMNS), load_id=f"{name}:{batch_id}")
+        earliest = recompute_from() if recompute_from else None
+        refresh_touched_days(layers, batch.select(*BAR_COLUMNS), load_id=f"{name}:{batch_id}", recompute_from=earliest)
         rebuild_gold(layers)
 
     return process
@@ -42,6 +50,7 @@ def start_daily_refresh(
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str = "5 minutes",
+    recompute_from: Callable[[], dt.date | None] | None = None,
 ) -> StreamingQuery:
     """Start the stream from the landing table into bronze, silver and gold."""
     layers.ensure()
@@ -49,6 +58,8 @@ def start_daily_refresh(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     bars = reader.parquet(landing_dir)
-    writer = bars.writeStream.foreachBatch(refresh_batch(layers, name)).option("checkpointLocation", checkpoint_dir)
+    writer = bars.writeStream.foreachBatch(refresh_batch(layers, name, recompute_from)).option(
+        "checkpointLocation", checkpoint_dir
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

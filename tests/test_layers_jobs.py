@@ -128,3 +128,14 @@ def test_daily_run_end_to_end_when_the_gate_passes(spark, scratch):
     assert summary["bronze_rows"] == 1
     audit = spark.read.parquet(f"{scratch}/audit").collect()
     assert [(str(r["trade_date"]), r["avg_price"]) for r in audit] == [("2023-12-31", 5.0)]
+
+
+def test_touched_refresh_keeps_days_before_the_recompute_limit(spark, scratch):
+    layers = Layers(spark, scratch)
+    layers.ensure()
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 9, 1, 5, 10), ("A", "2024-01-05", 9, 1, 5, 10)]), reads_itself=False)
+    late = bars(spark, [("A", "2024-01-01 10:00:00", 2, 2, 2, 2, 2, 2), ("A", "2024-01-05 10:00:00", 3, 3, 3, 3, 3, 3)])
+    refresh_touched_days(layers, late, recompute_from=dt.date(2024, 1, 3))
+    rows = {str(r["trade_date"]): r["avg_price"] for r in layers.read("silver").collect()}
+    assert rows == {"2024-01-01": 5.0, "2024-01-05": 3.0}
+    assert layers.read("bronze").count() == 2
