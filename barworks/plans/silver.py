@@ -21,19 +21,24 @@ from barworks.schemas import BAR_COLUMNS, SILVER_KEY
 from barworks.sources.layers import PERIOD, Layers, month_of, stage
 
 
+def unsummarised_bars(layers: Layers, marks: DataFrame, lowest_mark: dt.date) -> DataFrame:
+    """Bronze bars dated after their symbol's mark, scanning only months from the lowest mark on."""
+    bronze = layers.bronze_with_period()
+    candidates = bronze.where(F.col(PERIOD) >= month_of(F.lit(lowest_mark))).select(*BAR_COLUMNS)
+    return new_days_filter(candidates, marks)
+
+
 def refresh_silver(layers: Layers) -> None:
     """Summarise bronze days after each symbol's mark and upsert them into silver.
 
     The scan of bronze is pruned by month to those not before the smallest mark.
     """
     silver = layers.read("silver")
-    bronze = layers.bronze_with_period()
-    marks = stage(high_water_mark(silver, bronze.select("symbol")), "marks")
+    marks = stage(high_water_mark(silver, layers.read("bronze").select("symbol")), "marks")
     lowest = marks.agg(F.min("mark")).first()[0]
     if lowest is None:
         return
-    candidates = bronze.where(F.col(PERIOD) >= month_of(F.lit(lowest))).select(*BAR_COLUMNS)
-    layers.upsert_silver(daily_rollup(new_days_filter(candidates, marks)))
+    layers.upsert_silver(daily_rollup(unsummarised_bars(layers, marks, lowest)))
 
 
 def refresh_touched_days(
