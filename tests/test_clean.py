@@ -95,3 +95,13 @@ def test_batch_bounds_per_symbol(spark):
     df = bars(spark, [("A", "2024-01-01 00:00:00", 1, 1, 1, 1, 1, 1), ("A", "2024-01-03 00:00:00", 1, 1, 1, 1, 1, 1), ("B", "2024-02-01 00:00:00", 1, 1, 1, 1, 1, 1)])
     got = {r["symbol"]: (str(r["min_ts"]), str(r["max_ts"])) for r in batch_bounds(df).collect()}
     assert got == {"A": ("2024-01-01 00:00:00", "2024-01-03 00:00:00"), "B": ("2024-02-01 00:00:00", "2024-02-01 00:00:00")}
+
+
+def test_single_series_without_keys(spark):
+    rows = [(r[0], "S", *r[2:]) for r in random_rows(5, symbols=("S",)) if r[1] in ("S",)]
+    df = spark.createDataFrame(rows, SCHEMA).drop("symbol")
+    want = [(r[0], *r[2:]) for r in python_fill(rows)]
+    got = sorted(tuple(r) for r in forward_fill(df, keys=(), columns=COLS, bucket_rows=16).select("seq", *COLS).collect())
+    assert got == sorted(want)
+    kept = sorted(tuple(r) for r in fill_drop_tail(df, 7, keys=(), columns=COLS, bucket_rows=16).select("seq", *COLS).collect())
+    assert kept == [(r[0], *r[2:]) for r in python_clean(rows, 7)]
