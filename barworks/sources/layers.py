@@ -201,6 +201,20 @@ class Layers:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(SILVER_PERIOD).parquet(self.path("silver"))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the layers to SQL as temporary views ``<prefix>bronze``, ``<prefix>silver``, ``<prefix>gold``.
+
+        A view lists the layer's files when it is registered; after a job
+        changes a layer, refresh it with ``spark.catalog.refreshTable(name)``
+        or register again.  Returns the view names.
+        """
+        names = []
+        for layer in LAYER_SCHEMAS:
+            name = f"{prefix}{layer}"
+            self.read(layer).createOrReplaceTempView(name)
+            names.append(name)
+        return names
+
     def counts(self) -> DataFrame:
         """One row per layer with its row count."""
         parts = [

@@ -139,3 +139,15 @@ def test_touched_refresh_keeps_days_before_the_recompute_limit(spark, scratch):
     rows = {str(r["trade_date"]): r["avg_price"] for r in layers.read("silver").collect()}
     assert rows == {"2024-01-01": 5.0, "2024-01-05": 3.0}
     assert layers.read("bronze").count() == 2
+
+
+def test_layers_as_sql_views(spark, scratch):
+    layers = Layers(spark, scratch)
+    layers.ensure()
+    layers.append_bronze(bars(spark, [("A", "2024-01-01 00:00:00", 1, 1, 1, 1, 1, 1), ("B", "2024-01-02 00:00:00", 1, 1, 1, None, 1, 1)]))
+    assert layers.register_views("t_") == ["t_bronze", "t_silver", "t_gold"]
+    got = spark.sql("SELECT symbol, count(*) AS n FROM t_bronze WHERE Close IS NOT NULL GROUP BY symbol").collect()
+    assert [(r["symbol"], r["n"]) for r in got] == [("A", 1)]
+    layers.append_bronze(bars(spark, [("A", "2024-01-03 00:00:00", 1, 1, 1, 1, 1, 1)]))
+    spark.catalog.refreshTable("t_bronze")
+    assert spark.sql("SELECT count(*) FROM t_bronze").first()[0] == 3
