@@ -65,7 +65,9 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
     """One row per landed row and complete payload member, with the four figures as decimals.
 
     ``symbol`` is the member name exactly as written.  Numbers in integer,
-    decimal or exponent form are rounded half away from zero to 8 places.
+    decimal or exponent form are rounded half away from zero to 8 places; a
+    number beyond the column type (12 integer digits for prices, 20 for
+    volume) gives NULL rather than failing the whole load.
     Repeated landed rows give repeated quotes.
     """
     payloads = with_ingestion_time(payloads)
@@ -75,10 +77,10 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
         "received_at",
         "batch_id",
         F.col("member").alias("symbol"),
-        fields["usd"].cast(PRICE).alias("usd"),
-        fields["usd_24h_high"].cast(PRICE).alias("usd_24h_high"),
-        fields["usd_24h_low"].cast(PRICE).alias("usd_24h_low"),
-        fields["usd_24h_vol"].cast(VOLUME).alias("usd_24h_vol"),
+        fields["usd"].try_cast(PRICE).alias("usd"),
+        fields["usd_24h_high"].try_cast(PRICE).alias("usd_24h_high"),
+        fields["usd_24h_low"].try_cast(PRICE).alias("usd_24h_low"),
+        fields["usd_24h_vol"].try_cast(VOLUME).alias("usd_24h_vol"),
     )
 
 
