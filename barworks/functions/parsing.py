@@ -24,14 +24,15 @@ def missing_to_null(cell: Column) -> Column:
 def parse_decimal(cell: Column, dtype: T.DecimalType, what: str) -> Column:
     """Text to a decimal rounded half away from zero; missing tokens give NULL.
 
-    Text that is neither missing nor a number raises an error naming ``what``,
-    so that a garbled export fails the job instead of loading as NULL.
+    Text that is neither missing nor a number, or a number too large for
+    ``dtype``, raises an error naming ``what``, so that a garbled export fails
+    the job instead of loading as NULL.
     """
     text = missing_to_null(cell)
     value = text.try_cast(dtype)
     return F.when(
         text.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparsable {what} value: "), text)),
+        F.raise_error(F.concat(F.lit(f"{what} is not a number within {dtype.simpleString()}: "), text)),
     ).otherwise(value)
 
 
