@@ -53,9 +53,16 @@ def replace_bronze_range(layers: Layers, batch: DataFrame) -> None:
 
     Only the bronze months overlapping some span are read and rewritten;
     other months are not scanned.  An empty batch changes nothing, and applying the same
-    batch twice equals applying it once.
+    batch twice equals applying it once.  Batch rows without a time lie in no
+    span, so nothing replaces them: they are appended, as the pure
+    :func:`~barworks.operators.merge.replace_range` keeps them, and a second
+    application appends them again.
     """
     batch = stage(batch.select(*BAR_COLUMNS), "range-batch")
+    timeless = batch.where(F.col("Timestamp").isNull())
+    if timeless.limit(1).count():
+        layers.append_bronze(timeless)
+    batch = batch.where(F.col("Timestamp").isNotNull())
     months = touched_months(batch_bounds(batch))
     if not months:
         return

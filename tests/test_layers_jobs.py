@@ -151,3 +151,12 @@ def test_layers_as_sql_views(spark, scratch):
     layers.append_bronze(bars(spark, [("A", "2024-01-03 00:00:00", 1, 1, 1, 1, 1, 1)]))
     spark.catalog.refreshTable("t_bronze")
     assert spark.sql("SELECT count(*) FROM t_bronze").first()[0] == 3
+
+
+def test_range_replacement_appends_batch_rows_without_a_time(spark, scratch):
+    layers = Layers(spark, scratch)
+    layers.append_bronze(bars(spark, [("A", "2024-01-10 00:00:00", 1, 1, 1, 1, 1, 1)]))
+    batch = bars(spark, [("A", "2024-01-10 00:00:00", 2, 2, 2, 2, 2, 2), ("A", None, 3, 3, 3, 3, 3, 3)])
+    replace_bronze_range(layers, batch)
+    got = sorted_rows(layers.read("bronze"), "Timestamp", "Close")
+    assert [(str(t), c) for t, c in got] == [("2024-01-10 00:00:00", Decimal("2.00000000")), ("None", Decimal("3.00000000"))]
