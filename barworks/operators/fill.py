@@ -61,7 +61,7 @@ def forward_fill(
 
     # The last row of a bucket already holds the bucket's last non-NULL value
     # of every column, so the carry table is an aggregate over the windowed
-    # rows: it reuses their shuffle instead of scanning the input again.
+    # rows, which are already partitioned by key and bucket: no further shuffle.
     last_in_bucket = within.groupBy(*keys, BUCKET).agg(
         *[F.max_by(F.col(f"`{c}`"), F.col(order)).alias(c) for c in cols]
     )
