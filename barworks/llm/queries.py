@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.config import new_scratch_dir
-from barworks.llm import decontamination, exact_dedup, packing, warc
+from barworks.llm import decontamination, exact_dedup, near_dedup, packing, quality, warc
 from barworks.plans.inputs import read_input
 
 
@@ -17,11 +17,25 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def id_checksum(column: str) -> Column:
+    """CRC-32 of an id written as text; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC and report what reading the archives back says of each page."""
     return warc.archive_round_trip(read_input(spark, data_dir, "pages"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality; a third of them, by a checksum of the id, is held out from training."""
+    docs = read_input(spark, data_dir, "documents")
+    labels = read_input(spark, data_dir, "labels")
+    model = quality.fit(docs, labels.filter(id_checksum("doc_id") % 3 != 1))
+    scored = docs.select("doc_id", (id_checksum("doc_id") % 3 == 1).alias("held_out"), quality.quality_score(docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4096 tokens."""
     return packing.pack_documents(read_input(spark, data_dir, "documents"), tokenizer_file())
@@ -48,3 +62,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_scratch_dir(spark, "digest-index")
     index = exact_dedup.DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path)
     return index.add(read_input(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return near_dedup.near_duplicates(read_input(spark, data_dir, "documents"), size=3, percent=85)
