@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.config import new_scratch_dir
-from barworks.llm import decontamination, exact_dedup, near_dedup, packing, quality, warc
+from barworks.llm import decontamination, exact_dedup, language_model, near_dedup, packing, quality, repeats, token_files, warc
 from barworks.plans.inputs import read_input
 
 
@@ -67,3 +67,30 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_dedup.near_duplicates(read_input(spark, data_dir, "documents"), size=3, percent=85)
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of all documents under a model of nine tenths of them; the rest, by a checksum of the id, is held out."""
+    docs = read_input(spark, data_dir, "documents")
+    scored = language_model.score_texts(docs, id_checksum("doc_id") % 10 != 0)
+    return scored.withColumn("held_out", ~F.col("train")).drop("train")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without the passages of 200 bytes or more that occur more than once."""
+    docs = read_input(spark, data_dir, "documents")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return repeats.without_repeats(docs).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("cleaned.kept")).alias("n_removed"),
+        "cleaned.n_spans",
+        F.sha2("cleaned.kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and report what reading them back gives."""
+    path = new_scratch_dir(spark, "token-files")
+    token_files.write_token_files(read_input(spark, data_dir, "documents"), path, tokenizer_file())
+    return token_files.read_token_files(spark, path, with_ids=False)
