@@ -20,13 +20,13 @@ from barworks.llm.hashing import mixed, prefix_hashes, spans
 from barworks.llm.staging import staged
 from barworks.llm.suffix_sort import repeated
 
-ANCHOR = 80
+ANCHOR = 64
 #: Starts that are looked at in one go; longer texts take several.
 PART = 1 << 22
 
 
 def anchor_runs(text: str | None, length: int) -> np.ndarray:
-    """Rows (anchor, body, first start, last start + 1, place of the anchor) for the starts of all strings of ``length`` bytes."""
+    """Rows (anchor, body, first start, number of starts, bytes before the anchor) for the starts of all strings of ``length`` bytes."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     found = [np.zeros((0, 5), np.int64)]
     for at in range(0, len(data) - length + 1, PART):
@@ -45,7 +45,7 @@ def anchor_runs(text: str | None, length: int) -> np.ndarray:
         stop = np.append(low[1:], starts)
         place = place[low]
         body = mixed(spans(prefix, low, stop + length - 1) + mixed(((place - low) * 1024 + stop - low).astype(np.uint64)))
-        found.append(np.stack([grams[place].view(np.int64), body.view(np.int64), low + at, stop + at, place + at], axis=1))
+        found.append(np.stack([grams[place].view(np.int64), body.view(np.int64), low + at, stop - low, place - low], axis=1))
     return np.concatenate(found)
 
 
@@ -56,9 +56,9 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
                 some = batch.iloc[at : at + 500]
                 rows = [anchor_runs(t, length) for t in some["text"]]
                 keys = np.repeat(some["doc"].to_numpy(), [len(r) for r in rows])
-                yield pd.DataFrame(np.concatenate(rows), columns=["anchor", "body", "low", "stop", "place"]).assign(doc=keys)
+                yield pd.DataFrame(np.concatenate(rows), columns=["anchor", "body", "low", "width", "head"]).assign(doc=keys)
 
-    return docs.mapInPandas(runs, "anchor long, body long, low int, stop int, place int, doc long")
+    return docs.mapInPandas(runs, "anchor long, body long, low int, width short, head short, doc long")
 
 
 def _compare(length: int):
@@ -103,26 +103,26 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name
     runs = staged(_all_runs(source, length), "runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     runs = staged(runs.join(shared, "anchor"), "shared-runs")
-    where = F.struct("doc", "low", "stop", "place")
+    where = F.struct("doc", "low", "width", "head")
     bodies = staged(runs.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(where).alias("at")), "bodies")
     contested = bodies.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
     single = bodies.join(contested, "anchor").select("anchor", "body", "at.*")
     # bytes of one example of each contested run; a text has no more of them than bytes
-    wanted = single.groupBy("doc").agg(F.collect_list(F.struct("anchor", "body", "low", "stop", "place")).alias("wanted"))
+    wanted = single.groupBy("doc").agg(F.collect_list(F.struct("anchor", "body", "low", "width", "head")).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for line, parts in zip(batch["text"], batch["wanted"]):
                 data = line.encode("utf-8", "surrogatepass")
-                rows += [(p["anchor"], p["body"], p["place"] - p["low"], data[p["low"] : p["stop"] + length - 1]) for p in parts]
+                rows += [(p["anchor"], p["body"], p["head"], data[p["low"] : p["low"] + p["width"] + length - 1]) for p in parts]
             yield pd.DataFrame(rows, columns=["anchor", "body", "head", "bytes"])
 
     examples = source.join(wanted, "doc").select("text", "wanted").mapInPandas(cut, "anchor long, body long, head int, bytes binary")
     tasks = 1 + bodies.count() // 10_000
     parts = examples.dropDuplicates(["anchor", "body"]).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
     some = parts.applyInPandas(_compare(length), "anchor long, body long, `from` int, `to` int")
-    whole = bodies.filter("n > 1").select("anchor", "body", F.lit(0).alias("from"), (F.col("at.stop") - F.col("at.low")).alias("to"))
+    whole = bodies.filter("n > 1").select("anchor", "body", F.lit(0).alias("from"), F.col("at.width").cast("int").alias("to"))
     found = runs.join(some.unionByName(whole), ["anchor", "body"])
     spans_ = F.collect_set(F.struct((F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to") + length - 1).alias("stop")))
     gone = found.groupBy("doc").agg(spans_.alias("gone"))
