@@ -25,7 +25,7 @@ from barworks.llm.staging import staged
 STEP = 1.5
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
-BATCH = 2_000_000
+BATCH = 700_000
 #: Weight of the word probability when a pair's count is small.
 PRIOR = 50.0
 
