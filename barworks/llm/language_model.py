@@ -25,7 +25,7 @@ from barworks.llm.staging import staged
 STEP = 1.5
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
-BATCH = 700_000
+BATCH = 350_000
 #: Weight of the word probability when a pair's count is small.
 PRIOR = 50.0
 
@@ -73,9 +73,9 @@ def _slot(hashes: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.nd
 
 
 def build_filter(hashes: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """A filter of 12 bits a membership, or of ``most_bytes`` if that is less (then it errs more often)."""
+    """A filter of 8 bits a membership, or of ``most_bytes`` if that is less (then it errs more often)."""
     levels = 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
-    out = np.zeros(max(1, min(int(levels.sum() * 12 // 64) + 1, most_bytes // 8)), np.uint64)
+    out = np.zeros(max(1, min(int(levels.sum() // 8) + 1, most_bytes // 8)), np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         at, mask = _slot(hashes[levels >= level], level, len(out))
         np.bitwise_or.at(out, at, mask)
@@ -187,7 +187,7 @@ def _count(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "counts": back})
 
 
-def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", part_bytes: int = 16 << 20, max_filter_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", part_bytes: int = 8 << 20, max_filter_bytes: int = 256 << 20) -> DataFrame:
     """Log10 probabilities of whole texts under a model of the rows where ``train`` holds.
 
     Columns: ``doc_id``, ``train``, ``n_tokens`` (words and one end), ``n_known`` (seen in
