@@ -11,6 +11,16 @@ _EPOCH_TEXT = T.DecimalType(38, 18)
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def json_object(payload: Column) -> Column:
+    """The payload if it is one JSON object and nothing else, otherwise NULL.
+
+    The parser stops after the first value; as an array element, a payload with
+    anything behind its object is not valid JSON or counts as several values.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.when(F.json_object_keys(payload).isNotNull() & alone, payload)
+
+
 # Characters stripped from both ends of a cell: space, tab, carriage return, line feed.
 WHITE_SPACE = " \t\r\n"
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barworks.staging import stage
+
 
 def calendar_gaps(silver: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Each calendar day missing from silver between a symbol's first and last summarised day.
@@ -46,19 +48,28 @@ def rollup_drift(silver: DataFrame, rollup: DataFrame, keys: Sequence[str] = ("s
     )
 
 
+def landing_times(landed: DataFrame, time: str, bucket: int = 1 << 16) -> DataFrame:
+    """Per ``batch_id``, ``landed_at``: the latest ``time`` in it and every earlier batch.
+
+    There is almost a batch per payload, so the running maximum is taken within ranges of
+    ``bucket`` batch ids, and carried between them by a table with a row per range.
+    """
+    batches = landed.groupBy("batch_id").agg(F.max(time).alias("_latest")).withColumn("_range", F.floor(F.col("batch_id") / bucket))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = batches.groupBy("_range").agg(F.max("_latest").alias("_top"))
+    carried = stage(ranges.select("_range", F.max("_top").over(before).alias("_carried")), "landing-ranges")
+    inside = Window.partitionBy("_range").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return batches.join(carried, "_range").select("batch_id", F.greatest(F.max("_latest").over(inside), "_carried").alias("landed_at"))
+
+
 def landing_lag(quotes: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Per symbol: quotes, quotes that landed after the midnight following their receipt, and the worst lag.
 
     A landing batch's time is the latest ingestion time of it and every
     earlier batch (batches land in id order).  A quote landing after the next
-    midnight misses the daily run that would have summarised its day.  The
-    ordered window runs over one row per batch, which is small.
+    midnight misses the daily run that would have summarised its day.
     """
-    batches = quotes.groupBy("batch_id").agg(F.max("received_at").alias("_latest"))
-    landed = batches.select(
-        "batch_id",
-        F.max("_latest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)).alias("landed_at"),
-    )
+    landed = landing_times(quotes, "received_at")
     lag_micros = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("landed_at"))
     next_midnight = F.date_add(F.to_date("received_at"), 1).cast("timestamp_ntz")
     return (

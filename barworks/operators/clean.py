@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators.fill import BUCKET, DEFAULT_BUCKET_ROWS, order_bucket
 from barworks.schemas import VALUE_COLUMNS
+from barworks.staging import stage
 
 
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
@@ -42,7 +43,7 @@ def tail_rows(
         .where(F.col("_newer") < F.lit(n))
         .select(*keys, BUCKET, "_size", (F.lit(n) - F.col("_newer")).alias("_need"))
     )
-    joined = bucketed.join(plan, [*keys, BUCKET], "inner").repartition(*keys, BUCKET)
+    joined = bucketed.join(stage(plan, "tail-buckets"), [*keys, BUCKET], "inner").repartition(*keys, BUCKET)
     rank = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(F.desc(order)))
     kept = joined.withColumn("_rank", rank).where(
         (F.col("_need") >= F.col("_size")) | (F.col("_rank") <= F.col("_need"))
@@ -109,7 +110,12 @@ def fill_drop_tail(
         need = F.lit(n) - F.col("_newer")
     else:
         need = F.col("_size")
-    plan = plan.where(keep).withColumn("_need", need)
+    # stored, the plan's true size is known: it is small and broadcast, and the
+    # scan starts at the lowest kept bucket
+    plan = stage(plan.where(keep).withColumn("_need", need), "fill-buckets")
+    lowest = plan.agg(F.min(BUCKET)).first()[0]
+    if lowest is not None:
+        bucketed = bucketed.where(order_col >= F.lit(lowest * bucket_rows))
 
     # Hash the kept rows on (key, bucket) explicitly: a partitioning on the key
     # alone also satisfies the windows below, and would put a whole busy key
@@ -156,7 +162,7 @@ def complete_row_counts(
         F.greatest(*[F.col(f"_first_{i}") for i in range(len(cols))], F.lit(None).cast("long"))
     )
     starts = firsts.select(*keys, start.alias("_start"))
-    counted = bars.join(starts, keys).groupBy(*keys).agg(
+    counted = bars.join(stage(starts, "starts"), keys).groupBy(*keys).agg(
         F.count_if(F.col(order) >= F.col("_start")).cast("long").alias("complete_rows")
     )
     return counted

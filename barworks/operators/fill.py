@@ -6,7 +6,7 @@ column is cut into fixed-size buckets:
 
 1. inside each (symbol, bucket) a window carries the last non-NULL value
    forward, so no task sorts more than ``bucket_rows`` rows of one symbol;
-2. each bucket's last non-NULL value per column is read off its last row
+2. each bucket's last non-NULL value per column is aggregated
    into a small table (one row per bucket), and a window over that small
    table carries values across buckets;
 3. the carried values are joined back and fill what step 1 left empty.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.schemas import VALUE_COLUMNS
+from barworks.staging import stage
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 BUCKET = "_order_bucket"
@@ -59,11 +60,10 @@ def forward_fill(
         *[F.last(F.col(f"`{c}`"), ignorenulls=True).over(upto_here).alias(c) for c in cols],
     )
 
-    # The last row of a bucket already holds the bucket's last non-NULL value
-    # of every column, so the carry table is an aggregate over the windowed
-    # rows, which are already partitioned by key and bucket: no further shuffle.
-    last_in_bucket = within.groupBy(*keys, BUCKET).agg(
-        *[F.max_by(F.col(f"`{c}`"), F.col(order)).alias(c) for c in cols]
+    # Each bucket's last non-NULL values come from partial aggregation over the
+    # scan, so full rows are shuffled only once, for the windows above.
+    last_in_bucket = bucketed.groupBy(*keys, BUCKET).agg(
+        *[F.max_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), F.col(order))).alias(c) for c in cols]
     )
     earlier_buckets = (
         Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -74,7 +74,7 @@ def forward_fill(
         *[F.last(F.col(f"`{c}`"), ignorenulls=True).over(earlier_buckets).alias(f"_carry_{i}") for i, c in enumerate(cols)],
     )
 
-    joined = within.join(carried, [*keys, BUCKET], "left")
+    joined = within.join(stage(carried, "carried"), [*keys, BUCKET], "left")
     out = []
     for c in df.columns:
         if c in cols:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barworks.operators.clean import batch_bounds
+from barworks.staging import stage
 
 
 class UnknownColumnsError(ValueError):
@@ -46,7 +47,7 @@ def replace_range(
     batch changes nothing; applying the same batch twice equals applying it
     once.  The bounds table has one row per key, so the anti join is cheap.
     """
-    bounds = batch_bounds(batch, keys, ts)
+    bounds = stage(batch_bounds(batch, keys, ts), "bounds")
     cond = existing[ts].between(bounds["min_ts"], bounds["max_ts"])
     for k in keys:
         cond = cond & (existing[k] == bounds[k])

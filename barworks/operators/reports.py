@@ -53,6 +53,14 @@ def volatility_series(gold: DataFrame, keys: Sequence[str] = ("symbol",)) -> Dat
     return gold.select(*keys, "trade_date", "daily_volatility_pct")
 
 
+def chart_points(gold: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """All charted series as points on a time axis; only the trend leaves out days without a value."""
+    series = {"Daily Avg": "avg_price", "7D Trend": "rolling_7d_avg", "Volatility Trend": "daily_volatility_pct"}
+    points = F.explode(F.array(*[F.struct(F.lit(name).alias("series"), F.col(c).alias("value")) for name, c in series.items()]))
+    rows = with_chart_time(gold).select(*keys, "chart_time", points.alias("point")).select(*keys, "point.series", "chart_time", "point.value")
+    return rows.where((F.col("series") != "7D Trend") | F.col("value").isNotNull())
+
+
 def oldest_snapshot(gold: DataFrame, k: int = 10, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Each symbol's ``k`` oldest gold days, ``pos`` 1 for the latest of them."""
     oldest = gold.withColumn("_age", _position(keys, newest_first=False)).where(F.col("_age") <= k)

@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barworks.operators.candles import hourly_candles
 from barworks.operators.clean import batch_bounds, drop_incomplete_rows, fill_drop_tail
 from barworks.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
 from barworks.operators.merge import UnknownColumnsError, replace_range
 from barworks.plans.inputs import read_input
 from barworks.plans.quotes import QUOTE_BARS_SQL, landed_quote_bars
-from barworks.schemas import BAR_COLUMNS
+from barworks.schemas import BAR_COLUMNS, VALUE_COLUMNS
 from barworks.sources.archive import LINE_COLUMNS, epoch_column, parse_bars
-from barworks.sources.layers import PERIOD, Layers, month_of, stage
+from barworks.sources.layers import LOAD_ID, Layers, in_months, month_of
+from barworks.staging import stage
 
 DEFAULT_TAIL = 100_000
 
@@ -28,9 +30,11 @@ def clean_archive(lines: DataFrame, n: int | None = DEFAULT_TAIL, bucket_rows: i
     """Parse, fill, drop incomplete bars and keep each symbol's last ``n`` (all when None).
 
     The three cleaning steps run fused (see :func:`fill_drop_tail`), so only
-    the bars that survive the tail cut are shuffled.
+    the bars that survive the tail cut are shuffled.  A bar column that the archive
+    does not have is NULL in every bar and does not make a bar incomplete.
     """
-    return fill_drop_tail(parse_bars(lines), n, bucket_rows=bucket_rows)
+    present = [c for c in VALUE_COLUMNS if c in lines.columns]
+    return fill_drop_tail(parse_bars(lines), n, columns=present, bucket_rows=bucket_rows)
 
 
 def check_archive_columns(lines: DataFrame) -> None:
@@ -66,7 +70,8 @@ def replace_bronze_range(layers: Layers, batch: DataFrame) -> None:
     months = touched_months(batch_bounds(batch))
     if not months:
         return
-    old = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
+    old = layers.bronze_rows().where(in_months(months)).select(*BAR_COLUMNS, LOAD_ID)
+    batch = batch.withColumn(LOAD_ID, F.lit(None).cast("string"))
     layers.replace_bronze_months(replace_range(old, batch), months)
 
 
@@ -126,6 +131,11 @@ def archive_clean_batch(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAI
     return clean_archive(archive_lines(spark, data_dir), n)
 
 
+def candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candlesticks of every complete archive bar."""
+    return hourly_candles(clean_archive(archive_lines(spark, data_dir), None))
+
+
 def archive_batch_bounds(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAIL) -> DataFrame:
     """Earliest and latest bar time per symbol of the cleaned batch."""
     return batch_bounds(archive_clean_batch(spark, data_dir, n))

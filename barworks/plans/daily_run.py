@@ -15,20 +15,92 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.operators.quality import QualityGateError, null_price_gate
-from barworks.operators.reports import latest_days
+from barworks.operators.quality import enforce_gate as gate
+from barworks.operators.quality import null_price_gate
+from barworks.operators.reports import latest_days, latest_row
 from barworks.plans.archive import DEFAULT_TAIL, load_archive
 from barworks.plans.gold import rebuild_gold
 from barworks.plans.quality import prune_bronze
 from barworks.plans.quotes import load_quotes
 from barworks.plans.silver import refresh_silver
-from barworks.sources.layers import Layers
+from barworks.schemas import BAR_COLUMNS
+from barworks.sources.layers import PERIOD, Layers, in_months
+from barworks.staging import stage
 
 log = logging.getLogger(__name__)
 
 RUN_SUMMARY = "null_close bigint, passed boolean, bronze_rows bigint, silver_rows bigint, gold_rows bigint"
 
 
+def _load(layers: Layers, archive_lines: DataFrame, payloads: DataFrame, n: int | None) -> None:
+    layers.ensure()
+    load_archive(layers, archive_lines, n)
+    load_quotes(layers, payloads)
+
+
+def _summarise(layers: Layers, as_of: dt.datetime, audit_rows: int) -> None:
+    """Note gold's newest days, then bring silver and gold up to date."""
+    audit = latest_days(layers.read("gold"), audit_rows).withColumn(
+        "run_as_of", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    )
+    audit.write.mode("append").parquet(f"{layers.root}/audit")
+    log.info("audit of gold's %s newest days per symbol before the refresh: %s/audit", audit_rows, layers.root)
+    refresh_silver(layers)
+    rebuild_gold(layers)
+
+
+def quarantine_null_close(layers: Layers) -> DataFrame:
+    """Move bronze rows without a Close to the ``quarantine`` table beside the layers; return those rows."""
+    bronze = layers.bronze_rows()
+    moved = stage(bronze.where(F.col("Close").isNull()).select(*BAR_COLUMNS, PERIOD), "quarantined")
+    moved.drop(PERIOD).write.mode("append").parquet(layers.path("quarantine"))
+    months = [r[PERIOD] for r in moved.select(PERIOD).distinct().collect()]
+    layers.replace_bronze_months(bronze.where(in_months(months) & F.col("Close").isNotNull()).drop(PERIOD), months)
+    return moved
+
+
+def run_daily_with_quarantine(
+    layers: Layers,
+    archive_lines: DataFrame,
+    payloads: DataFrame,
+    as_of: dt.datetime,
+    n: int | None = DEFAULT_TAIL,
+    audit_rows: int = 5,
+    retention_days: int = 30,
+) -> DataFrame:
+    """The daily run with bars that lack a Close moved aside after the loads, so that the gate passes.
+
+    Returns what became of each symbol's bars (``quarantined``, ``expired``,
+    ``bronze_rows``), its ``silver_days`` and its newest gold row.
+    """
+    _load(layers, archive_lines, payloads, n)
+
+    def per_symbol(rows: DataFrame, name: str) -> DataFrame:
+        return stage(rows.groupBy("symbol").agg(F.count(F.lit(1)).alias(name)), name)
+
+    moved = per_symbol(quarantine_null_close(layers), "quarantined")
+    gate(null_price_gate(layers.read("bronze")))
+    before = per_symbol(layers.read("bronze"), "before")
+    _summarise(layers, as_of, audit_rows)
+    prune_bronze(layers, as_of, retention_days)
+    parts = [moved, before, per_symbol(layers.read("bronze"), "bronze_rows"), per_symbol(layers.read("silver"), "silver_days")]
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.join(part, "symbol", "full")
+    whole = whole.na.fill(0).join(latest_row(layers.read("gold")), "symbol", "left")
+    return whole.select(
+        "symbol",
+        "quarantined",
+        (F.col("before") - F.col("bronze_rows")).alias("expired"),
+        "bronze_rows",
+        "silver_days",
+        "trade_date",
+        F.col("avg_price").alias("price"),
+        F.col("rolling_7d_avg").alias("moving_avg"),
+        F.col("daily_volatility_pct").alias("volatility"),
+    )
+
+
 def run_daily(
     layers: Layers,
     archive_lines: DataFrame,
@@ -47,22 +119,14 @@ def run_daily(
     appended to the ``audit`` table beside the layers, stamped with ``as_of``.
     """
     spark = layers.spark
-    layers.ensure()
-    load_archive(layers, archive_lines, n)
-    load_quotes(layers, payloads)
-    gate = null_price_gate(layers.read("bronze")).first()
-    null_close, passed = int(gate["null_close"]), bool(gate["passed"])
+    _load(layers, archive_lines, payloads, n)
+    report = null_price_gate(layers.read("bronze"))
+    if enforce_gate:
+        gate(report)
+    null_close, passed = report.first()
     if passed:
-        audit = latest_days(layers.read("gold"), audit_rows).withColumn(
-            "run_as_of", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
-        )
-        audit.write.mode("append").parquet(f"{layers.root}/audit")
-        log.info("audit of gold's %s newest days per symbol before the refresh: %s/audit", audit_rows, layers.root)
-        refresh_silver(layers)
-        rebuild_gold(layers)
+        _summarise(layers, as_of, audit_rows)
         prune_bronze(layers, as_of, retention_days)
-    elif enforce_gate:
-        raise QualityGateError(f"quality gate failed: {null_close} bronze rows have a NULL Close")
     else:
         log.warning("quality gate failed: %s bronze rows have a NULL Close; run stopped", null_close)
     sizes = {layer: layers.read(layer).count() for layer in ("bronze", "silver", "gold")}

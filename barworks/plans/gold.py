@@ -51,6 +51,11 @@ def latest_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return reports.latest_days(gold_from_silver(spark, data_dir), k)
 
 
+def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point that the dashboard's charts plot."""
+    return reports.chart_points(gold_from_silver(spark, data_dir))
+
+
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_series(gold_from_silver(spark, data_dir))
 

@@ -18,15 +18,19 @@ from barworks.sources.layers import PERIOD, Layers
 
 
 def prune_bronze(layers: Layers, as_of: dt.datetime, days: int = 30) -> None:
-    """Rewrite bronze without rows strictly older than ``as_of - days``; NULL times stay.
+    """Delete bronze rows strictly older than ``as_of - days``; NULL times stay.
 
-    Only months not before the cutoff's month are read (partition pruning),
-    so expired history costs nothing to drop.
+    Months before the cutoff's are emptied and the cutoff's own month is rewritten,
+    each only if it holds expired rows; later months are not read.  The cutoff is
+    noted beside the layers, so that late bars do not recompute days that are no longer whole.
     """
-    cutoff_month = (as_of - dt.timedelta(days=days)).date().replace(day=1)
-    bronze = layers.bronze_with_period()
-    kept = bronze.where(F.col(PERIOD).isNull() | (F.col(PERIOD) >= F.lit(cutoff_month)))
-    layers.rewrite_bronze(kept.where(kept_by_retention(F.col("Timestamp"), as_of, days)).drop(PERIOD))
+    cutoff = as_of - dt.timedelta(days=days)
+    month = cutoff.date().replace(day=1)
+    bronze = layers.bronze_rows().where(F.col(PERIOD) <= F.lit(month))
+    keep = kept_by_retention(F.col("Timestamp"), as_of, days)
+    expired = [r[PERIOD] for r in bronze.where(~keep).select(PERIOD).distinct().collect()]
+    layers.note_retention(cutoff)
+    layers.replace_bronze_months(bronze.where((F.col(PERIOD) == F.lit(month)) & keep & F.lit(month in expired)).drop(PERIOD), expired)
 
 
 # Jobs over the tables of a data folder ------------------------------------

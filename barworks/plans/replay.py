@@ -26,11 +26,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barworks.operators.audit import landing_times
 from barworks.operators.rollup import daily_rollup
 from barworks.plans.archive import archive_over_bronze
 from barworks.plans.inputs import read_input
 from barworks.schemas import BAR_COLUMNS, NO_MARK, SILVER_COLUMNS
-from barworks.sources.layers import stage
+from barworks.staging import stage
 from barworks.sources.quotes import decode_quotes, quote_bars
 
 
@@ -41,13 +42,8 @@ def first_midnight_at_or_after(ts: Column) -> Column:
 
 
 def landing_runs(live_bars: DataFrame) -> DataFrame:
-    """Per landing batch: the date of the first run that sees it.
-
-    One row per batch, so the ordered window over batches stays small.
-    """
-    batches = live_bars.groupBy("batch_id").agg(F.max("Timestamp").alias("_latest"))
-    landed = F.max("_latest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    return batches.select("batch_id", first_midnight_at_or_after(landed).alias("run_on"))
+    """Per landing batch: the date of the first run that sees it."""
+    return landing_times(live_bars, "Timestamp").select("batch_id", first_midnight_at_or_after(F.col("landed_at")).alias("run_on"))
 
 
 def replay_daily_runs(base_bars: DataFrame, live_bars: DataFrame, silver: DataFrame) -> DataFrame:

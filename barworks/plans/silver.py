@@ -18,27 +18,30 @@ from barworks.operators.rollup import daily_rollup, high_water_mark, new_days_fi
 from barworks.plans.inputs import read_input
 from barworks.plans.quotes import QUOTE_BARS_SQL, landed_quote_bars
 from barworks.schemas import BAR_COLUMNS, SILVER_KEY
-from barworks.sources.layers import PERIOD, Layers, month_of, stage
+from barworks.sources.layers import PERIOD, Layers, in_months, month_of
+from barworks.staging import stage
 
 
-def unsummarised_bars(layers: Layers, marks: DataFrame, lowest_mark: dt.date) -> DataFrame:
-    """Bronze bars dated after their symbol's mark, scanning only months from the lowest mark on."""
+def unsummarised_bars(layers: Layers, marks: DataFrame) -> DataFrame:
+    """Bronze bars dated after their symbol's mark, scanning only months that hold such a bar.
+
+    The months are found from each symbol's last bar in each month, so a symbol
+    that was never summarised and has no new bars does not widen the scan.
+    """
     bronze = layers.bronze_with_period()
-    candidates = bronze.where(F.col(PERIOD) >= month_of(F.lit(lowest_mark))).select(*BAR_COLUMNS)
-    return new_days_filter(candidates, marks)
+    last = bronze.groupBy("symbol", PERIOD).agg(F.max("Timestamp").alias("Timestamp"))
+    months = [r[PERIOD] for r in new_days_filter(last, marks).select(PERIOD).distinct().collect()]
+    return new_days_filter(bronze.where(in_months(months)).select(*BAR_COLUMNS), marks)
 
 
 def refresh_silver(layers: Layers) -> None:
     """Summarise bronze days after each symbol's mark and upsert them into silver.
 
-    The scan of bronze is pruned by month to those not before the smallest mark.
+    Only bronze months with unsummarised bars are scanned for them.
     """
     silver = layers.read("silver")
     marks = stage(high_water_mark(silver, layers.read("bronze").select("symbol")), "marks")
-    lowest = marks.agg(F.min("mark")).first()[0]
-    if lowest is None:
-        return
-    layers.upsert_silver(daily_rollup(unsummarised_bars(layers, marks, lowest)))
+    layers.upsert_silver(daily_rollup(unsummarised_bars(layers, marks)))
 
 
 def refresh_touched_days(
@@ -51,21 +54,26 @@ def refresh_touched_days(
 
     Only the touched months of bronze are read (partition pruning), and only
     the touched symbol-days within them (a semi join on symbol and day).
-    With a ``load_id``, bars already appended under that id are not appended
-    again, so a replayed batch does not count twice; the recompute itself is
-    idempotent because it reads whole days from bronze.  Days before
-    ``recompute_from`` (the retention cutoff, when bronze is pruned) keep their
-    silver rows: their older bars are gone, so a recompute would shrink them.
+    With a ``load_id``, bars already in bronze under that id are replaced, so a
+    replayed batch does not count twice and a partly written one is completed; the
+    recompute itself is idempotent because it reads whole days from bronze.  Days
+    before ``recompute_from`` keep their silver rows: their older bars are gone, so a
+    recompute would shrink them.  By default that is the first day that the last
+    retention run left whole.
     """
     new_bars = stage(new_bars.select(*BAR_COLUMNS), "new-bars")
     touched = new_bars.where(F.col("Timestamp").isNotNull()).select(
         "symbol", F.to_date("Timestamp").alias("_day")
     ).distinct()
+    held = {r["m"] for r in new_bars.select(month_of(F.col("Timestamp")).alias("m")).distinct().collect()}
+    recompute_from = recompute_from or layers.first_whole_day()
     if recompute_from is not None:
         touched = touched.where(F.col("_day") >= F.lit(recompute_from))
     months = sorted(r["m"] for r in touched.select(month_of(F.col("_day")).alias("m")).distinct().collect())
-    if load_id is None or not layers.has_load(load_id, months or None):
-        layers.append_bronze(new_bars, load_id)
+    if load_id is None:
+        layers.append_bronze(new_bars)
+    else:
+        layers.put_load(new_bars, load_id, held)
     if not months:
         return
     bronze = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
@@ -98,7 +106,7 @@ def silver_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_after_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze bars a silver refresh reads: those dated after their symbol's mark."""
     bronze = bronze_bars(spark, data_dir)
-    marks = high_water_mark(daily_summary(spark, data_dir), bronze.select("symbol"))
+    marks = stage(high_water_mark(daily_summary(spark, data_dir), bronze.select("symbol")), "marks")
     return new_days_filter(bronze, marks)
 
 

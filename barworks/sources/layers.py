@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barworks.config import new_scratch_dir
 from barworks.operators.merge import align_by_name, upsert_by_key
 from barworks.schemas import (
     BAR_COLUMNS,
@@ -45,6 +44,7 @@ from barworks.schemas import (
     SILVER_KEY,
     SILVER_SCHEMA,
 )
+from barworks.staging import stage
 
 PERIOD = "bar_month"
 SILVER_PERIOD = "trade_month"
@@ -61,12 +61,11 @@ def month_of(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
-def stage(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` under the shared scratch folder and read it back, cutting its lineage."""
-    spark = df.sparkSession
-    path = new_scratch_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def in_months(months: Iterable[dt.date | None]) -> Column:
+    """Whether a bronze row lies in one of ``months``; None stands for rows without a time."""
+    months = set(months)
+    dated = F.col(PERIOD).isin(sorted(m for m in months if m is not None))
+    return dated | F.col(PERIOD).isNull() if None in months else dated
 
 
 class Layers:
@@ -97,6 +96,23 @@ class Layers:
         """Bronze rows with the ``bar_month`` partition column, for month-pruned scans."""
         return self._raw("bronze").select(*BAR_COLUMNS, PERIOD)
 
+    def bronze_rows(self) -> DataFrame:
+        """Bronze rows with partition and load id, for changes that must keep both."""
+        return self._raw("bronze")
+
+    def note_retention(self, cutoff: dt.datetime) -> None:
+        """Remember that bronze no longer holds bars before ``cutoff``."""
+        row = self.spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz")
+        row.coalesce(1).write.mode("append").parquet(self.path("retention"))
+
+    def first_whole_day(self) -> dt.date | None:
+        """The first day whose bars retention has left complete, or None if bronze was never pruned."""
+        try:
+            cutoff = self.spark.read.schema("cutoff timestamp_ntz").parquet(self.path("retention")).agg(F.max("cutoff")).first()[0]
+        except AnalysisException:
+            return None
+        return cutoff and (cutoff + dt.timedelta(days=1, microseconds=-1)).date()
+
     def ensure(self) -> list[str]:
         """Create missing layers, empty, with their fixed schemas; existing layers keep every row.
 
@@ -117,16 +133,17 @@ class Layers:
 
     @staticmethod
     def _bronze_rows(bars: DataFrame, load_id: str | None) -> DataFrame:
-        aligned = align_by_name(bars, BAR_SCHEMA, ignore=(LOAD_ID,))
-        tag = F.col(LOAD_ID) if LOAD_ID in bars.columns else F.lit(load_id)
+        tagged = LOAD_ID in bars.columns
+        aligned = align_by_name(bars, BRONZE_FILE_SCHEMA if tagged else BAR_SCHEMA)
+        tag = F.col(LOAD_ID) if tagged else F.lit(load_id)
         return aligned.select(*BAR_COLUMNS, tag.cast("string").alias(LOAD_ID), month_of(F.col("Timestamp")).alias(PERIOD))
 
     def append_bronze(self, bars: DataFrame, load_id: str | None = None) -> None:
         """Append bars by column name; unknown columns fail before anything is written."""
         rows = self._bronze_rows(bars, load_id)
-        # Range-partition by day so each task writes few day folders and files
-        # stay large, instead of every task writing a file into every day.
-        rows.repartitionByRange(F.col(PERIOD), F.col("symbol"), F.col("Timestamp")).write.mode(
+        # Partition by month and day so each task writes few month folders; hashing,
+        # unlike ranges, does not compute the rows an extra time to sample them.
+        rows.repartition(F.col(PERIOD), F.to_date("Timestamp")).write.mode(
             "append"
         ).partitionBy(PERIOD).parquet(self.path("bronze"))
 
@@ -136,7 +153,7 @@ class Layers:
         ``content`` must hold only rows in those months (it usually reads them
         from bronze itself, so it is staged first).
         """
-        months = sorted(set(months))
+        months = set(months)
         if not months:
             return
         staged = stage(self._bronze_rows(content, None), "bronze-months")
@@ -150,21 +167,21 @@ class Layers:
         empty = self.spark.createDataFrame([], BRONZE_FILE_SCHEMA)
         for month in months:
             if month not in written:
-                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path('bronze')}/{PERIOD}={month.isoformat()}")
+                folder = month.isoformat() if month else "__HIVE_DEFAULT_PARTITION__"
+                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path('bronze')}/{PERIOD}={folder}")
 
-    def rewrite_bronze(self, content: DataFrame) -> None:
-        """Replace all of bronze with ``content`` (staged first, since it usually reads bronze)."""
-        staged = stage(self._bronze_rows(content, None), "bronze-all")
-        staged.repartitionByRange(F.col(PERIOD), F.col("symbol"), F.col("Timestamp")).write.mode(
-            "overwrite"
-        ).partitionBy(PERIOD).parquet(self.path("bronze"))
+    def put_load(self, bars: DataFrame, load_id: str, months: Iterable[dt.date | None]) -> None:
+        """Make ``bars`` (which lie in ``months``) the rows of ``load_id``.
 
-    def has_load(self, load_id: str, months: Iterable[dt.date] | None = None) -> bool:
-        """Whether bronze already holds rows written under ``load_id`` (optionally only in ``months``)."""
-        rows = self._raw("bronze")
-        if months is not None:
-            rows = rows.where(F.col(PERIOD).isin(sorted(set(months))))
-        return bool(rows.where(F.col(LOAD_ID) == load_id).limit(1).count())
+        Rows that an earlier attempt at the same load left, all or part of them, are replaced.
+        """
+        months = set(months)
+        here = self._raw("bronze").where(in_months(months))
+        if not here.where(F.col(LOAD_ID) == load_id).limit(1).count():
+            self.append_bronze(bars, load_id)
+            return
+        others = here.where(~F.col(LOAD_ID).eqNullSafe(load_id)).select(*BAR_COLUMNS, LOAD_ID)
+        self.replace_bronze_months(others.unionByName(bars.select(*BAR_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))), months)
 
     # silver and gold --------------------------------------------------------
 
@@ -185,12 +202,11 @@ class Layers:
         """Insert incoming daily rows into silver, replacing rows with the same (symbol, trade_date).
 
         Only the months holding incoming days are read and rewritten.  A caller
-        that knows those months passes them; otherwise the incoming rows are
-        staged once and their months collected.
+        that knows those months passes them; otherwise they are collected.  The
+        incoming rows are staged, since the merge reads them twice.
         """
-        staged = align_by_name(incoming, SILVER_SCHEMA)
+        staged = stage(align_by_name(incoming, SILVER_SCHEMA), "silver-incoming")
         if months is None:
-            staged = stage(staged, "silver-incoming")
             months = [r["m"] for r in staged.select(month_of(F.col("trade_date")).alias("m")).distinct().collect()]
         months = sorted(set(months))
         if not months:

@@ -1,7 +1,7 @@
 """Landed live-quote payloads: JSON objects from symbol to spot price and 24-hour figures.
 
-Each payload is parsed once into a map from member name to the member's raw
-JSON text.  A member yields a quote only when its value is an object that
+Each payload is parsed once into the list of its members, in order, each with its raw
+JSON text; a name that occurs twice is two members.  A member yields a quote only when its value is an object that
 names all four fields; a field present with JSON ``null`` gives NULL, while
 an absent field drops the member.  Everything stays in built-in expressions,
 so decoding is a narrow, codegen-friendly stage with no shuffle.
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from barworks.functions.parsing import json_object
 from barworks.schemas import PRICE, VOLUME
 
 QUOTE_FIELDS = ("usd", "usd_24h_high", "usd_24h_low", "usd_24h_vol")
@@ -21,30 +23,44 @@ _FIGURES = "struct<" + ", ".join(f"{f}: decimal(38,18)" for f in QUOTE_FIELDS) +
 
 
 def _members(payload: Column) -> Column:
-    """The payload as a map from member name to raw JSON text; NULL unless it is a JSON object."""
-    return F.from_json(payload, "map<string,string>")
+    """The payload's members as (key, value as raw JSON text); NULL unless it is a JSON object."""
+    return F.map_entries(F.from_json(json_object(payload), "map<string,string>"))
 
 
-def _complete(member_json: Column) -> Column:
-    """True when the member is a JSON object naming all four quote fields (values may be null)."""
-    names = F.json_object_keys(member_json)
-    wanted = F.array(*[F.lit(f) for f in QUOTE_FIELDS])
-    return F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False))
+def _typed(payload: Column) -> Column:
+    """The members' figures as exact decimals, in order; NULL when some member is not an object."""
+    return F.from_json(payload, f"map<string,{_FIGURES}>")
 
 
-def _exploded(payloads: DataFrame, carry: list[str]) -> DataFrame:
-    return payloads.select(*carry, F.explode(_members(F.col("payload"))).alias("member", "member_json"))
+def _complete(payload: Column, member: Column, member_json: Column) -> Column:
+    """True when the member is a JSON object naming all four quote fields (values may be null).
+
+    Text that holds JSON looks like an object once parsed, so where the payload
+    has members of other types, the member's own type decides.
+    """
+    names = F.json_object_keys(member_json)
+    wanted = F.array(*[F.lit(f) for f in QUOTE_FIELDS])
+    values = F.try_parse_json(payload).cast("map<string,variant>")
+    is_object = F.coalesce(F.schema_of_variant(F.try_element_at(values, member)).startswith("OBJECT"), F.lit(True))
+    return F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False)) & (_typed(payload).isNotNull() | is_object)
 
 
-def _figures(payload: Column, member: Column, member_json: Column) -> Column:
-    """The four figures of one member as decimal(38,18).
+def _figures(payload: Column, place: Column, member_json: Column) -> Column:
+    """The four figures of the member at ``place`` as decimal(38,18).
 
     The whole payload is parsed with decimal fields, which keeps the exact
     text of every number.  That parse fails as a whole when some other member
     is not an object; only then is the member's own JSON text used.
     """
-    typed = F.from_json(payload, f"map<string,{_FIGURES}>")
-    return F.when(typed.isNotNull(), F.try_element_at(typed, member)).otherwise(F.from_json(member_json, _FIGURES))
+    typed = _typed(payload)
+    return F.when(typed.isNotNull(), F.get(F.map_values(typed), place)).otherwise(F.from_json(member_json, _FIGURES))
+
+
+def _figure(fields: Column, member_json: Column, name: str, kind: T.DecimalType) -> Column:
+    """One figure in its column type; a number beyond that type raises an error."""
+    value, text = fields[name].try_cast(kind), F.get_json_object(member_json, f"$.{name}")
+    too_large = F.concat(F.lit(f"{name} is not a number within {kind.simpleString()}: "), text)
+    return F.when(value.isNotNull(), value).when(text.try_cast("double").isNotNull(), F.raise_error(too_large)).alias(name)
 
 
 def with_ingestion_time(payloads: DataFrame) -> DataFrame:
@@ -65,22 +81,20 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
     """One row per landed row and complete payload member, with the four figures as decimals.
 
     ``symbol`` is the member name exactly as written.  Numbers in integer,
-    decimal or exponent form are rounded half away from zero to 8 places; a
-    number beyond the column type (12 integer digits for prices, 20 for
-    volume) gives NULL rather than failing the whole load.
+    decimal or exponent form are rounded half away from zero to 8 places.  A
+    number beyond the column type (12 integer digits for prices, 20 for volume)
+    raises an error, as it does in the archive; text in a figure's place gives NULL.
     Repeated landed rows give repeated quotes.
     """
     payloads = with_ingestion_time(payloads)
-    members = _exploded(payloads, ["received_at", "batch_id", "payload"])
-    fields = _figures(F.col("payload"), F.col("member"), F.col("member_json"))
-    return members.where(_complete(F.col("member_json"))).select(
+    members = payloads.select("received_at", "batch_id", "payload", F.posexplode(_members(F.col("payload"))).alias("place", "entry"))
+    members = members.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
+    fields = _figures(F.col("payload"), F.col("place"), F.col("member_json"))
+    return members.where(_complete(F.col("payload"), F.col("member"), F.col("member_json"))).select(
         "received_at",
         "batch_id",
         F.col("member").alias("symbol"),
-        fields["usd"].try_cast(PRICE).alias("usd"),
-        fields["usd_24h_high"].try_cast(PRICE).alias("usd_24h_high"),
-        fields["usd_24h_low"].try_cast(PRICE).alias("usd_24h_low"),
-        fields["usd_24h_vol"].try_cast(VOLUME).alias("usd_24h_vol"),
+        *[_figure(fields, F.col("member_json"), f, VOLUME if f.endswith("vol") else PRICE) for f in QUOTE_FIELDS],
     )
 
 
@@ -113,10 +127,11 @@ def quote_rejects(payloads: DataFrame) -> DataFrame:
     carry = ["received_at", "batch_id", "payload"]
     parsed = payloads.select(*carry, _members(F.col("payload")).alias("_members"))
     # explode_outer keeps unparsable and empty payloads as one row with no member
-    rows = parsed.select(*carry, "_members", F.explode_outer("_members").alias("member", "member_json"))
+    rows = parsed.select(*carry, "_members", F.explode_outer("_members").alias("entry"))
+    rows = rows.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
     reason = (
         F.when(F.col("_members").isNull(), F.lit("unparsable"))
         .when(F.size("_members") == 0, F.lit("empty"))
-        .when(~_complete(F.col("member_json")), F.lit("incomplete"))
+        .when(~_complete(F.col("payload"), F.col("member"), F.col("member_json")), F.lit("incomplete"))
     )
     return rows.select(*carry, "member", reason.alias("reason")).where(F.col("reason").isNotNull())

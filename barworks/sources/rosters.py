@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barworks.functions.parsing import json_object
+
 _ROSTER_TEXT = "number string, people array<struct<craft: string, name: string>>"
 
 
@@ -15,7 +17,7 @@ def decode_rosters(payloads: DataFrame) -> DataFrame:
     NULL when absent or not an integer; ``people`` is NULL when absent;
     ``listed`` is the list length.  ``_keys`` lists the object's member names.
     """
-    keys = F.json_object_keys(F.col("payload"))
+    keys = F.json_object_keys(json_object(F.col("payload")))
     parsed = F.from_json(F.col("payload"), _ROSTER_TEXT)
     people = F.when(keys.isNotNull(), parsed["people"])
     return payloads.select(

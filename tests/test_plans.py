@@ -29,8 +29,6 @@ def test_month_filter_reaches_the_bronze_scan(spark, scratch):
 
 
 def test_silver_refresh_scan_is_pruned_by_month(spark, scratch):
-    import datetime as dt
-
     from barworks.operators.rollup import high_water_mark
     from helpers import silver as silver_rows
 
@@ -39,9 +37,9 @@ def test_silver_refresh_scan_is_pruned_by_month(spark, scratch):
     layers.overwrite("silver", silver_rows(spark, [("A", "2024-03-05", 1, 1, 1, 1)]), reads_itself=False)
     layers.append_bronze(bars(spark, [("A", "2024-01-01 00:00:00", 1, 1, 1, 1, 1, 1), ("A", "2024-03-07 00:00:00", 1, 1, 1, 1, 1, 1)]))
     marks = high_water_mark(layers.read("silver"), layers.read("bronze").select("symbol"))
-    df = silver.unsummarised_bars(layers, marks, dt.date(2024, 3, 5))
+    df = silver.unsummarised_bars(layers, marks)
     text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(bar_month" in text and "2024-03-01" in text
+    assert "PartitionFilters: [isnotnull(bar_month" in text and "2024-03-01" in text and "2024-01-01" not in text
     assert [str(r["Timestamp"]) for r in df.collect()] == ["2024-03-07 00:00:00"]
 
 

@@ -1,6 +1,8 @@
 """The quote ingest stream survives restarts; the refresh stream equals the batch refresh."""
 
 import datetime as dt
+import pathlib
+import urllib.parse
 
 from barworks.config import new_scratch_dir
 from barworks.sources.layers import Layers
@@ -51,11 +53,17 @@ def test_refresh_replay_after_a_crash_between_append_and_upsert(spark):
     layers.ensure()
     land(spark, payload_dir, [quote("A", 10, 1, 1), quote("A", 30, 1, 1)])
     start_quote_ingest(spark, payload_dir, landing, new_scratch_dir(spark, "t2-ingest")).awaitTermination()
-    # the crashed attempt of batch 0 had already appended its bars under its load id
-    landed = spark.read.parquet(landing).drop("batch_id")
-    layers.append_bronze(landed, load_id="replayed:0")
-    start_daily_refresh(spark, layers, landing, new_scratch_dir(spark, "t2-refresh"), name="replayed").awaitTermination()
+    # a crash after the append leaves the batch uncommitted, so the stream runs it again
+    checkpoint = new_scratch_dir(spark, "t2-refresh")
+    start_daily_refresh(spark, layers, landing, checkpoint).awaitTermination()
+    folder = pathlib.Path(urllib.parse.urlparse(checkpoint).path)
+    for commit in [*folder.glob("commits/0"), *folder.glob("commits/.0.crc")]:
+        commit.unlink()
+    start_daily_refresh(spark, layers, landing, checkpoint).awaitTermination()
     assert layers.read("bronze").count() == 2
+    # another stream over the same landing table starts at batch 0 too, and its bars are its own
+    start_daily_refresh(spark, layers, landing, new_scratch_dir(spark, "t2-other")).awaitTermination()
+    assert layers.read("bronze").count() == 4
     got = {(r["symbol"], str(r["trade_date"])): r["avg_price"] for r in layers.read("silver").collect()}
     assert got == {("A", "2024-01-01"): 20.0}
 
