@@ -34,7 +34,7 @@ class ChunkEncoder:
     ``max_chunks`` bounds the distinct chunks kept in memory.
     """
 
-    def __init__(self, tokenizer_json: str, max_chunks: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_chunks: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -42,24 +42,24 @@ class ChunkEncoder:
         self.max_chunks = max_chunks
         self.model, self.symbols = self.tokenizer.model, _byte_symbols()
         self._clear()
-        full = [e.ids for e in self.tokenizer.encode_batch(list(PROBES), add_special_tokens=False)]
+        full = [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(list(PROBES), add_special_tokens=False)]
         self.plain_agrees = full == [self._plain(PLAIN.fullmatch(p)) for p in PROBES]
 
     def _clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
+        self.parts: dict[str, bytes] = {"": b""}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 14, np.int64)
         self.used = 0
 
-    def _plain(self, match: re.Match) -> list[int]:
-        """Ids of marks, word, marks, each kept for the next chunk that has it."""
-        ids = []
+    def _plain(self, match: re.Match) -> bytes:
+        """Packed ids of marks, word, marks, each kept for the next chunk that has it."""
+        ids = b""
         for part in match.groups():
             part = part.lower()
             if (known := self.parts.get(part)) is None:
                 symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.symbols)
-                known = self.parts[part] = [t.id for t in self.model.tokenize(symbols)]
+                known = self.parts[part] = np.array([t.id for t in self.model.tokenize(symbols)], np.uint32).tobytes()
             ids += known
         return ids
 
@@ -67,15 +67,15 @@ class ChunkEncoder:
         """Encode new chunks and append their ids to the store."""
         plain = list(map(PLAIN.fullmatch, chunks)) if self.plain_agrees else [None] * len(chunks)
         others = iter(self.tokenizer.encode_batch([c for c, m in zip(chunks, plain) if m is None], add_special_tokens=False))
-        found = [self._plain(m) if m else next(others).ids for m in plain]
+        found = [self._plain(m) if m else np.array(next(others).ids, np.uint32).tobytes() for m in plain]
         first = len(self.index)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ends = self.used + np.cumsum(lengths)
         while first + len(found) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+        self.ids[self.used : ends[-1]] = np.frombuffer(b"".join(found), np.uint32)
         self.ends[first + 1 : first + 1 + len(found)] = ends
         self.used = int(ends[-1])
         self.index.update(zip(chunks, range(first, first + len(found))))
