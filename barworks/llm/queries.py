@@ -78,7 +78,7 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents without the passages of 200 bytes or more that occur more than once."""
-    docs = read_input(spark, data_dir, "documents")
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return repeats.without_repeats(docs).select(
         "doc_id",

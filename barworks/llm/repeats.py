@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,8 +99,8 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name
     if not ANCHOR < length < 2048:
         raise ValueError(f"length must lie between {ANCHOR + 1} and 2047")
     # equal texts repeat each other anyway, so a text and how often it occurs is all that counts
-    source = docs.select(F.coalesce(docs[text], F.lit("")).alias("text")).filter(F.octet_length("text") >= length)
-    source = source.select(F.xxhash64("text").alias("doc"), "text")
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("doc"))
+    source = keyed.select("doc", F.col("row")[text].alias("text")).filter(F.octet_length("text") >= length)
     runs = staged(_all_runs(source, length), "runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     runs = staged(runs.join(shared, "anchor"), "shared-runs")
@@ -110,15 +111,17 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name
     # bytes of one example of each contested run; a text has no more of them than bytes
     wanted = single.groupBy("doc").agg(F.collect_list(F.struct("anchor", "body", "low", "width", "head")).alias("wanted"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for line, parts in zip(batch["text"], batch["wanted"]):
-                data = line.encode("utf-8", "surrogatepass")
-                rows += [(p["anchor"], p["body"], p["head"], data[p["low"] : p["low"] + p["width"] + length - 1]) for p in parts]
-            yield pd.DataFrame(rows, columns=["anchor", "body", "head", "bytes"])
-
-    examples = source.join(wanted, "doc").select("text", "wanted").mapInPandas(cut, "anchor long, body long, head int, bytes binary")
+            for line, parts in zip(batch["row"].field(text), batch["wanted"]):
+                data = line.as_py().encode("utf-8", "surrogatepass")
+                rows += [(p["anchor"], p["body"], p["head"], data[p["low"] : p["low"] + p["width"] + length - 1]) for p in parts.as_py()]
+            columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["anchor", "body", "head", "bytes"])
+
+    # takes the whole row, as the last join does, so that the texts are shuffled once for both
+    examples = keyed.join(wanted, "doc").select("row", "wanted").mapInArrow(cut, "anchor long, body long, head int, bytes binary")
     tasks = 1 + bodies.count() // 10_000
     parts = examples.dropDuplicates(["anchor", "body"]).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
     some = parts.applyInPandas(_compare(length), "anchor long, body long, `from` int, `to` int")
@@ -143,6 +146,5 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name
                 rows.append((np.frombuffer(data, np.uint8)[stays].tobytes(), spans_gone))
             yield pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("doc"))
     cleaned = F.pandas_udf(clean, "kept binary, n_spans long")(F.col("row")[text], F.col("gone"))
-    return rows.join(gone, "doc", "left").select("row.*", cleaned.alias(name))
+    return keyed.join(gone, "doc", "left").select("row.*", cleaned.alias(name))
