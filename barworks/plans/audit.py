@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barworks.functions.arithmetic import range_percent
+from barworks.operators.asof import latest_before
 from barworks.operators.audit import calendar_gaps, landing_lag, rollup_drift
 from barworks.operators.rollup import daily_rollup
+from barworks.plans.archive import DROP_INCOMPLETE_ROWS_SQL, archive_lines, clean_archive
 from barworks.plans.inputs import read_input
-from barworks.plans.quotes import QUOTE_DECODE_SQL, landed_quotes
+from barworks.plans.quotes import QUOTE_BARS_SQL, QUOTE_DECODE_SQL, landed_quote_bars, landed_quotes
 from barworks.plans.silver import DAILY_ROLLUP_SQL
+from barworks.staging import stage
 
 
 def silver_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +32,25 @@ def quote_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_lag(landed_quotes(spark, data_dir))
 
 
+def live_vs_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live quote beside the archive's latest price at that moment, with the difference in percent."""
+    bars = clean_archive(archive_lines(spark, data_dir), None).select("symbol", "Timestamp", "seq", "Close")
+    quotes = landed_quote_bars(spark, data_dir).select("symbol", "Timestamp", F.col("Close").alias("live_price"))
+    found = latest_before(quotes, stage(bars, "archive-prices"), "bar")
+    found = found.select("symbol", "Timestamp", "live_price", F.col("bar.Timestamp").alias("archive_ts"), F.col("bar.Close").alias("archive_price"))
+    difference = range_percent(F.col("live_price"), F.col("archive_price"), F.col("archive_price"))
+    return found.withColumn("diff_pct", difference)
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
+LIVE_VS_ARCHIVE_SQL = (
+    f'WITH b AS (SELECT symbol, "Timestamp", arg_max("Close", seq) AS price FROM ({DROP_INCOMPLETE_ROWS_SQL}) GROUP BY 1, 2) '
+    'SELECT q.symbol, q."Timestamp", q."Close" AS live_price, b."Timestamp" AS archive_ts, b.price AS archive_price, '
+    'CAST(q."Close" - b.price AS DOUBLE) / nullif(CAST(b.price AS DOUBLE), 0) * 100 AS diff_pct '
+    f'FROM ({QUOTE_BARS_SQL}) q ASOF LEFT JOIN b ON q.symbol = b.symbol AND q."Timestamp" >= b."Timestamp"'
+)
+
 SILVER_GAPS_SQL = (
     "SELECT symbol, CAST(unnest(generate_series(prev + 1, trade_date - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM ("
     "SELECT symbol, trade_date, lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM daily_summary"

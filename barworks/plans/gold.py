@@ -110,6 +110,13 @@ _GOLD = (
     "CAST(daily_high - daily_low AS DOUBLE) / nullif(avg_price, 0) * 100 AS daily_volatility_pct "
     "FROM {source}"
 )
+
+
+def gold_sql(silver: str) -> str:
+    """Gold over the rows of a query."""
+    return _GOLD.format(source=f"({silver})")
+
+
 GOLD_REBUILD_SQL = _GOLD.format(source="daily_summary")
 ROLLING_7_AVG_SQL = f"SELECT symbol, trade_date, rolling_7d_avg FROM ({GOLD_REBUILD_SQL})"
 DAILY_VOLATILITY_SQL = f"SELECT symbol, trade_date, daily_volatility_pct FROM ({GOLD_REBUILD_SQL})"

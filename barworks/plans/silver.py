@@ -74,11 +74,16 @@ def refresh_touched_days(
         layers.append_bronze(new_bars)
     else:
         layers.put_load(new_bars, load_id, held)
+    recompute_days(layers, touched, months)
+
+
+def recompute_days(layers: Layers, days: DataFrame, months: list[dt.date]) -> None:
+    """Summarise the given (``symbol``, ``_day``) rows, which lie in ``months``, anew from bronze and upsert them."""
     if not months:
         return
     bronze = layers.bronze_with_period().where(F.col(PERIOD).isin(months)).select(*BAR_COLUMNS)
     day_of_bar = bronze.withColumn("_day", F.to_date("Timestamp"))
-    relevant = day_of_bar.join(touched, ["symbol", "_day"], "left_semi").drop("_day")
+    relevant = day_of_bar.join(days, ["symbol", "_day"], "left_semi").drop("_day")
     layers.upsert_silver(daily_rollup(relevant), months)
 
 
@@ -139,7 +144,7 @@ def silver_after_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
 
-def _rollup_sql(source: str) -> str:
+def rollup_sql(source: str) -> str:
     return (
         'SELECT symbol, CAST("Timestamp" AS DATE) AS trade_date, max("High") AS daily_high, '
         'min("Low") AS daily_low, CAST(sum("Close") AS DOUBLE) / count("Close") AS avg_price, '
@@ -148,7 +153,7 @@ def _rollup_sql(source: str) -> str:
     )
 
 
-def _upsert_sql(incoming: str) -> str:
+def upsert_sql(incoming: str) -> str:
     return (
         f"WITH incoming AS ({incoming}) "
         "SELECT * FROM daily_summary s WHERE NOT EXISTS ("
@@ -157,7 +162,7 @@ def _upsert_sql(incoming: str) -> str:
     )
 
 
-DAILY_ROLLUP_SQL = _rollup_sql("SELECT * FROM bronze_bars")
+DAILY_ROLLUP_SQL = rollup_sql("SELECT * FROM bronze_bars")
 HIGH_WATER_MARK_SQL = (
     "SELECT symbol, coalesce(max(trade_date), DATE '1900-01-01') AS mark FROM ("
     "SELECT symbol, trade_date FROM daily_summary UNION ALL SELECT symbol, NULL FROM bronze_bars"
@@ -168,9 +173,9 @@ NEW_DAYS_FILTER_SQL = (
     "SELECT symbol, max(trade_date) AS mark FROM daily_summary GROUP BY symbol) m ON b.symbol = m.symbol "
     "WHERE b.\"Timestamp\" IS NOT NULL AND CAST(b.\"Timestamp\" AS DATE) > coalesce(m.mark, DATE '1900-01-01')"
 )
-NEW_DAYS_ROLLUP_SQL = _rollup_sql(NEW_DAYS_FILTER_SQL)
-SILVER_REFRESH_SQL = _upsert_sql(NEW_DAYS_ROLLUP_SQL)
-UPSERT_BY_KEY_SQL = _upsert_sql(DAILY_ROLLUP_SQL)
+NEW_DAYS_ROLLUP_SQL = rollup_sql(NEW_DAYS_FILTER_SQL)
+SILVER_REFRESH_SQL = upsert_sql(NEW_DAYS_ROLLUP_SQL)
+UPSERT_BY_KEY_SQL = upsert_sql(DAILY_ROLLUP_SQL)
 
 
 def merge_into_silver(layers: Layers, rollup: DataFrame) -> None:
@@ -184,9 +189,9 @@ def _touched_days_sql() -> str:
         "touched AS (SELECT DISTINCT symbol, CAST(\"Timestamp\" AS DATE) AS d FROM nb WHERE \"Timestamp\" IS NOT NULL), "
         "allb AS (SELECT * FROM bronze_bars UNION ALL SELECT * FROM nb), "
         "rel AS (SELECT a.* FROM allb a JOIN touched t ON a.symbol = t.symbol AND CAST(a.\"Timestamp\" AS DATE) = t.d) "
-        + _rollup_sql("SELECT * FROM rel")
+        + rollup_sql("SELECT * FROM rel")
     )
-    return _upsert_sql(incoming)
+    return upsert_sql(incoming)
 
 
 TOUCHED_DAYS_REFRESH_SQL = _touched_days_sql()

@@ -56,6 +56,7 @@ CASES = {
     "silver_gaps": (audit.silver_gaps, audit.SILVER_GAPS_SQL),
     "silver_drift": (audit.silver_drift, audit.SILVER_DRIFT_SQL),
     "quote_landing_lag": (audit.quote_landing_lag, audit.QUOTE_LANDING_LAG_SQL),
+    "live_vs_archive": (audit.live_vs_archive, audit.LIVE_VS_ARCHIVE_SQL),
     "retention_prune": (
         lambda spark, d: quality.bronze_after_retention(spark, d, dt.datetime(2024, 6, 15)),
         quality.RETENTION_PRUNE_SQL,
