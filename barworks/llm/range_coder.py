@@ -4,7 +4,7 @@ Each id is predicted from its context: the id that last followed the two ids bef
 it, the one that last followed the id before it, and otherwise the frequencies
 of ids so far.  How often each prediction was right lately decides how much of
 the coder's range it gets.  Ids are coded in blocks that start afresh and can be read on their
-own.  numpy codes many blocks in step, one id of each at a time.
+own.  numpy codes many blocks in step, one id of each at a time, so tables here have a row per step and a column per block.
 """
 
 from __future__ import annotations
@@ -14,7 +14,11 @@ import zlib
 import numpy as np
 
 BLOCK = 2048
-SLOTS = 4096
+#: Places in a block's memory for each of the two contexts.
+SLOTS = 1024
+#: Shares are parts of 65536; the two guesses get at most GUESSES of them, classes of ids part the rest by CELLS.
+GUESSES, CELL_BITS = 61_000, 12
+CELLS = 1 << CELL_BITS
 U = np.uint64
 
 
@@ -22,143 +26,146 @@ class _Model:
     """Predictions for the next id of each block."""
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks) * SLOTS
         self.row = np.arange(blocks)
-        self.guess = [np.zeros(blocks * SLOTS, np.int64) for _ in range(2)]
-        self.trust = [np.zeros(blocks * SLOTS, np.int64) for _ in range(2)]
-        self.right = [np.full(blocks * 4, 8192, np.int64) for _ in range(2)]
-        self.last = [np.zeros(blocks, np.int64) for _ in range(2)]
-        self.counts = np.ones((blocks, 256), np.int64)
-        self.steps = 0
-
-    def predict(self) -> None:
-        """Set the guesses and the parts of the range (65536 in all) that they get."""
-        if self.steps % 32 == 0:
-            sums = np.cumsum(self.counts, axis=1)
-            self.limits = np.zeros((len(self.row), 257), np.int64)
-            self.limits[:, 1:] = sums * (4096 - 256) // sums[:, -1:] + np.arange(1, 257)
-            self.flat = self.limits.ravel()
-        self.steps += 1
-        one = self.last[0] * 0x9E3779B1
-        two = one + self.last[1] * 0x85EBCA6B
-        self.slot = [self.base + (two >> 15) % SLOTS, self.base + (one >> 15) % SLOTS]
-        self.found = [g[s] for g, s in zip(self.guess, self.slot)]
-        self.level = [t[s] for t, s in zip(self.trust, self.slot)]
-        self.odds = [self.row * 4 + x for x in self.level]
-        self.first = 1 + (self.right[0][self.odds[0]] * 61438 >> 16)
-        self.second = self.first + 1 + (self.right[1][self.odds[1]] * (61439 - self.first) >> 16)
-        self.rest = 65536 - self.second
-
-    def learn(self, ids: np.ndarray, other: np.ndarray) -> None:
-        """Take in the true ids; ``other`` marks those that neither guess met."""
-        for k in range(2):
-            hit = self.found[k] == ids
-            self.guess[k][self.slot[k]] = ids
-            self.trust[k][self.slot[k]] = np.minimum(self.level[k] + 1, 3) * hit
-            self.right[k][self.odds[k]] += (hit * 65535 - self.right[k][self.odds[k]]) >> 5
-        self.counts[self.row, ids >> 8] += other * 8
-        self.last = [ids, self.last[0]]
-
-
-def _shift(low: np.ndarray, size: np.ndarray):
-    """While blocks have settled 16 bits (or too little range is left): which blocks, their bits, and the coder moved on."""
-    while True:
-        settled = (low ^ (low + size)) < U(1 << 48)
-        due = np.flatnonzero(settled | (size < U(1 << 32)))
-        if not len(due):
-            return
-        stuck = due[~settled[due]]
-        size[stuck] = (~low[stuck] + U(1)) & U((1 << 32) - 1)
-        yield due, (low[due] >> U(48)).astype(np.uint16)
-        low[due] <<= U(16)
-        size[due] <<= U(16)
+        self.base, self.states = self.row * SLOTS, self.row * 4
+        self.after_two, self.after_one = (np.zeros(blocks * SLOTS, np.uint16) for _ in range(2))
+        self.share_two, self.share_one = (np.full(blocks * 4, GUESSES // 8) for _ in range(2))
+        self.last = self.before = np.zeros(blocks, np.int64)
+        self.counts, self.counted = np.ones(blocks * 256, np.int64), 0
+
+    def predict(self, ids: np.ndarray, step: int) -> None:
+        """Guess id number ``step``: ``two`` has the shares below ``first``, ``one`` those from there to ``second``."""
+        if step & (step - 1) == 0 and (step == 0 or step > 15):
+            self._count(ids[self.counted : step])
+            self.counted = step
+        self.at_one = self.base + (self.last & (SLOTS - 1))
+        self.at_two = self.base + ((self.last * 13 + self.before) & (SLOTS - 1))
+        self.two, self.one = self.after_two.take(self.at_two), self.after_one.take(self.at_one)
+        # each block learns how good its guesses are when they agree, and when a context is new
+        self.state = self.states + (self.two == self.one) + 2 * (self.two != 0)
+        self.lately_two, self.lately_one = self.share_two.take(self.state), self.share_one.take(self.state)
+        self.first = self.lately_two + 1
+        self.second = self.first + self.lately_one + 1
+
+    def _count(self, ids: np.ndarray) -> None:
+        """Part the cells among the 256 classes (high bytes) by their frequency so far."""
+        blocks = len(self.row)
+        self.counts += 8 * np.bincount((self.row * 256 + (ids >> 8)).ravel(), minlength=blocks * 256)
+        sums = np.cumsum(self.counts.reshape(blocks, 256), axis=1)
+        limits = np.zeros((blocks, 257), np.int64)
+        limits[:, 1:] = sums * (CELLS - 256) // sums[:, -1:] + np.arange(1, 257)
+        self.limits = limits.ravel()
+        self.classes = np.repeat(np.tile(np.arange(256, dtype=np.uint8), blocks), np.diff(limits, axis=1).ravel())
+
+    def class_range(self, rows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shares [start, stop) of classes of ids that neither guess met."""
+        at, second = rows * 257 + classes, self.second[rows]
+        rest = 65536 - second
+        return second + (self.limits[at] * rest >> CELL_BITS), second + (self.limits[at + 1] * rest >> CELL_BITS)
+
+    def class_of(self, rows: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """The class whose range ``share`` lies in."""
+        second = self.second[rows]
+        cell = ((share - second + 1) * CELLS - 1) // (65536 - second)
+        return self.classes[rows * CELLS + cell].astype(np.int64)
+
+    def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
+        """Take in the true ids and which guess met them."""
+        self.after_two[self.at_two] = self.after_one[self.at_one] = ids
+        self.share_two[self.state] = self.lately_two + ((two * GUESSES - self.lately_two) >> 5)
+        self.share_one[self.state] = self.lately_one + ((one * GUESSES - self.lately_one) >> 5)
+        self.before, self.last = self.last, ids
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """One byte string per row of ``ids`` (blocks by ids): coded words, then the low bytes of ids that no guess met."""
-    blocks, length = ids.shape
+    """One byte string per column of ``ids``: coded words, then the low bytes of ids that no guess met."""
+    length, blocks = ids.shape
     model, low, size = _Model(blocks), np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U)
-    out, used = np.zeros((blocks, 2 * length + 8), np.uint16), np.zeros(blocks, np.int64)
-    missed = np.zeros((blocks, length), bool)
-    for i in range(length):
-        now = ids[:, i]
-        model.predict()
-        two, one = now == model.found[0], now == model.found[1]
-        other = ~(two | one)
-        at = model.row * 257 + (now >> 8)
-        start, stop = model.flat[at] * model.rest >> 12, model.flat[at + 1] * model.rest >> 12
-        begin = np.where(two, 0, np.where(one, model.first, model.second + start))
-        end = np.where(two, model.first, np.where(one, model.second, model.second + stop))
+    # digits of 32 bits behind an empty one; a carry is added to the digit before and passed on at the end
+    out, used = np.zeros((blocks, length + 4), U), np.ones(blocks, np.int64)
+    missed = np.zeros((length, blocks), bool)
+    for i, now in enumerate(ids):
+        model.predict(ids, i)
+        two = now == model.two
+        one = (now == model.one) & ~two
+        begin, end = np.where(two, 0, model.first), np.where(two, model.first, model.second)
+        other = np.flatnonzero(~(two | one))
+        begin[other], end[other] = model.class_range(other, now[other] >> 8)
+        missed[i, other] = True
         unit = size >> U(16)
-        low += begin.astype(U) * unit
+        step = begin.astype(U) * unit
+        low += step
         size = (end - begin).astype(U) * unit
-        for due, bits in _shift(low, size):
-            out[due, used[due]] = bits
-            used[due] += 1
-        missed[:, i] = other
-        model.learn(now, other)
-    for k in (48, 32, 16, 0):
-        out[model.row, used] = (low >> U(k)).astype(np.uint16)
+        over = np.flatnonzero(low < step)
+        out[over, used[over] - 1] += U(1)
+        due = np.flatnonzero(size < U(1 << 32))
+        out[due, used[due]] = low[due] >> U(32)
+        used[due] += 1
+        low[due] <<= U(32)
+        size[due] <<= U(32)
+        model.learn(now, two, one)
+    for k in (32, 0):
+        out[model.row, used] = low >> U(k) & U(2**32 - 1)
         used += 1
-    small = (ids & 255).astype(np.uint8)
-    return [np.uint32(u).tobytes() + o[:u].tobytes() + s[m].tobytes() for o, u, s, m in zip(out, used, small, missed)]
+    while (carry := out >> U(32)).any():
+        out &= U(2**32 - 1)
+        out[:, :-1] += carry[:, 1:]
+    small, missed = np.ascontiguousarray((ids & 255).astype(np.uint8).T), np.ascontiguousarray(missed.T)
+    words = out.astype("<u4")
+    return [np.uint32(u - 1).tobytes() + w[1:u].tobytes() + s[m].tobytes() for w, u, s, m in zip(words, used, small, missed)]
 
 
 def decode_blocks(coded: list[bytes], length: int) -> np.ndarray:
     """The ids that ``encode_blocks`` was given."""
     blocks = len(coded)
     words = [int.from_bytes(c[:4], "little") for c in coded]
-    data, small = np.zeros((blocks, max(words) + 4), U), np.zeros((blocks, length + 1), np.int64)
+    data, small = np.zeros((blocks, max(words) + 1), U), np.zeros((blocks, length), np.uint8)
     for row, (c, n) in enumerate(zip(coded, words)):
-        data[row, :n] = np.frombuffer(c, np.uint16, n, 4)
-        rest = np.frombuffer(c, np.uint8, offset=4 + 2 * n)
+        data[row, :n] = np.frombuffer(c, "<u4", n, 4)
+        rest = np.frombuffer(c, np.uint8, offset=4 + 4 * n)
         small[row, : len(rest)] = rest
-    model, low, size = _Model(blocks), np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U)
-    code = data[:, 0] << U(48) | data[:, 1] << U(32) | data[:, 2] << U(16) | data[:, 3]
-    used, taken = np.full(blocks, 4), np.zeros(blocks, np.int64)
-    ids = np.zeros((blocks, length), np.int64)
+    model, size = _Model(blocks), np.full(blocks, 2**64 - 1, U)
+    code = data[:, 0] << U(32) | data[:, 1]  # what lies above the coder's low end
+    used, taken = np.full(blocks, 2), np.zeros(blocks, np.int64)
+    ids = np.zeros((length, blocks), np.int64)
     for i in range(length):
-        model.predict()
+        model.predict(ids, i)
         unit = size >> U(16)
-        value = np.minimum((code - low) // unit, U(65535)).astype(np.int64)
-        two = value < model.first
-        other = value >= model.second
-        low_class, row = np.zeros(blocks, np.int64), model.row * 257
-        inner = value - model.second
-        for step in (128, 64, 32, 16, 8, 4, 2, 1):  # the last class that starts at or before the value
-            low_class += step * ((model.flat[row + low_class + step] * model.rest >> 12) <= inner)
-        now = np.where(two, model.found[0], np.where(other, low_class << 8 | small[model.row, taken], model.found[1]))
-        taken += other
-        start, stop = model.flat[row + low_class] * model.rest >> 12, model.flat[row + low_class + 1] * model.rest >> 12
-        begin = np.where(two, 0, np.where(other, model.second + start, model.first))
-        end = np.where(two, model.first, np.where(other, model.second + stop, model.second))
-        low += begin.astype(U) * unit
+        share = (code // unit).astype(np.int64)
+        two, below = share < model.first, share < model.second
+        begin, end = np.where(two, 0, model.first), np.where(two, model.first, model.second)
+        now = ids[i]
+        now[:] = np.where(two, model.two, model.one)
+        other = np.flatnonzero(~below)
+        classes = model.class_of(other, share[other])
+        begin[other], end[other] = model.class_range(other, classes)
+        now[other] = classes << 8 | small[other, taken[other]]
+        taken[other] += 1
+        code -= begin.astype(U) * unit
         size = (end - begin).astype(U) * unit
-        for due, _ in _shift(low, size):
-            code[due] = code[due] << U(16) | data[due, used[due]]
-            used[due] += 1
-        ids[:, i] = now
-        model.learn(now, other)
+        due = np.flatnonzero(size < U(1 << 32))
+        code[due] = code[due] << U(32) | data[due, used[due]]
+        used[due] += 1
+        size[due] <<= U(32)
+        model.learn(now, two, below & ~two)
     return ids
 
 
 def compress(ids: np.ndarray) -> list[bytes]:
-    """Blocks of BLOCK ids, the last one filled up with zeros, each behind a CRC-32 of its ids and coded bytes."""
+    """Blocks of BLOCK ids, the last one filled up with zeros, each behind a CRC-32 of its coded bytes."""
     if len(ids) and int(ids.max()) > 65535:
         raise ValueError("ids must be below 65536")
-    table = np.concatenate([ids, np.zeros(-len(ids) % BLOCK, ids.dtype)]).reshape(-1, BLOCK).astype(np.int64)
+    table = np.concatenate([ids, np.zeros(-len(ids) % BLOCK, ids.dtype)]).reshape(-1, BLOCK)
     if not len(table):
         return []
-    coded = encode_blocks(table)
-    return [zlib.crc32(c, zlib.crc32(row.astype("<u4").tobytes())).to_bytes(4, "little") + c for row, c in zip(table, coded)]
+    return [zlib.crc32(c).to_bytes(4, "little") + c for c in encode_blocks(np.ascontiguousarray(table.T, np.int64))]
 
 
 def expand(blocks: list[bytes], count: int) -> np.ndarray:
     """The first ``count`` ids of neighbouring blocks; a damaged block raises an error."""
     if not blocks:
         return np.zeros(0, np.uint32)
-    table = decode_blocks([b[4:] for b in blocks], BLOCK)
-    for i, (row, b) in enumerate(zip(table, blocks)):
-        if zlib.crc32(b[4:], zlib.crc32(row.astype("<u4").tobytes())) != int.from_bytes(b[:4], "little"):
+    for i, b in enumerate(blocks):
+        if zlib.crc32(b[4:]) != int.from_bytes(b[:4], "little"):
             raise ValueError(f"block {i} is damaged")
-    return table.ravel()[:count].astype(np.uint32)
+    return decode_blocks([b[4:] for b in blocks], BLOCK).T.ravel()[:count].astype(np.uint32)
