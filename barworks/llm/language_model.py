@@ -3,15 +3,16 @@
 Counts of words and word pairs are gathered over the training texts, rounded down to
 powers of STEP and stored as memberships: an n-gram of level q is in the filter with the
 numbers 1 to q.  Asking for 1, 2, ... until one is missing gives its count back.
-The filter is bounded in size and sent to all workers, which score whole texts with
-smoothed probabilities.  A second figure, the text's probability under exact word
-counts, needs the whole vocabulary; the workers send the distinct words of a batch
-to where these are counted and get the counts back.
+Texts are scored whole, with smoothed probabilities.  The filter grows with the corpus
+and lies in parts.  All workers get a copy of it while it is small; a larger one stays where
+it is, and the workers send the distinct n-grams of a batch to its parts and get their
+counts back.  The scores are the same.  A second figure, the text's probability under exact word
+counts, needs the whole vocabulary and is always found by sending words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -30,12 +31,17 @@ BATCH = 350_000
 PRIOR = 50.0
 
 
+def _tokens(text: str | None) -> np.ndarray:
+    """A text's words and its end."""
+    return np.append(word_hashes(text), END)
+
+
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows with the tokens of their texts (an end after each text) and each text's number of tokens."""
     rows, tokens, size = [], [], 0
     for frame in frames:
         for row in frame.itertuples(index=False):
-            words = np.append(word_hashes(row.text), END)
+            words = _tokens(row.text)
             rows.append(row)
             tokens.append(words)
             size += len(words)
@@ -72,18 +78,23 @@ def _slot(hashes: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.nd
     return ((h >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64), mask
 
 
-def build_filter(hashes: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """A filter of 8 bits a membership, or of ``most_bytes`` if that is less (then it errs more often)."""
+def build_filter(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter of 8 bits a membership."""
     levels = 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
-    out = np.zeros(max(1, min(int(levels.sum() // 8) + 1, most_bytes // 8)), np.uint64)
+    out = np.zeros(int(levels.sum() // 8) + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         at, mask = _slot(hashes[levels >= level], level, len(out))
         np.bitwise_or.at(out, at, mask)
     return out
 
 
+def _rounded(levels: np.ndarray) -> np.ndarray:
+    """The counts that levels stand for."""
+    return np.where(levels > 0, STEP ** (levels - 1.0), 0.0)
+
+
 class CountFilter:
-    """All parts' filters behind one another."""
+    """The filters of all parts, or of a single one, behind one another."""
 
     def __init__(self, parts: list[np.ndarray]):
         self.sizes = np.array([len(p) for p in parts], np.int64)
@@ -92,6 +103,9 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Approximate counts: right up to rounding, or too high with a small probability."""
+        return _rounded(self.levels(hashes))
+
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
         level = np.zeros(len(hashes), np.int64)
         part = _part(hashes, len(self.sizes))
         active = np.arange(len(hashes))
@@ -100,7 +114,7 @@ class CountFilter:
             at, mask = _slot(hashes[active], int(level[active[0]]) + 1, self.sizes[p].astype(np.uint64))
             active = active[self.bits[self.starts[p] + at] & mask == mask]
             level[active] += 1
-        return np.where(level > 0, STEP ** (level - 1.0), 0.0)
+        return level
 
 
 def _gather(parts: int):
@@ -126,22 +140,40 @@ def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found, np.bincount(back, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(found)).astype(np.int64)
 
 
-def fit(texts: DataFrame, parts: int, max_filter_bytes: int = 256 << 20) -> tuple[CountFilter, int, int]:
-    """The filter over all ``text`` rows, the number of tokens and the number of distinct tokens."""
+def fit(texts: DataFrame, parts: int) -> DataFrame:
+    """The filter over all ``text`` rows: ``bits`` of each part, with its number of ``tokens`` and of ``distinct`` ones."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         words = _total(rows[rows["kind"] == "word"])
-        grams, counts = _total(rows)
-        bits = build_filter(grams, counts, max_filter_bytes // parts)
+        bits = build_filter(*_total(rows))
         return pd.DataFrame([(rows["part"].iloc[0], bits.tobytes(), int(words[1].sum()), len(words[0]))], columns=["part", "bits", "tokens", "distinct"])
 
     gathered = texts.select("text").mapInPandas(_gather(parts), "part int, kind string, grams binary, counts binary")
-    built = gathered.groupBy("part").applyInPandas(build, "part int, bits binary, tokens long, distinct long")
-    filters, tokens, distinct = [np.zeros(1, np.uint64)] * parts, 0, 0
-    for row in staged(built, "filter").toLocalIterator():
+    return staged(gathered.groupBy("part").applyInPandas(build, "part int, bits binary, tokens long, distinct long"), "filter")
+
+
+def _whole_filter(fitted: DataFrame, parts: int) -> CountFilter:
+    filters = [np.zeros(1, np.uint64)] * parts
+    for row in fitted.select("part", "bits").toLocalIterator():
         filters[row.part] = np.frombuffer(row.bits, np.uint64)
-        tokens, distinct = tokens + row.tokens, distinct + row.distinct
-    return CountFilter(filters), tokens, distinct
+    return CountFilter(filters)
+
+
+def _scores(tokens: np.ndarray, lengths: np.ndarray, counts: Callable[[np.ndarray], np.ndarray], total: int, distinct: int) -> np.ndarray:
+    """Log10 probability of each text; ``counts`` gives the training counts of n-grams."""
+    words, word = np.unique(mixed(tokens), return_inverse=True)
+    before, pairs = _pairs(tokens, lengths)
+    chance = (counts(words)[word] + 0.1) / (total + 0.1 * (distinct + 1))
+    known, at = np.unique(before, return_inverse=True)
+    context = counts(mixed(known))[at]
+    both = np.minimum(counts(pairs), context)
+    logs = np.log10((both + PRIOR * chance) / (context + PRIOR))
+    return np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+
+
+def _needed(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The distinct n-grams that ``_scores`` asks for, ascending."""
+    return np.unique(np.concatenate([mixed(tokens), _pairs(tokens, lengths)[1], mixed(np.array([BEGIN]))]))
 
 
 def _scorer(model, parts: int):
@@ -149,6 +181,8 @@ def _scorer(model, parts: int):
 
     Yields a row per text (with the places of its distinct words in the batch and how
     often it has them) and, per batch and part, the distinct words with their training counts.
+    If the model has no filter, texts go on unscored, and a row per batch and part
+    without counts (``b``) has the n-grams to look up.
     """
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,18 +190,15 @@ def _scorer(model, parts: int):
             filter_, total, distinct = model.value
             batch = uuid4().hex
             words, word = np.unique(mixed(tokens), return_inverse=True)
-            before, pairs = _pairs(tokens, lengths)
-            chance = (filter_.counts(words)[word] + 0.1) / (total + 0.1 * (distinct + 1))
-            known, at = np.unique(before, return_inverse=True)
-            context = filter_.counts(mixed(known))[at]
-            both = np.minimum(filter_.counts(pairs), context)
-            logs = np.log10((both + PRIOR * chance) / (context + PRIOR))
-            starts = np.cumsum(lengths) - lengths
             text = np.repeat(np.arange(len(rows)), lengths)
             own, times = np.unique(text * len(words) + word, return_counts=True)
             cuts = np.searchsorted(own, np.arange(len(rows) + 1) * len(words))
             places, times = (own % len(words)).astype(np.uint32), times.astype(np.uint32)
-            out = rows[["id", "train"]].assign(batch=batch, n_tokens=lengths, score=np.add.reduceat(logs, starts))
+            out = rows[["id", "train"]].assign(batch=batch, n_tokens=lengths)
+            if filter_ is None:
+                out = out.assign(score=None, text=rows["text"])
+            else:
+                out = out.assign(score=_scores(tokens, lengths, filter_.counts, total, distinct), text=None)
             yield out.assign(
                 part=-1,
                 a=[np.diff(places[i:j], prepend=np.uint32(0)).tobytes() for i, j in zip(cuts, cuts[1:])],
@@ -175,16 +206,28 @@ def _scorer(model, parts: int):
             )
             counts = np.bincount(word, rows["train"].to_numpy(bool)[text], len(words)).astype(np.uint32)
             sent = [(batch, p, words[s].tobytes(), counts[s].tobytes()) for p, s in _slices(words, parts)]
-            yield pd.DataFrame(sent, columns=["batch", "part", "a", "b"]).assign(id=None, train=None, n_tokens=None, score=None)[[*out.columns, "part", "a", "b"]]
+            if filter_ is None:
+                grams = _needed(tokens, lengths)
+                sent += [(batch, p, grams[s].tobytes(), None) for p, s in _slices(grams, parts)]
+            yield pd.DataFrame(sent, columns=["batch", "part", "a", "b"]).assign(id=None, train=None, n_tokens=None, score=None, text=None)[[*out.columns, "part", "a", "b"]]
 
     return score
 
 
+def _look_up(sent: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+    """Levels of the n-grams that all batches sent to a part of the filter; without training texts there it is empty."""
+    filter_ = CountFilter([np.frombuffer(b, np.uint64) for b in fitted["bits"]] or [np.zeros(1, np.uint64)])
+    levels = filter_.levels(np.frombuffer(b"".join(sent["a"]), np.uint64)).astype(np.uint8).tobytes()
+    stops = np.cumsum([len(a) // 8 for a in sent["a"]], dtype=np.int64)
+    back = [levels[i:j] for i, j in zip([0, *stops], stops)]
+    return pd.DataFrame({"batch": sent["batch"], "part": sent["part"], "counts": None, "levels": back})
+
+
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
     """Totals over all batches, handed back to each batch in the order of its words."""
     found, counts = _total(rows.rename(columns={"a": "grams", "b": "counts"}))
     back = [counts[np.searchsorted(found, np.frombuffer(a, np.uint64))].tobytes() for a in rows["a"]]
-    return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "counts": back})
+    return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "counts": back, "levels": None})
 
 
 def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", part_bytes: int = 8 << 20, max_filter_bytes: int = 256 << 20) -> DataFrame:
@@ -193,27 +236,40 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     Columns: ``doc_id``, ``train``, ``n_tokens`` (words and one end), ``n_known`` (seen in
     training), ``train_tokens``, ``base_score`` (exact, smoothed word counts) and
     ``score`` (word pairs, by the filter).  Words are parted by ASCII white space; A-Z
-    count as a-z; a null text is empty.  The filter grows with the corpus up to
-    ``max_filter_bytes``; beyond that it holds all n-grams still but overstates more
-    counts.  Without training rows all tokens are unknown.
+    count as a-z; a null text is empty.  A filter of more than ``max_filter_bytes`` is not
+    copied to the workers; n-grams are sent to its parts instead, which gives the same scores
+    and takes more disk.  Without training rows all tokens are unknown.
     """
     rows = docs.select(docs[doc_id].alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(docs[text], F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = 1 + size // part_bytes
-    filter_, tokens, distinct = fit(rows.filter("train"), parts, max_filter_bytes)
+    fitted = fit(rows.filter("train"), parts)
+    tokens, distinct, filter_bytes = (x or 0 for x in fitted.agg(F.sum("tokens"), F.sum("distinct"), F.sum(F.octet_length("bits").cast("long"))).first())
+    filter_ = _whole_filter(fitted, parts) if filter_bytes <= max_filter_bytes else None
     model = docs.sparkSession.sparkContext.broadcast((filter_, tokens, distinct))
     kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"id {kind}, train boolean, batch string, n_tokens long, score double, part int, a binary, b binary"
+    schema = f"id {kind}, train boolean, batch string, n_tokens long, score double, text string, part int, a binary, b binary"
     scored = staged(rows.mapInPandas(_scorer(model, parts), schema), "scored")
-    counts = scored.filter("part >= 0").select("batch", "part", "a", "b").groupBy("part").applyInPandas(_count, "batch string, part int, counts binary")
+    sent = scored.filter("part >= 0").select("batch", "part", "a", "b")
+    answer = "batch string, part int, counts binary, levels binary"
+    counts = sent.filter("b is not null").groupBy("part").applyInPandas(_count, answer)
+    if filter_ is None:
+        asked = sent.filter("b is null").groupBy("part").cogroup(fitted.select("part", "bits").groupBy("part"))
+        counts = counts.unionByName(asked.applyInPandas(_look_up, answer))
+    looked_up = filter_ is None
 
     def base(own: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        seen = np.frombuffer(b"".join(counted.sort_values("part")["counts"]), np.int64)
+        counted = counted.sort_values("part")
+        seen = np.frombuffer(b"".join(counted["counts"].dropna()), np.int64)
         logs = np.log10((seen + 0.1) / (tokens + 0.1 * (distinct + 1)))
         out = []
         for a, b in zip(own["a"], own["b"]):
             at, times = np.cumsum(np.frombuffer(a, np.uint32)), np.frombuffer(b, np.uint32)
             out.append((int(times[seen[at] > 0].sum()), float(logs[at] @ times)))
+        if looked_up:
+            words, lengths = np.concatenate([_tokens(t) for t in own["text"]]), own["n_tokens"].to_numpy()
+            grams, found = _needed(words, lengths), _rounded(np.frombuffer(b"".join(counted["levels"].dropna()), np.uint8))
+            own["score"] = _scores(words, lengths, lambda x: found[np.searchsorted(grams, x)], tokens, distinct)
         return own[["id", "train", "n_tokens", "score"]].assign(n_known=[x[0] for x in out], base_score=[x[1] for x in out])
 
     texts = scored.filter("part < 0").drop("part").groupBy("batch").cogroup(counts.groupBy("batch"))

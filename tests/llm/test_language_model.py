@@ -49,6 +49,18 @@ def test_filter_gives_counts_back():
     rng = np.random.default_rng(0)
     grams = np.unique(rng.integers(0, 2**63, 60_000, dtype=np.uint64) * np.uint64(2))
     counts = rng.geometric(0.3, len(grams)) ** 3
-    got = CountFilter([build_filter(grams, counts, 1 << 30)]).counts(np.concatenate([grams, grams + np.uint64(1)]))
+    got = CountFilter([build_filter(grams, counts)]).counts(np.concatenate([grams, grams + np.uint64(1)]))
     near = got[: len(grams)]
     assert (near > counts / 1.5001).all() and (near > counts).mean() < 0.08 and (got[len(grams) :] > 0).mean() < 0.08
+
+
+def test_scores_do_not_depend_on_where_the_filter_lies(spark):
+    rng = np.random.default_rng(7)
+    docs = [(i, " ".join(f"w{x}" for x in rng.zipf(1.3, int(rng.integers(0, 300))) % 5000), i % 5 != 0) for i in range(300)]
+    frame = spark.createDataFrame([*docs, (300, None, False), (301, "unseen words", False)], "doc_id long, text string, train boolean")
+    copied, sent = (
+        {r.doc_id: r for r in score_texts(frame, F.col("train"), part_bytes=50_000, max_filter_bytes=most).collect()} for most in (1 << 30, 1000)
+    )
+    assert len(copied) == len(sent) == 302
+    for i, r in copied.items():
+        assert sent[i].asDict() == pytest.approx(r.asDict(), rel=1e-9)
