@@ -136,6 +136,6 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: in
     return docs.select(doc_id, text).mapInPandas(cut, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Tokenise whole documents and pack them: the columns of ``tokenised_pieces`` plus ``sequence_id`` and ``offset``."""
     return pack(staged(tokenised_pieces(docs, tokenizer_path, size, end_id, with_ids=with_ids), "pieces"), size)

@@ -37,8 +37,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of 4096 tokens."""
-    return packing.pack_documents(read_input(spark, data_dir, "documents"), tokenizer_file())
+    """Where each piece of all documents lies in training sequences of 4096 tokens, with a checksum of its ids."""
+    return packing.pack_documents(read_input(spark, data_dir, "documents"), tokenizer_file(), with_ids=False)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``: one row per packed piece."""
+    """All stages over ``documents``: one row per packed piece, with its token ids."""
     docs = read_input(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))

@@ -1,4 +1,7 @@
 import os
+import zlib
+
+import numpy as np
 
 import corpus_pipeline
 from barworks.llm import queries
@@ -13,6 +16,8 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
         assert after.count() <= now.count() and after.exceptAll(now).count() == 0, name
         now = after
     pieces = corpus_pipeline.run(spark, folder)
+    for r in pieces.collect():
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == {r.doc_id for r in now.select("doc_id").collect()}
     assert now.count() > docs.count() / 2
 
