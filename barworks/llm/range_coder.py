@@ -151,21 +151,30 @@ def decode_blocks(coded: list[bytes], length: int) -> np.ndarray:
     return ids
 
 
+def _checksum(data: bytes) -> bytes:
+    return zlib.crc32(data).to_bytes(4, "little")
+
+
 def compress(ids: np.ndarray) -> list[bytes]:
-    """Blocks of BLOCK ids, the last one filled up with zeros, each behind a CRC-32 of its coded bytes."""
+    """Blocks of BLOCK ids, the last one filled up with zeros, each behind a CRC-32 of its coded bytes and one of its ids."""
     if len(ids) and int(ids.max()) > 65535:
         raise ValueError("ids must be below 65536")
     table = np.concatenate([ids, np.zeros(-len(ids) % BLOCK, ids.dtype)]).reshape(-1, BLOCK)
     if not len(table):
         return []
-    return [zlib.crc32(c).to_bytes(4, "little") + c for c in encode_blocks(np.ascontiguousarray(table.T, np.int64))]
+    coded = encode_blocks(np.ascontiguousarray(table.T, np.int64))
+    return [_checksum(c) + _checksum(row.astype("<u2").tobytes()) + c for row, c in zip(table, coded)]
 
 
 def expand(blocks: list[bytes], count: int) -> np.ndarray:
-    """The first ``count`` ids of neighbouring blocks; a damaged block raises an error."""
+    """The first ``count`` ids of neighbouring blocks; a block that is damaged or decoded wrongly raises an error."""
     if not blocks:
         return np.zeros(0, np.uint32)
     for i, b in enumerate(blocks):
-        if zlib.crc32(b[4:]) != int.from_bytes(b[:4], "little"):
+        if _checksum(b[8:]) != b[:4]:
             raise ValueError(f"block {i} is damaged")
-    return decode_blocks([b[4:] for b in blocks], BLOCK).T.ravel()[:count].astype(np.uint32)
+    table = decode_blocks([b[8:] for b in blocks], BLOCK).T
+    for i, (row, b) in enumerate(zip(table, blocks)):
+        if _checksum(row.astype("<u2").tobytes()) != b[4:8]:
+            raise ValueError(f"block {i} was decoded wrongly")
+    return table.ravel()[:count].astype(np.uint32)

@@ -28,6 +28,13 @@ def test_damage_is_noticed():
         range_coder.compress(np.array([65536]))
 
 
+def test_wrongly_decoded_ids_are_noticed(monkeypatch):
+    blocks, decode = range_coder.compress(np.arange(3000, dtype=np.uint32)), range_coder.decode_blocks
+    monkeypatch.setattr(range_coder, "decode_blocks", lambda *a: decode(*a) ^ 1)
+    with pytest.raises(ValueError):
+        range_coder.expand(blocks, 3000)
+
+
 def test_documents_come_back_in_order(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [(i * 7 % 50, f"Text {i} of ünï code\n" * (i % 9)) for i in range(50)] + [(60, None), (61, "<|endoftext|>"), (None, "no id"), (7, "again")]
