@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.config import new_scratch_dir
-from barworks.llm import decontamination, exact_dedup, language_model, near_dedup, packing, quality, repeats, token_files, warc
+from barworks.llm import byte_bpe, decontamination, exact_dedup, language_model, near_dedup, packing, quality, repeats, token_files, warc
 from barworks.plans.inputs import read_input
 
 
@@ -94,3 +94,15 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_scratch_dir(spark, "token-files")
     token_files.write_token_files(read_input(spark, data_dir, "documents"), path, tokenizer_file())
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents by byte-level BPE, decode the ids again, and report a digest of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(read_input(spark, data_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
