@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.config import new_scratch_dir
-from barworks.llm import byte_bpe, decontamination, exact_dedup, language_model, near_dedup, packing, quality, repeats, token_files, warc
+from barworks.llm import byte_bpe, decontamination, exact_dedup, language_model, near_dedup, packing, quality, repeats, source_audit, token_files, warc
 from barworks.plans.inputs import read_input
 
 
@@ -106,3 +106,8 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, over all documents."""
+    return source_audit.audit_sources(read_input(spark, data_dir, "documents"))
