@@ -125,17 +125,27 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, ids in zip(batch.iloc[:, 0], encoder(tokenizer).encode(batch.iloc[:, 1], end_id)):
-                for piece, start in enumerate(range(0, len(ids), size)):
-                    part = ids[start : start + size]
-                    rows.append((key, piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), *[part.astype(np.int32)] * with_ids))
-            yield pd.DataFrame(rows, columns=names)
+            for at in range(0, len(batch), 1000):
+                some, rows = batch.iloc[at : at + 1000], []
+                for key, ids in zip(some.iloc[:, 0], encoder(tokenizer).encode(some.iloc[:, 1], end_id)):
+                    for piece, start in enumerate(range(0, len(ids), size)):
+                        part = ids[start : start + size]
+                        rows.append((key, piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), *[part.astype(np.int32)] * with_ids))
+                yield pd.DataFrame(rows, columns=names)
 
     schema = f"`{doc_id}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(doc_id, text).mapInPandas(cut, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1, with_ids: bool = True) -> DataFrame:
-    """Tokenise whole documents and pack them: the columns of ``tokenised_pieces`` plus ``sequence_id`` and ``offset``."""
-    return pack(staged(tokenised_pieces(docs, tokenizer_path, size, end_id, with_ids=with_ids), "pieces"), size)
+    """Tokenise whole documents and pack them: the columns of ``tokenised_pieces`` plus ``sequence_id`` and ``offset``.
+
+    Rows that repeat an id are packed each; an empty table gives no rows.
+    """
+    pieces = tokenised_pieces(docs, tokenizer_path, size, end_id, with_ids=with_ids)
+    if not with_ids:
+        return pack(staged(pieces, "pieces"), size)
+    # places are found from lengths alone; the ids, most of the data, join them in one shuffle and without a sort
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = staged(pack(pieces.select("_row", "length"), size).drop("length"), "places")
+    return pieces.join(places.hint("shuffle_hash"), "_row").drop("_row")
