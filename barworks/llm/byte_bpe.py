@@ -32,6 +32,12 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, which are also their ids."""
+    pairs = [line.split() for line in ranks.splitlines() if line]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class Transducer:
     """Reads bytes, gives out token ids.
 
@@ -42,7 +48,7 @@ class Transducer:
     their bytes alone, returns the two.  Ranks must grow with the merges, as trained vocabularies' do.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
         self.ranks, self.max_states, self.never = ranks, max_states, max(ranks.values()) + 1
         # the beginnings of tokens are numbered; node 0 is the empty one
         self.child: dict[int, int] = {}
@@ -148,11 +154,10 @@ class ByteEncoder:
     Words repeat, so their ids are remembered: of the latest ``max_words`` to twice as many.
     """
 
-    def __init__(self, ranks: bytes, max_words: int = 350_000):
+    def __init__(self, ranks: bytes, max_words: int = 250_000):
         import regex
 
-        pairs = [line.split() for line in ranks.splitlines() if line]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = parse_ranks(ranks)
         self.transducer = Transducer(self.ranks)
         self.pieces = regex.compile(PIECES)
         self.known: dict[str, bytes] = {}
@@ -251,7 +256,7 @@ def encoder(ranks: bytes) -> ByteEncoder:
 
 @lru_cache(maxsize=1)
 def decoder(ranks: bytes) -> StreamDecoder:
-    return StreamDecoder({rank: token for token, rank in encoder(ranks).ranks.items()})
+    return StreamDecoder({rank: token for token, rank in parse_ranks(ranks).items()})
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

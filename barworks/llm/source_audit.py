@@ -178,8 +178,8 @@ def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     for name, rows in totals.groupby("lang"):
         rows = rows.sort_values("source")
         known[name] = (rows["source"].to_numpy(object), rows["n"].to_numpy(np.int64), sizes.get(name, 0), max(1, CELLS // len(rows)))
-    widths = docs.sparkSession.createDataFrame([(name, k[3]) for name, k in known.items()], "lang string, width long")
-    blocks = counts.join(widths, "lang").groupBy("lang", F.expr("place div width"))
+    width = F.create_map(*[F.lit(x) for name, k in known.items() for x in (name, k[3])] or [F.lit(""), F.lit(1)])[F.col("lang")]
+    blocks = counts.withColumn("width", width).groupBy("lang", F.expr("place div width"))
     compare = _comparer(docs.sparkSession.sparkContext.broadcast(known), top)
     compared = staged(blocks.applyInPandas(compare, "lang string, source string, other string, place long, value long"), "compared")
 
