@@ -55,24 +55,21 @@ def touched_months(bounds: DataFrame) -> list:
 def replace_bronze_range(layers: Layers, batch: DataFrame) -> None:
     """Replace each symbol's span of the batch in bronze, both ends inclusive, with the batch rows.
 
-    Only the bronze months overlapping some span are read and rewritten;
+    Only the bronze months overlapping some span are read and rewritten, all in one step;
     other months are not scanned.  An empty batch changes nothing, and applying the same
     batch twice equals applying it once.  Batch rows without a time lie in no
-    span, so nothing replaces them: they are appended, as the pure
+    span, so nothing replaces them: they are added, as the pure
     :func:`~barworks.operators.merge.replace_range` keeps them, and a second
-    application appends them again.
+    application adds them again.
     """
     batch = stage(batch.select(*BAR_COLUMNS), "range-batch")
-    timeless = batch.where(F.col("Timestamp").isNull())
-    if timeless.limit(1).count():
-        layers.append_bronze(timeless)
-    batch = batch.where(F.col("Timestamp").isNotNull())
     months = touched_months(batch_bounds(batch))
+    if batch.where(F.col("Timestamp").isNull()).limit(1).count():
+        months.append(None)
     if not months:
         return
     old = layers.bronze_rows().where(in_months(months)).select(*BAR_COLUMNS, LOAD_ID)
-    batch = batch.withColumn(LOAD_ID, F.lit(None).cast("string"))
-    layers.replace_bronze_months(replace_range(old, batch), months)
+    layers.replace_bronze_months(replace_range(old, batch.withColumn(LOAD_ID, F.lit(None).cast("string"))), months)
 
 
 def load_archive(

@@ -18,7 +18,7 @@ from barworks.sources.layers import Layers
 
 def rebuild_gold(layers: Layers, rows: int = 7) -> None:
     """Replace gold with the metrics of the current silver."""
-    layers.overwrite("gold", gold_metrics(layers.read("silver"), rows=rows), reads_itself=False)
+    layers.overwrite("gold", gold_metrics(layers.read("silver"), rows=rows))
 
 
 # Jobs over the tables of a data folder ------------------------------------

@@ -20,17 +20,21 @@ from barworks.sources.layers import PERIOD, Layers
 def prune_bronze(layers: Layers, as_of: dt.datetime, days: int = 30) -> None:
     """Delete bronze rows strictly older than ``as_of - days``; NULL times stay.
 
-    Months before the cutoff's are emptied and the cutoff's own month is rewritten,
-    each only if it holds expired rows; later months are not read.  The cutoff is
+    Months before the cutoff's leave the table unread, and the cutoff's own month is rewritten if it
+    holds expired rows, all in one step; then their files are overwritten.  The cutoff is
     noted beside the layers, so that late bars do not recompute days that are no longer whole.
     """
     cutoff = as_of - dt.timedelta(days=days)
     month = cutoff.date().replace(day=1)
-    bronze = layers.bronze_rows().where(F.col(PERIOD) <= F.lit(month))
+    expired = {m for m in layers.tables["bronze"].months() if m and m < month}
+    own = layers.bronze_rows().where(F.col(PERIOD) == F.lit(month))
     keep = kept_by_retention(F.col("Timestamp"), as_of, days)
-    expired = [r[PERIOD] for r in bronze.where(~keep).select(PERIOD).distinct().collect()]
     layers.note_retention(cutoff)
-    layers.replace_bronze_months(bronze.where((F.col(PERIOD) == F.lit(month)) & keep & F.lit(month in expired)).drop(PERIOD), expired)
+    if own.where(~keep).limit(1).count():
+        layers.replace_bronze_months(own.where(keep).drop(PERIOD), {month, *expired})
+    elif expired:
+        layers.change("bronze", None, expired)
+    layers.tables["bronze"].erase_replaced()
 
 
 # Jobs over the tables of a data folder ------------------------------------

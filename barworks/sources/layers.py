@@ -1,27 +1,11 @@
-"""The bronze, silver and gold tables, stored as Parquet folders under one root.
-
-Plain Parquet has no DELETE or MERGE, and Spark refuses to overwrite a folder
-that the same query reads.  Changes are therefore computed as DataFrames,
-staged as Parquet under the shared scratch folder (which also cuts the
-lineage), and written from there:
-
-* bronze is partitioned by the calendar month of the bar (``bar_month``, its
-  first day), so a range replacement rewrites only the months it touches,
-  with dynamic partition overwrite; a touched month left without rows is
-  overwritten with an empty file, because dynamic overwrite leaves months
-  absent from its output alone.  Months rather than days keep the folder
-  count low (per-folder costs dominate small writes) while still letting
-  date filters skip most of the table;
-* silver is partitioned by the month of ``trade_date`` (``trade_month``); an
-  upsert stages the incoming days, merges them with silver's rows in the same
-  months and overwrites only those months, so a refresh that touches a few
-  days rewrites a few months, not the whole history.  An upsert never empties
-  a month, so no empty-file handling is needed;
-* gold is rebuilt whole from silver on every run, so it is unpartitioned.
+"""The bronze, silver and gold tables, stored under one root.
+
+Each is a :class:`~barworks.sources.tables.MonthlyTable`: split by the calendar month of the bar
+(``bar_month``) or of the day (``trade_month``), and changed in one step.  A change rewrites only the months it
+touches.  Months rather than days keep the folder count low while still letting date filters skip most of the table.
 
 Bronze also stores ``load_id``, a nullable tag naming the load that wrote a
-row, so that a replayed streaming batch can tell whether it already landed.
-A single writer per table is assumed; multi-partition changes are not atomic.
+row, so that a replayed load can tell whether it already landed.
 """
 
 from __future__ import annotations
@@ -44,15 +28,14 @@ from barworks.schemas import (
     SILVER_KEY,
     SILVER_SCHEMA,
 )
+from barworks.sources.tables import MonthlyTable
 from barworks.staging import stage
 
 PERIOD = "bar_month"
 SILVER_PERIOD = "trade_month"
 LOAD_ID = "load_id"
 BRONZE_FILE_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(LOAD_ID, T.StringType())])
-BRONZE_SCHEMA = T.StructType(BRONZE_FILE_SCHEMA.fields + [T.StructField(PERIOD, T.DateType())])
-SILVER_STORED_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField(SILVER_PERIOD, T.DateType())])
-LAYER_SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_STORED_SCHEMA, "gold": GOLD_SCHEMA}
+LAYER_NAMES = ("bronze", "silver", "gold")
 VISIBLE_COLUMNS = {"bronze": BAR_COLUMNS, "silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS}
 
 
@@ -74,31 +57,40 @@ class Layers:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = {
+            "bronze": MonthlyTable(spark, self.path("bronze"), BRONZE_FILE_SCHEMA, PERIOD, counted="Close"),
+            "silver": MonthlyTable(spark, self.path("silver"), SILVER_SCHEMA, SILVER_PERIOD),
+            "gold": MonthlyTable(spark, self.path("gold"), GOLD_SCHEMA, SILVER_PERIOD),
+        }
+        self._views: set[str] = set()
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
-    def _raw(self, layer: str) -> DataFrame:
-        return self.spark.read.schema(LAYER_SCHEMAS[layer]).parquet(self.path(layer))
-
     def exists(self, layer: str) -> bool:
-        try:
-            self._raw(layer)
-        except AnalysisException:
-            return False
-        return True
+        return self.tables[layer].exists()
+
+    def change(self, layer: str, rows: DataFrame | None, replaced: Iterable[dt.date | None] | None = ()) -> None:
+        """Add rows to a layer and take away all others of the ``replaced`` months (None: of every month), in one step."""
+        self.tables[layer].change(rows, replaced)
+        for prefix in self._views:
+            self.read(layer).createOrReplaceTempView(f"{prefix}{layer}")
 
     def read(self, layer: str) -> DataFrame:
         """A layer's rows, without partition and bookkeeping columns."""
-        return self._raw(layer).select(*VISIBLE_COLUMNS[layer])
+        return self.tables[layer].read().select(*VISIBLE_COLUMNS[layer])
 
     def bronze_with_period(self) -> DataFrame:
         """Bronze rows with the ``bar_month`` partition column, for month-pruned scans."""
-        return self._raw("bronze").select(*BAR_COLUMNS, PERIOD)
+        return self.tables["bronze"].read().select(*BAR_COLUMNS, PERIOD)
 
     def bronze_rows(self) -> DataFrame:
         """Bronze rows with partition and load id, for changes that must keep both."""
-        return self._raw("bronze")
+        return self.tables["bronze"].read()
+
+    def missing_closes(self) -> int:
+        """How many bronze bars have no Close, from counts kept since they were written."""
+        return self.tables["bronze"].missing()
 
     def note_retention(self, cutoff: dt.datetime) -> None:
         """Remember that bronze no longer holds bars before ``cutoff``."""
@@ -118,15 +110,9 @@ class Layers:
 
         Returns the layers that were created.  Running it again changes nothing.
         """
-        created = []
-        for layer, schema in LAYER_SCHEMAS.items():
-            if self.exists(layer):
-                continue
-            if layer == "bronze":
-                self.append_bronze(self.spark.createDataFrame([], BAR_SCHEMA))
-            else:
-                self.overwrite(layer, self.spark.createDataFrame([], SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA), reads_itself=False)
-            created.append(layer)
+        created = [layer for layer in LAYER_NAMES if not self.exists(layer)]
+        for layer in created:
+            self.change(layer, None)
         return created
 
     # bronze -----------------------------------------------------------------
@@ -140,35 +126,21 @@ class Layers:
 
     def append_bronze(self, bars: DataFrame, load_id: str | None = None) -> None:
         """Append bars by column name; unknown columns fail before anything is written."""
-        rows = self._bronze_rows(bars, load_id)
+        self._write_bronze(self._bronze_rows(bars, load_id), ())
+
+    def _write_bronze(self, rows: DataFrame, months: Iterable[dt.date | None]) -> None:
         # Partition by month and day so each task writes few month folders; hashing,
         # unlike ranges, does not compute the rows an extra time to sample them.
-        rows.repartition(F.col(PERIOD), F.to_date("Timestamp")).write.mode(
-            "append"
-        ).partitionBy(PERIOD).parquet(self.path("bronze"))
+        self.change("bronze", rows.repartition(F.col(PERIOD), F.to_date("Timestamp")), months)
 
-    def replace_bronze_months(self, content: DataFrame, months: Iterable[dt.date]) -> None:
+    def replace_bronze_months(self, content: DataFrame, months: Iterable[dt.date | None]) -> None:
         """Make ``content`` the whole of bronze in each of ``months``; other months are untouched.
 
-        ``content`` must hold only rows in those months (it usually reads them
-        from bronze itself, so it is staged first).
+        ``content`` must hold only rows in those months; it may be read from bronze itself.
         """
         months = set(months)
-        if not months:
-            return
-        staged = stage(self._bronze_rows(content, None), "bronze-months")
-        written = {r[PERIOD] for r in staged.select(PERIOD).distinct().collect()}
-        stray = written.difference(months)
-        if stray:
-            raise ValueError(f"replacement rows fall outside the replaced months: {sorted(stray, key=str)[:5]}")
-        staged.repartitionByRange(F.col(PERIOD), F.col("symbol"), F.col("Timestamp")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(PERIOD).parquet(self.path("bronze"))
-        empty = self.spark.createDataFrame([], BRONZE_FILE_SCHEMA)
-        for month in months:
-            if month not in written:
-                folder = month.isoformat() if month else "__HIVE_DEFAULT_PARTITION__"
-                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path('bronze')}/{PERIOD}={folder}")
+        if months:
+            self._write_bronze(self._bronze_rows(content, None), months)
 
     def put_load(self, bars: DataFrame, load_id: str, months: Iterable[dt.date | None]) -> None:
         """Make ``bars`` (which lie in ``months``) the rows of ``load_id``.
@@ -176,7 +148,7 @@ class Layers:
         Rows that an earlier attempt at the same load left, all or part of them, are replaced.
         """
         months = set(months)
-        here = self._raw("bronze").where(in_months(months))
+        here = self.tables["bronze"].read().where(in_months(months))
         if not here.where(F.col(LOAD_ID) == load_id).limit(1).count():
             self.append_bronze(bars, load_id)
             return
@@ -185,47 +157,44 @@ class Layers:
 
     # silver and gold --------------------------------------------------------
 
-    def overwrite(self, layer: str, df: DataFrame, reads_itself: bool = True) -> None:
+    def overwrite(self, layer: str, df: DataFrame) -> None:
         """Replace a silver or gold table with ``df``, aligned to its fixed schema by name."""
-        schema = SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA
-        aligned = align_by_name(df, schema)
-        if reads_itself:
-            aligned = stage(aligned, layer)
-        if layer == "silver":
-            aligned.withColumn(SILVER_PERIOD, month_of(F.col("trade_date"))).write.mode("overwrite").partitionBy(
-                SILVER_PERIOD
-            ).parquet(self.path("silver"))
-        else:
-            aligned.write.mode("overwrite").parquet(self.path(layer))
+        rows = align_by_name(df, SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA)
+        self.change(layer, self._by_month(rows), None)
 
-    def upsert_silver(self, incoming: DataFrame, months: Iterable[dt.date] | None = None) -> None:
-        """Insert incoming daily rows into silver, replacing rows with the same (symbol, trade_date).
+    @staticmethod
+    def _by_month(days: DataFrame) -> DataFrame:
+        return days.withColumn(SILVER_PERIOD, month_of(F.col("trade_date")))
+
+    def upsert(self, layer: str, incoming: DataFrame, months: Iterable[dt.date] | None = None) -> None:
+        """Insert daily rows into silver or gold, replacing rows with the same (symbol, trade_date).
 
         Only the months holding incoming days are read and rewritten.  A caller
         that knows those months passes them; otherwise they are collected.  The
         incoming rows are staged, since the merge reads them twice.
         """
-        staged = stage(align_by_name(incoming, SILVER_SCHEMA), "silver-incoming")
+        schema = SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA
+        staged = stage(align_by_name(incoming, schema), f"{layer}-incoming")
         if months is None:
             months = [r["m"] for r in staged.select(month_of(F.col("trade_date")).alias("m")).distinct().collect()]
         months = sorted(set(months))
         if not months:
             return
-        existing = self._raw("silver").where(F.col(SILVER_PERIOD).isin(months)).select(*SILVER_COLUMNS)
-        merged = stage(upsert_by_key(existing, staged, SILVER_KEY), "silver-merged")
-        merged.withColumn(SILVER_PERIOD, month_of(F.col("trade_date"))).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(SILVER_PERIOD).parquet(self.path("silver"))
+        existing = self.tables[layer].read().where(F.col(SILVER_PERIOD).isin(months)).select(*schema.names)
+        self.change(layer, self._by_month(upsert_by_key(existing, staged, SILVER_KEY)), months)
+
+    def upsert_silver(self, incoming: DataFrame, months: Iterable[dt.date] | None = None) -> None:
+        self.upsert("silver", incoming, months)
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose the layers to SQL as temporary views ``<prefix>bronze``, ``<prefix>silver``, ``<prefix>gold``.
 
-        A view lists the layer's files when it is registered; after a job
-        changes a layer, refresh it with ``spark.catalog.refreshTable(name)``
-        or register again.  Returns the view names.
+        The views follow changes made through this object.  After changes by others, register
+        them again.  Returns the view names.
         """
         names = []
-        for layer in LAYER_SCHEMAS:
+        self._views.add(prefix)
+        for layer in LAYER_NAMES:
             name = f"{prefix}{layer}"
             self.read(layer).createOrReplaceTempView(name)
             names.append(name)
@@ -235,7 +204,7 @@ class Layers:
         """One row per layer with its row count."""
         parts = [
             self.read(layer).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), "rows")
-            for layer in LAYER_SCHEMAS
+            for layer in LAYER_NAMES
         ]
         out = parts[0]
         for p in parts[1:]:

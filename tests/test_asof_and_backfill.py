@@ -20,7 +20,7 @@ def test_latest_earlier_row_counts_across_days_and_ties(spark):
 def test_backfill_recomputes_covered_days_only_and_can_be_repeated(spark, scratch):
     layers = Layers(spark, scratch)
     layers.append_bronze(bars(spark, [("A", "2024-01-02 12:00", 9, 9, 9, 9, 1, 9), ("A", "2024-01-01 12:00", 5, 5, 5, 5, 1, 5)]))
-    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 7, 7, 7, 1), ("A", "2024-01-02", 8, 8, 8, 1)]), reads_itself=False)
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 7, 7, 7, 1), ("A", "2024-01-02", 8, 8, 8, 1)]))
     line = "seq long, src_file string, symbol string, Timestamp string, Open string, High string, Low string, Close string, Volume string, Weighted_Price string"
     lines = spark.createDataFrame([(1, "a.csv", "A", "1704153600", *["3"] * 6)], line)  # 2024-01-02 00:00
     backfill_history(layers, lines)

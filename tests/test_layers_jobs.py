@@ -67,7 +67,7 @@ def test_retention_keeps_the_cutoff_row_and_null_times(spark, scratch):
 def test_silver_refresh_ignores_the_mark_day_and_touched_refresh_revisits_it(spark, scratch):
     layers = Layers(spark, scratch)
     layers.ensure()
-    layers.overwrite("silver", silver(spark, [("A", "2024-01-02", 1, 1, 1, 1)]), reads_itself=False)
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-02", 1, 1, 1, 1)]))
     layers.append_bronze(bars(spark, [
         ("A", "2024-01-02 10:00:00", 5, 5, 5, 5, 5, 5),
         ("A", "2024-01-03 10:00:00", 7, 7, 7, 7, 7, 7),
@@ -86,7 +86,7 @@ def test_silver_refresh_ignores_the_mark_day_and_touched_refresh_revisits_it(spa
 def test_daily_run_stops_at_a_failed_gate(spark, scratch):
     layers = Layers(spark, scratch)
     layers.ensure()
-    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 1, 1)]), reads_itself=False)
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 1, 1)]))
     lines = spark.createDataFrame(
         [(0, "f", "A", "1704153600", "1", "2", "1", "1", "1", "1")],
         "seq bigint, src_file string, symbol string, Timestamp string, Open string, High string, Low string, Close string, Volume string, Weighted_Price string",
@@ -103,11 +103,11 @@ def test_daily_run_stops_at_a_failed_gate(spark, scratch):
 def test_daily_run_end_to_end_when_the_gate_passes(spark, scratch):
     layers = Layers(spark, scratch)
     layers.ensure()
-    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 1, 1)]), reads_itself=False)
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 1, 1)]))
     layers.overwrite("gold", spark.createDataFrame(
         [("A", dt.date(2023, 12, 31), 5.0, 5.0, None)],
         "symbol string, trade_date date, avg_price double, rolling_7d_avg double, daily_volatility_pct double",
-    ), reads_itself=False)
+    ))
     day = 86400
     lines = spark.createDataFrame(
         [(i, "f", "A", str(1704067200 + day + 3600 * i), "1", "3", "1", str(2 + i), "1", "1") for i in range(30)],
@@ -133,7 +133,7 @@ def test_daily_run_end_to_end_when_the_gate_passes(spark, scratch):
 def test_touched_refresh_keeps_days_before_the_recompute_limit(spark, scratch):
     layers = Layers(spark, scratch)
     layers.ensure()
-    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 9, 1, 5, 10), ("A", "2024-01-05", 9, 1, 5, 10)]), reads_itself=False)
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 9, 1, 5, 10), ("A", "2024-01-05", 9, 1, 5, 10)]))
     late = bars(spark, [("A", "2024-01-01 10:00:00", 2, 2, 2, 2, 2, 2), ("A", "2024-01-05 10:00:00", 3, 3, 3, 3, 3, 3)])
     refresh_touched_days(layers, late, recompute_from=dt.date(2024, 1, 3))
     rows = {str(r["trade_date"]): r["avg_price"] for r in layers.read("silver").collect()}

@@ -34,7 +34,7 @@ def test_silver_refresh_scan_is_pruned_by_month(spark, scratch):
 
     layers = Layers(spark, scratch)
     layers.ensure()
-    layers.overwrite("silver", silver_rows(spark, [("A", "2024-03-05", 1, 1, 1, 1)]), reads_itself=False)
+    layers.overwrite("silver", silver_rows(spark, [("A", "2024-03-05", 1, 1, 1, 1)]))
     layers.append_bronze(bars(spark, [("A", "2024-01-01 00:00:00", 1, 1, 1, 1, 1, 1), ("A", "2024-03-07 00:00:00", 1, 1, 1, 1, 1, 1)]))
     marks = high_water_mark(layers.read("silver"), layers.read("bronze").select("symbol"))
     df = silver.unsummarised_bars(layers, marks)

@@ -26,7 +26,7 @@ def test_ingest_and_refresh_across_restarts(spark):
     refresh_ckpt = new_scratch_dir(spark, "t-refresh")
     layers = Layers(spark, new_scratch_dir(spark, "t-layers"))
     layers.ensure()
-    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 50, 1)]), reads_itself=False)
+    layers.overwrite("silver", silver(spark, [("A", "2024-01-01", 1, 1, 50, 1)]))
 
     # a repeated delivery and a broken payload land in the first batch
     land(spark, payload_dir, [quote("A", 10, 1, 1), quote("A", 10, 1, 1), (dt.datetime(2024, 1, 1), 1, "p", "not json")])
