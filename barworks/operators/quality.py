@@ -25,11 +25,16 @@ def enforce_gate(report: DataFrame) -> int:
     """Fail with the count when the gate report did not pass; return the count otherwise."""
     row = report.first()
     count = int(row["null_close"]) if row is not None else 0
-    if count > 0:
-        raise QualityGateError(f"quality gate failed: {count} bronze rows have a NULL Close")
+    check_closes(count)
     return count
 
 
+def check_closes(missing: int) -> None:
+    """Fail if bronze has rows without a Close."""
+    if missing:
+        raise QualityGateError(f"quality gate failed: {missing} bronze rows have a NULL Close")
+
+
 def bronze_quality_counts(bronze: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Per key: rows, NULLs per bar column and rows whose Close is zero."""
     def nulls(c: str) -> F.Column:

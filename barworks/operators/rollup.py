@@ -38,6 +38,31 @@ def daily_rollup(
     )
 
 
+def day_sums(bars: DataFrame, keys: Sequence[str] = ("symbol",), ts: str = "Timestamp") -> DataFrame:
+    """Per key and calendar day, what :func:`daily_rollup` is made of, in a form that adds up over sets of bars."""
+    return (
+        bars.where(F.col(ts).isNotNull())
+        .groupBy(*keys, F.to_date(F.col(ts)).alias("trade_date"))
+        .agg(
+            F.max("High").alias("daily_high"),
+            F.min("Low").alias("daily_low"),
+            F.sum("Close").cast("decimal(38,8)").alias("close_sum"),
+            F.count("Close").alias("closes"),
+            F.sum("Volume").cast("decimal(38,8)").alias("volume_sum"),
+        )
+    )
+
+
+def summary_of_sums(sums: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The daily summaries that :func:`daily_rollup` gives for all bars behind some day sums together."""
+    return sums.groupBy(*keys, "trade_date").agg(
+        F.max("daily_high").alias("daily_high"),
+        F.min("daily_low").alias("daily_low"),
+        F.try_divide(F.sum("close_sum").cast("double"), F.sum("closes")).alias("avg_price"),
+        F.sum("volume_sum").cast("decimal(38,8)").alias("total_volume"),
+    )
+
+
 def high_water_mark(silver: DataFrame, bars: DataFrame | None = None, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Latest summarised day per key, or 1900-01-01 for keys that only appear in ``bars``."""
     marks = silver.groupBy(*keys).agg(F.max("trade_date").alias("_latest"))

@@ -11,24 +11,26 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.operators.quality import enforce_gate as gate
-from barworks.operators.quality import null_price_gate
+from barworks.operators.quality import check_closes
 from barworks.operators.reports import latest_days, latest_row
 from barworks.plans.archive import DEFAULT_TAIL, load_archive
 from barworks.plans.gold import rebuild_gold
 from barworks.plans.quality import prune_bronze
 from barworks.plans.quotes import load_quotes
 from barworks.plans.silver import refresh_silver
-from barworks.schemas import BAR_COLUMNS
-from barworks.sources.layers import PERIOD, Layers, in_months
+from barworks.plans.steps import run_steps
+from barworks.sources.layers import LOAD_ID, PERIOD, Layers, in_months
+from barworks.sources.quotes import decode_quotes, quote_bars
 from barworks.staging import stage
 
 log = logging.getLogger(__name__)
 
+STEP_COLUMNS = ("step", "attempts", "bronze_rows", "quarantine_rows", "silver_rows", "gold_rows")
 RUN_SUMMARY = "null_close bigint, passed boolean, bronze_rows bigint, silver_rows bigint, gold_rows bigint"
 
 
@@ -38,27 +40,85 @@ def _load(layers: Layers, archive_lines: DataFrame, payloads: DataFrame, n: int
     load_quotes(layers, payloads)
 
 
-def _summarise(layers: Layers, as_of: dt.datetime, audit_rows: int) -> None:
-    """Note gold's newest days, then bring silver and gold up to date."""
+def note_latest_days(layers: Layers, as_of: dt.datetime, audit_rows: int) -> None:
+    """Append gold's newest days, as they are before this run changes them, to the ``audit`` table."""
     audit = latest_days(layers.read("gold"), audit_rows).withColumn(
         "run_as_of", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     )
     audit.write.mode("append").parquet(f"{layers.root}/audit")
     log.info("audit of gold's %s newest days per symbol before the refresh: %s/audit", audit_rows, layers.root)
+
+
+def _summarise(layers: Layers, as_of: dt.datetime, audit_rows: int) -> None:
+    """Note gold's newest days, then bring silver and gold up to date."""
+    note_latest_days(layers, as_of, audit_rows)
     refresh_silver(layers)
     rebuild_gold(layers)
 
 
-def quarantine_null_close(layers: Layers) -> DataFrame:
-    """Move bronze rows without a Close to the ``quarantine`` table beside the layers; return those rows."""
-    bronze = layers.bronze_rows()
-    moved = stage(bronze.where(F.col("Close").isNull()).select(*BAR_COLUMNS, PERIOD), "quarantined")
-    moved.drop(PERIOD).write.mode("append").parquet(layers.path("quarantine"))
-    months = [r[PERIOD] for r in moved.select(PERIOD).distinct().collect()]
-    layers.replace_bronze_months(bronze.where(in_months(months) & F.col("Close").isNotNull()).drop(PERIOD), months)
+def quarantine_null_close(layers: Layers, load_id: str | None = None) -> DataFrame:
+    """Move bronze rows without a Close to the ``quarantine`` table beside the layers; return those rows.
+
+    Only months that hold such rows are read.  With a ``load_id``, rows that a failed attempt at the same
+    move left in quarantine are replaced.
+    """
+    months = layers.tables["bronze"].months(missing=True)
+    bronze = layers.bronze_rows().where(in_months(months))
+    moved = bronze.where(F.col("Close").isNull())
+    if not months:
+        return moved
+    moved = stage(moved.withColumn(LOAD_ID, F.lit(load_id)), "quarantined")
+    quarantine = layers.tables["quarantine"]
+    if load_id is None:
+        quarantine.change(moved)
+    else:
+        others = quarantine.read().where(in_months(months) & ~F.col(LOAD_ID).eqNullSafe(load_id))
+        quarantine.change(others.unionByName(moved), months)
+    layers.replace_bronze_months(bronze.where(F.col("Close").isNotNull()).drop(PERIOD), months)
     return moved
 
 
+def run_daily_in_steps(
+    layers: Layers,
+    archive_lines: DataFrame,
+    payloads: DataFrame,
+    as_of: dt.datetime,
+    n: int | None = DEFAULT_TAIL,
+    audit_rows: int = 5,
+    retention_days: int = 30,
+    around: Callable[[str, Callable[[], None]], Callable[[], None]] = lambda name, step: step,
+) -> DataFrame:
+    """The daily run with quarantine, each failed step tried once more; one row per step.
+
+    A run that ended with an error goes on where it stopped when called again with the same ``as_of``.
+    Columns: ``pos``, ``step``, ``attempts``, and the row counts of bronze, quarantine, silver and gold after the step.
+    ``around`` may wrap a step, for example to time it.
+    """
+    run = f"daily-{as_of:%Y-%m-%dT%H-%M-%S}"
+
+    def load_live() -> None:
+        layers.put_load(stage(quote_bars(decode_quotes(payloads)), "live-bars"), run)
+
+    steps = {
+        "ensure_layers": layers.ensure,
+        "archive_load": lambda: load_archive(layers, archive_lines, n),
+        "live_quote_load": load_live,
+        "quarantine": lambda: quarantine_null_close(layers, run),
+        "null_price_gate": lambda: check_closes(layers.missing_closes()),
+        "latest_days_audit": lambda: note_latest_days(layers, as_of, audit_rows),
+        "silver_refresh": lambda: refresh_silver(layers),
+        "gold_rebuild": lambda: rebuild_gold(layers),
+        "retention_prune": lambda: prune_bronze(layers, as_of, retention_days),
+    }
+
+    def sizes() -> dict:
+        return {f"{t}_rows": layers.tables[t].read().count() for t in ("bronze", "quarantine", "silver", "gold")}
+
+    finished = run_steps(layers, run, [(name, around(name, step)) for name, step in steps.items()], report=sizes)
+    rows = [(pos, *[row[c] for c in STEP_COLUMNS]) for pos, row in enumerate(finished, 1)]
+    return layers.spark.createDataFrame(rows, "pos int, step string, attempts int, bronze_rows long, quarantine_rows long, silver_rows long, gold_rows long")
+
+
 def run_daily_with_quarantine(
     layers: Layers,
     archive_lines: DataFrame,
@@ -79,7 +139,7 @@ def run_daily_with_quarantine(
         return stage(rows.groupBy("symbol").agg(F.count(F.lit(1)).alias(name)), name)
 
     moved = per_symbol(quarantine_null_close(layers), "quarantined")
-    gate(null_price_gate(layers.read("bronze")))
+    check_closes(layers.missing_closes())
     before = per_symbol(layers.read("bronze"), "before")
     _summarise(layers, as_of, audit_rows)
     prune_bronze(layers, as_of, retention_days)
@@ -120,10 +180,10 @@ def run_daily(
     """
     spark = layers.spark
     _load(layers, archive_lines, payloads, n)
-    report = null_price_gate(layers.read("bronze"))
+    null_close = layers.missing_closes()
+    passed = null_close == 0
     if enforce_gate:
-        gate(report)
-    null_close, passed = report.first()
+        check_closes(null_close)
     if passed:
         _summarise(layers, as_of, audit_rows)
         prune_bronze(layers, as_of, retention_days)

@@ -6,14 +6,18 @@ compute it from a silver table) and return small per-symbol DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.operators import reports
 from barworks.operators.metrics import daily_volatility, gold_metrics, rolling_mean
 from barworks.operators.rollup import daily_rollup
 from barworks.plans.inputs import read_input
-from barworks.sources.layers import Layers
+from barworks.schemas import GOLD_COLUMNS
+from barworks.sources.layers import Layers, month_of
+from barworks.staging import stage
+
+GOLD_MEASURES = GOLD_COLUMNS[2:]
 
 
 def rebuild_gold(layers: Layers, rows: int = 7) -> None:
@@ -21,6 +25,28 @@ def rebuild_gold(layers: Layers, rows: int = 7) -> None:
     layers.overwrite("gold", gold_metrics(layers.read("silver"), rows=rows))
 
 
+def refresh_gold(layers: Layers, days: DataFrame, rows: int = 7) -> DataFrame:
+    """Bring gold up to date after the silver rows of ``days`` (``symbol``, ``trade_date``) were inserted or changed.
+
+    A day's average reaches into the ``rows - 1`` gold rows after it, so these are computed and
+    written as well; all others keep their values.  Returns the rows written, with their old values
+    (``old_...``; NULL where ``inserted``).  Gold must have been right before the change.
+    """
+    days = stage(days.select("symbol", "trade_date").distinct(), "changed-days")
+    silver = layers.read("silver").join(days.select("symbol").distinct(), "symbol", "left_semi")
+    marked = silver.join(days.withColumn("changed", F.lit(1)), ["symbol", "trade_date"], "left")
+    reach = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-(rows - 1), Window.currentRow)
+    reached = marked.select("symbol", "trade_date", F.max("changed").over(reach).alias("reached"))
+    new = gold_metrics(silver, rows=rows).join(reached.where("reached = 1").drop("reached"), ["symbol", "trade_date"], "left_semi")
+    new = stage(new, "gold-changes")
+    old = layers.read("gold").select("symbol", "trade_date", F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in GOLD_MEASURES])
+    months = [r[0] for r in new.select(month_of(F.col("trade_date"))).distinct().collect()]
+    layers.upsert("gold", new, months)
+    return new.join(old, ["symbol", "trade_date"], "left").select(
+        "symbol", "trade_date", F.col("known").isNull().alias("inserted"), *GOLD_MEASURES, *[f"old_{c}" for c in GOLD_MEASURES]
+    )
+
+
 # Jobs over the tables of a data folder ------------------------------------
 
 

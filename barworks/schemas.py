@@ -44,6 +44,20 @@ SILVER_SCHEMA = T.StructType(
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 SILVER_KEY = ("symbol", "trade_date")
 
+# What a load adds to a day's summary; the sums of several loads add up to that of all their bars.
+DAY_SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("daily_high", PRICE),
+        T.StructField("daily_low", PRICE),
+        T.StructField("close_sum", TOTAL_VOLUME),
+        T.StructField("closes", T.LongType()),
+        T.StructField("volume_sum", TOTAL_VOLUME),
+    ]
+)
+
 GOLD_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.parsing import epoch_seconds_to_ntz, parse_decimal
 from barworks.schemas import PRICE, VALUE_COLUMNS, VOLUME
+from barworks.staging import stage
 
 # Columns that describe where a line came from rather than what it measures.
 LINE_COLUMNS = ("seq", "src_file", "symbol")
@@ -34,35 +35,46 @@ def read_archive_csv(
 ) -> DataFrame:
     """Read headered archive CSV files as text lines with ``seq``, ``src_file`` and ``symbol``.
 
-    Every column stays a string, bound to its header name, so that reordered
-    or renamed columns are caught later by name instead of silently swapped.
+    Each file is read by its own header, so files may order their columns differently; a
+    column that a file lacks is NULL in its lines.  Every column stays a string.
     ``seq`` numbers lines by file path, then by position inside the file.
     ``symbol_of_file`` maps a file path to its symbol; ``options`` are passed
-    to the CSV reader (for example ``recursiveFileLookup``).
+    to the reader (for example ``recursiveFileLookup``, or ``sep``).
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    data_columns = list(raw.columns)
-    lines = raw.select(
-        *[F.col(f"`{c}`") for c in data_columns],
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
+    options = options or {}
+    text = spark.read.options(**options).text(list(paths) if not isinstance(paths, str) else paths)
+    lines = text.select("value", F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("_block"))
+    lines = lines.where(F.trim("value") != "").withColumn("_row_id", F.monotonically_increasing_id())
     # Within one split the row ids are consecutive, so a split's first id and
     # its line count are enough to turn ids into file positions.
     splits = lines.groupBy("src_file", "_block").agg(
-        F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
+        F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"), F.min_by("value", "_row_id").alias("_first_line")
     )
+    # each file's first line is its header; it has no number
+    first = F.col("_block") == 0
     before = Window.orderBy("src_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_base", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    return lines.join(splits, ["src_file", "_block"]).select(
-        (F.col("_base") + F.col("_row_id") - F.col("_first_id")).cast("long").alias("seq"),
+    header = F.first(F.when(first, F.regexp_replace("_first_line", "^\ufeff", "")), ignorenulls=True).over(Window.partitionBy("src_file"))
+    splits = splits.select(
+        "src_file", "_block", "_first_id", first.cast("int").alias("_headers"), header.alias("_header"),
+        F.coalesce(F.sum(F.col("_lines") - first.cast("int")).over(before), F.lit(0)).alias("_base"),
+    )
+    splits = stage(splits, "archive-splits")
+    width = splits.agg(F.max(F.size(F.split("_header", options.get("sep", ","))))).first()[0] or 1
+    cells = ", ".join(f"_c{i} string" for i in range(width))
+
+    def values(line: str) -> Column:
+        row = F.from_csv(F.col(line), cells, options)
+        return F.array(*[row[f"_c{i}"] for i in range(width)])
+
+    splits = stage(splits.withColumn("_names", values("_header")), "archive-headers")
+    data_columns = [r["name"] for r in splits.select(F.posexplode("_names").alias("at", "name")).where("name is not null").groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
+    placed = lines.join(splits, ["src_file", "_block"]).where(F.col("_row_id") >= F.col("_first_id") + F.col("_headers"))
+    placed = placed.withColumn("_cells", values("value"))
+    return placed.select(
+        (F.col("_base") + F.col("_row_id") - F.col("_first_id") - F.col("_headers")).cast("long").alias("seq"),
         "src_file",
         symbol_of_file(F.col("src_file")).alias("symbol"),
-        *[F.col(f"`{c}`") for c in data_columns],
+        *[F.get("_cells", F.array_position("_names", F.lit(c)).cast("int") - 1).alias(c) for c in data_columns],
     )
 
 

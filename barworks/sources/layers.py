@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barworks.operators.merge import align_by_name, upsert_by_key
+from barworks.operators.merge import align_by_name
 from barworks.schemas import (
     BAR_COLUMNS,
     BAR_SCHEMA,
+    DAY_SUMS_SCHEMA,
     GOLD_COLUMNS,
     GOLD_SCHEMA,
     SILVER_COLUMNS,
     SILVER_KEY,
     SILVER_SCHEMA,
 )
-from barworks.sources.tables import MonthlyTable
+from barworks.sources import tables
+from barworks.sources.tables import MonthlyTable, month_of
 from barworks.staging import stage
 
 PERIOD = "bar_month"
@@ -39,16 +41,9 @@ LAYER_NAMES = ("bronze", "silver", "gold")
 VISIBLE_COLUMNS = {"bronze": BAR_COLUMNS, "silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS}
 
 
-def month_of(ts: Column) -> Column:
-    """The first day of the calendar month of a timestamp or date: the bronze partition value."""
-    return F.trunc(F.to_date(ts), "month")
-
-
 def in_months(months: Iterable[dt.date | None]) -> Column:
     """Whether a bronze row lies in one of ``months``; None stands for rows without a time."""
-    months = set(months)
-    dated = F.col(PERIOD).isin(sorted(m for m in months if m is not None))
-    return dated | F.col(PERIOD).isNull() if None in months else dated
+    return tables.in_months(PERIOD, months)
 
 
 class Layers:
@@ -61,6 +56,9 @@ class Layers:
             "bronze": MonthlyTable(spark, self.path("bronze"), BRONZE_FILE_SCHEMA, PERIOD, counted="Close"),
             "silver": MonthlyTable(spark, self.path("silver"), SILVER_SCHEMA, SILVER_PERIOD),
             "gold": MonthlyTable(spark, self.path("gold"), GOLD_SCHEMA, SILVER_PERIOD),
+            # beside the layers: bars set aside for lack of a Close, and sums that day summaries are made from
+            "quarantine": MonthlyTable(spark, self.path("quarantine"), BRONZE_FILE_SCHEMA, PERIOD),
+            "day_sums": MonthlyTable(spark, self.path("day_sums"), DAY_SUMS_SCHEMA, SILVER_PERIOD),
         }
         self._views: set[str] = set()
 
@@ -73,6 +71,9 @@ class Layers:
     def change(self, layer: str, rows: DataFrame | None, replaced: Iterable[dt.date | None] | None = ()) -> None:
         """Add rows to a layer and take away all others of the ``replaced`` months (None: of every month), in one step."""
         self.tables[layer].change(rows, replaced)
+        self._refresh_views(layer)
+
+    def _refresh_views(self, layer: str) -> None:
         for prefix in self._views:
             self.read(layer).createOrReplaceTempView(f"{prefix}{layer}")
 
@@ -142,11 +143,13 @@ class Layers:
         if months:
             self._write_bronze(self._bronze_rows(content, None), months)
 
-    def put_load(self, bars: DataFrame, load_id: str, months: Iterable[dt.date | None]) -> None:
-        """Make ``bars`` (which lie in ``months``) the rows of ``load_id``.
+    def put_load(self, bars: DataFrame, load_id: str, months: Iterable[dt.date | None] | None = None) -> None:
+        """Make ``bars`` the rows of ``load_id``; rows that an earlier attempt at the same load left are replaced.
 
-        Rows that an earlier attempt at the same load left, all or part of them, are replaced.
+        ``bars`` should be a stored table.  A caller that knows their months passes them.
         """
+        if months is None:
+            months = [r["m"] for r in bars.select(month_of(F.col("Timestamp")).alias("m")).distinct().collect()]
         months = set(months)
         here = self.tables["bronze"].read().where(in_months(months))
         if not here.where(F.col(LOAD_ID) == load_id).limit(1).count():
@@ -174,14 +177,8 @@ class Layers:
         incoming rows are staged, since the merge reads them twice.
         """
         schema = SILVER_SCHEMA if layer == "silver" else GOLD_SCHEMA
-        staged = stage(align_by_name(incoming, schema), f"{layer}-incoming")
-        if months is None:
-            months = [r["m"] for r in staged.select(month_of(F.col("trade_date")).alias("m")).distinct().collect()]
-        months = sorted(set(months))
-        if not months:
-            return
-        existing = self.tables[layer].read().where(F.col(SILVER_PERIOD).isin(months)).select(*schema.names)
-        self.change(layer, self._by_month(upsert_by_key(existing, staged, SILVER_KEY)), months)
+        self.tables[layer].upsert(stage(self._by_month(align_by_name(incoming, schema)), f"{layer}-incoming"), SILVER_KEY, months)
+        self._refresh_views(layer)
 
     def upsert_silver(self, incoming: DataFrame, months: Iterable[dt.date] | None = None) -> None:
         self.upsert("silver", incoming, months)

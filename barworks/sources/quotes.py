@@ -9,6 +9,8 @@ so decoding is a narrow, codegen-friendly stage with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +58,17 @@ def _figures(payload: Column, place: Column, member_json: Column) -> Column:
     return F.when(typed.isNotNull(), F.get(F.map_values(typed), place)).otherwise(F.from_json(member_json, _FIGURES))
 
 
-def _figure(fields: Column, member_json: Column, name: str, kind: T.DecimalType) -> Column:
-    """One figure in its column type; a number beyond that type raises an error."""
-    value, text = fields[name].try_cast(kind), F.get_json_object(member_json, f"$.{name}")
-    too_large = F.concat(F.lit(f"{name} is not a number within {kind.simpleString()}: "), text)
-    return F.when(value.isNotNull(), value).when(text.try_cast("double").isNotNull(), F.raise_error(too_large)).alias(name)
+def _kind(name: str) -> T.DecimalType:
+    return VOLUME if name.endswith("vol") else PRICE
+
+
+def _beyond(fields: Column, member_json: Column) -> Column:
+    """Whether some figure is a number that its column cannot hold."""
+    def one(name: str) -> Column:
+        text = F.get_json_object(member_json, f"$.{name}")
+        return fields[name].try_cast(_kind(name)).isNull() & text.rlike(r"^\s*[-+.\d]") & text.try_cast("double").isNotNull()
+
+    return F.coalesce(reduce(lambda a, b: a | b, [F.coalesce(one(f), F.lit(False)) for f in QUOTE_FIELDS]), F.lit(False))
 
 
 def with_ingestion_time(payloads: DataFrame) -> DataFrame:
@@ -81,21 +89,23 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
     """One row per landed row and complete payload member, with the four figures as decimals.
 
     ``symbol`` is the member name exactly as written.  Numbers in integer,
-    decimal or exponent form are rounded half away from zero to 8 places.  A
-    number beyond the column type (12 integer digits for prices, 20 for volume)
-    raises an error, as it does in the archive; text in a figure's place gives NULL.
+    decimal or exponent form are rounded half away from zero to 8 places.  Text in a
+    figure's place gives NULL.  A member with a number beyond the column type (12 integer
+    digits for prices, 20 for volume) gives no row; :func:`quote_rejects` lists it.
     Repeated landed rows give repeated quotes.
     """
     payloads = with_ingestion_time(payloads)
     members = payloads.select("received_at", "batch_id", "payload", F.posexplode(_members(F.col("payload"))).alias("place", "entry"))
     members = members.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
     fields = _figures(F.col("payload"), F.col("place"), F.col("member_json"))
+    quote = F.struct(*[fields[f].try_cast(_kind(f)).alias(f) for f in QUOTE_FIELDS], _beyond(fields, F.col("member_json")).alias("beyond"))
+    # unpacking a list of one or no quote parses each payload once; a filter on the figures would repeat that
     return members.where(_complete(F.col("payload"), F.col("member"), F.col("member_json"))).select(
         "received_at",
         "batch_id",
         F.col("member").alias("symbol"),
-        *[_figure(fields, F.col("member_json"), f, VOLUME if f.endswith("vol") else PRICE) for f in QUOTE_FIELDS],
-    )
+        F.inline(F.filter(F.array(quote), lambda q: ~q["beyond"])),
+    ).drop("beyond")
 
 
 def quote_bars(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -122,16 +132,17 @@ def quote_rejects(payloads: DataFrame) -> DataFrame:
 
     ``unparsable``: the payload is not a JSON object; ``empty``: an object with
     no members; ``incomplete``: a member that is not an object or lacks one of
-    the four fields (``member`` names it).
+    the four fields (``member`` names it); ``out of range``: a member with a number that its column cannot hold.
     """
     carry = ["received_at", "batch_id", "payload"]
     parsed = payloads.select(*carry, _members(F.col("payload")).alias("_members"))
     # explode_outer keeps unparsable and empty payloads as one row with no member
-    rows = parsed.select(*carry, "_members", F.explode_outer("_members").alias("entry"))
+    rows = parsed.select(*carry, "_members", F.posexplode_outer("_members").alias("place", "entry"))
     rows = rows.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
     reason = (
         F.when(F.col("_members").isNull(), F.lit("unparsable"))
         .when(F.size("_members") == 0, F.lit("empty"))
         .when(~_complete(F.col("payload"), F.col("member"), F.col("member_json")), F.lit("incomplete"))
+        .when(_beyond(_figures(F.col("payload"), F.col("place"), F.col("member_json")), F.col("member_json")), F.lit("out of range"))
     )
     return rows.select(*carry, "member", reason.alias("reason")).where(F.col("reason").isNotNull())

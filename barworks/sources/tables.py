@@ -1,7 +1,7 @@
 """Parquet tables that change in one step.
 
 A table is a folder.  Every change writes its rows to a subfolder of its own, split by calendar month, and
-then replaces one small file, ``contents.json``, which lists the month folders that make up the table.  Readers
+then replaces one small file, ``_contents.json``, which lists the month folders that make up the table.  Readers
 go by that list, so they see a change whole or not at all, and a job that stops halfway leaves the
 table as it was.  A query that began before a change reads the old rows to its end.
 
@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barworks.operators.merge import upsert_by_key
+
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -50,6 +52,18 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop.FileContext.getFileContext(files.getUri(), conf).rename(new, file, options)
 
 
+def month_of(time: Column) -> Column:
+    """The first day of the calendar month of a timestamp or date."""
+    return F.trunc(F.to_date(time), "month")
+
+
+def in_months(period: str, months: Iterable[dt.date | None]) -> Column:
+    """Whether a row lies in one of ``months``; None stands for rows without a time."""
+    months = set(months)
+    dated = F.col(period).isin(sorted(m for m in months if m is not None))
+    return dated | F.col(period).isNull() if None in months else dated
+
+
 class MonthlyTable:
     """Rows by month: ``period`` is the column with the month's first day (NULL for rows without a time).
 
@@ -61,18 +75,18 @@ class MonthlyTable:
         self.schema = T.StructType([*schema.fields, T.StructField(period, T.DateType())])
 
     def _contents(self) -> dict:
-        text = read_text(self.spark, f"{self.path}/contents.json")
+        text = read_text(self.spark, f"{self.path}/_contents.json")
         return json.loads(text) if text else {"parts": [], "replaced": []}
 
     def exists(self) -> bool:
-        return read_text(self.spark, f"{self.path}/contents.json") is not None
+        return read_text(self.spark, f"{self.path}/_contents.json") is not None
 
     def _month(self, name: str) -> dt.date | None:
         return None if name == NO_MONTH else dt.date.fromisoformat(name)
 
-    def months(self) -> set[dt.date | None]:
-        """The months that hold rows."""
-        return {self._month(p["month"]) for p in self._contents()["parts"]}
+    def months(self, missing: bool = False) -> set[dt.date | None]:
+        """The months that hold rows, or only those with a row that has no value in the ``counted`` column."""
+        return {self._month(p["month"]) for p in self._contents()["parts"] if p["missing"] or not missing}
 
     def missing(self) -> int:
         """How many rows have no value in the ``counted`` column, from the counts kept with each part."""
@@ -120,8 +134,19 @@ class MonthlyTable:
         staying = [p for p in old["parts"] if self._month(p["month"]) not in gone]
         self._commit({"parts": staying + new, "replaced": old["replaced"] + leaving})
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], months: Iterable[dt.date | None] | None = None) -> None:
+        """Insert rows and let them replace those with the same key, reading and writing only their months.
+
+        ``rows`` should be a stored table: it is read two or three times.  A caller that knows their months passes them.
+        """
+        if months is None:
+            months = [r[0] for r in rows.select(self.period).distinct().collect()]
+        months = set(months)
+        if months:
+            self.change(upsert_by_key(self.read().where(in_months(self.period, months)), rows, key), months)
+
     def _commit(self, contents: dict) -> None:
-        replace_text(self.spark, f"{self.path}/contents.json", json.dumps(contents))
+        replace_text(self.spark, f"{self.path}/_contents.json", json.dumps(contents))
 
     def erase_replaced(self) -> None:
         """Overwrite the files of rows that earlier changes took away.

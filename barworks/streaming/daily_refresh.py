@@ -4,7 +4,7 @@ The landing table (written by the quote ingest stream) is read as a stream.
 Each micro-batch goes through ``foreachBatch``: its bars are appended to
 bronze under a load id made of the stream's persistent id and the batch id, every
 symbol-day they touch is recomputed from bronze and upserted into silver,
-and gold is rebuilt.  A batch replayed after a failure replaces the rows of its
+and so are the gold rows that these days reach.  A batch replayed after a failure replaces the rows of its
 load id; the recompute reads whole days, so it gives the
 same rows again.  State lives in the tables, none in the stream.
 """
@@ -16,10 +16,11 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from barworks.plans.gold import rebuild_gold
+from barworks.plans.gold import rebuild_gold, refresh_gold
 from barworks.plans.silver import refresh_touched_days
 from barworks.schemas import BAR_COLUMNS, BAR_SCHEMA
 from barworks.sources.layers import Layers
@@ -33,7 +34,7 @@ def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
 
 
 def refresh_batch(layers: Layers, name: str | Callable[[], str], recompute_from: Callable[[], dt.date | None] | None = None):
-    """The ``foreachBatch`` function: append, recompute touched days, rebuild gold.
+    """The ``foreachBatch`` function: append, recompute touched days and the gold rows they reach.
 
     ``name`` must be unique to the stream; a function is asked for it when a batch runs.
 
@@ -44,7 +45,8 @@ def refresh_batch(layers: Layers, name: str | Callable[[], str], recompute_from:
     def process(batch: DataFrame, batch_id: int) -> None:
         earliest = recompute_from() if recompute_from else None
         refresh_touched_days(layers, batch.select(*BAR_COLUMNS), load_id=f"{name() if callable(name) else name}:{batch_id}", recompute_from=earliest)
-        rebuild_gold(layers)
+        touched = batch.where(F.col("Timestamp").isNotNull()).select("symbol", F.to_date("Timestamp").alias("trade_date"))
+        refresh_gold(layers, touched) if layers.tables["gold"].months() else rebuild_gold(layers)
 
     return process
 

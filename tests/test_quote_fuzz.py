@@ -5,7 +5,6 @@ import json
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from barworks.sources.quotes import QUOTE_FIELDS, decode_quotes, quote_rejects
 
 AT = dt.datetime(2024, 3, 1, 9, 30)
@@ -71,10 +70,11 @@ def test_decode_matches_python(spark):
     assert rejected_rows == {i for i, t in enumerate(texts) if python_decode(t) is None or t.strip() == "{}"}
 
 
-def test_numbers_beyond_the_type_fail_the_load(spark):
+def test_numbers_beyond_the_type_are_rejected(spark):
     text = '{"A": {"usd": 1, "usd_24h_high": 2, "usd_24h_low": 1, "usd_24h_vol": 123456789012345678}}'
     schema = "received_at timestamp_ntz, batch_id bigint, poller string, payload string"
     row = decode_quotes(spark.createDataFrame([(AT, 1, "p", text)], schema)).collect()[0]
     assert row["usd"] == Decimal(1) and row["usd_24h_vol"] == Decimal("123456789012345678")
-    with pytest.raises(Exception, match="usd is not a number within"):
-        decode_quotes(spark.createDataFrame([(AT, 1, "p", text.replace('"usd": 1,', '"usd": 1e15,'))], schema)).collect()
+    large = spark.createDataFrame([(AT, 1, "p", text.replace('"usd": 1,', '"usd": 1e15,'))], schema)
+    assert decode_quotes(large).count() == 0
+    assert [(r["member"], r["reason"]) for r in quote_rejects(large).collect()] == [("A", "out of range")]

@@ -104,9 +104,13 @@ def test_only_whole_json_objects_are_payloads(spark):
     assert [r.parsed for r in decode_rosters(payloads(spark, '{"number":1} x', '{"number":1}')).collect()] == [False, True]
 
 
-def test_a_figure_beyond_its_column_fails_the_load(spark):
-    with pytest.raises(Exception, match="usd is not a number within"):
-        decode_quotes(payloads(spark, '{"a":%s}' % GOOD.replace(":1,", ":1234567890123,"))).collect()
+def test_odd_figures_do_not_stop_a_load(spark):
+    odd = [GOOD.replace(":1,", f":{x},") for x in ("1234567890123", '"NaN"', "1e999", '"n/a"', "-5", '"Infinity"')]
+    given = payloads(spark, *['{"a":%s,"b":%s}' % (GOOD, o) for o in odd])
+    got = sorted((r.batch_id, r.usd and int(r.usd)) for r in decode_quotes(given).where("symbol = 'b'").collect())
+    assert got == [(1, None), (2, None), (3, None), (4, -5), (5, None)]  # beyond any double counts as text
+    assert decode_quotes(given).where("symbol = 'a'").count() == len(odd)
+    assert sorted((r.batch_id, r.member, r.reason) for r in quote_rejects(given).collect()) == [(0, "b", "out of range")]
 
 
 def test_daily_run_past_the_gate_by_quarantine(spark, scratch):
