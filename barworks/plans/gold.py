@@ -13,6 +13,8 @@ from barworks.operators import reports
 from barworks.operators.metrics import daily_volatility, gold_metrics, rolling_mean
 from barworks.operators.rollup import daily_rollup
 from barworks.plans.inputs import read_input
+from barworks.plans.quotes import QUOTE_BARS_SQL
+from barworks.plans.silver import TOUCHED_DAYS_REFRESH_SQL
 from barworks.schemas import GOLD_COLUMNS
 from barworks.sources.layers import Layers, month_of
 from barworks.staging import stage
@@ -204,3 +206,19 @@ BARS_TO_GOLD_SQL = _GOLD.format(
         "WHERE \"Timestamp\" IS NOT NULL GROUP BY 1, 2)"
     )
 )
+
+
+def _gold_changes_sql() -> str:
+    measures = "avg_price, rolling_7d_avg, daily_volatility_pct"
+    return (
+        f"WITH new AS ({gold_sql(TOUCHED_DAYS_REFRESH_SQL)}), old AS ({GOLD_REBUILD_SQL}), "
+        f'touched AS (SELECT DISTINCT symbol, CAST("Timestamp" AS DATE) AS trade_date, 1 AS hit FROM ({QUOTE_BARS_SQL})), '
+        "marked AS (SELECT new.*, max(hit) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 6 PRECEDING) AS reached "
+        "FROM new LEFT JOIN touched USING (symbol, trade_date)) "
+        f"SELECT symbol, trade_date, old.symbol IS NULL AS inserted, {', '.join('m.' + c for c in measures.split(', '))}, "
+        + ", ".join(f"old.{c} AS old_{c}" for c in measures.split(", "))
+        + " FROM marked m LEFT JOIN old USING (symbol, trade_date) WHERE reached = 1"
+    )
+
+
+GOLD_CHANGES_SQL = _gold_changes_sql()

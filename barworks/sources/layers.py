@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from barworks.schemas import (
     SILVER_SCHEMA,
 )
 from barworks.sources import tables
-from barworks.sources.tables import MonthlyTable, month_of
+from barworks.sources.tables import MonthlyTable, month_of, read_text, replace_text
 from barworks.staging import stage
 
 PERIOD = "bar_month"
@@ -95,16 +94,13 @@ class Layers:
 
     def note_retention(self, cutoff: dt.datetime) -> None:
         """Remember that bronze no longer holds bars before ``cutoff``."""
-        row = self.spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz")
-        row.coalesce(1).write.mode("append").parquet(self.path("retention"))
+        path = self.path("retention.txt")
+        replace_text(self.spark, path, max(cutoff.isoformat(), read_text(self.spark, path) or ""))
 
     def first_whole_day(self) -> dt.date | None:
         """The first day whose bars retention has left complete, or None if bronze was never pruned."""
-        try:
-            cutoff = self.spark.read.schema("cutoff timestamp_ntz").parquet(self.path("retention")).agg(F.max("cutoff")).first()[0]
-        except AnalysisException:
-            return None
-        return cutoff and (cutoff + dt.timedelta(days=1, microseconds=-1)).date()
+        cutoff = read_text(self.spark, self.path("retention.txt"))
+        return (dt.datetime.fromisoformat(cutoff) + dt.timedelta(days=1, microseconds=-1)).date() if cutoff else None
 
     def ensure(self) -> list[str]:
         """Create missing layers, empty, with their fixed schemas; existing layers keep every row.

@@ -85,17 +85,17 @@ def with_ingestion_time(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
-def decode_quotes(payloads: DataFrame) -> DataFrame:
+def decode_quotes(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per landed row and complete payload member, with the four figures as decimals.
 
     ``symbol`` is the member name exactly as written.  Numbers in integer,
     decimal or exponent form are rounded half away from zero to 8 places.  Text in a
     figure's place gives NULL.  A member with a number beyond the column type (12 integer
     digits for prices, 20 for volume) gives no row; :func:`quote_rejects` lists it.
-    Repeated landed rows give repeated quotes.
+    Repeated landed rows give repeated quotes.  ``keep`` names further columns to copy.
     """
     payloads = with_ingestion_time(payloads)
-    members = payloads.select("received_at", "batch_id", "payload", F.posexplode(_members(F.col("payload"))).alias("place", "entry"))
+    members = payloads.select("received_at", "batch_id", *keep, "payload", F.posexplode(_members(F.col("payload"))).alias("place", "entry"))
     members = members.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
     fields = _figures(F.col("payload"), F.col("place"), F.col("member_json"))
     quote = F.struct(*[fields[f].try_cast(_kind(f)).alias(f) for f in QUOTE_FIELDS], _beyond(fields, F.col("member_json")).alias("beyond"))
@@ -103,6 +103,7 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
     return members.where(_complete(F.col("payload"), F.col("member"), F.col("member_json"))).select(
         "received_at",
         "batch_id",
+        *keep,
         F.col("member").alias("symbol"),
         F.inline(F.filter(F.array(quote), lambda q: ~q["beyond"])),
     ).drop("beyond")
