@@ -48,7 +48,7 @@ class Transducer:
     their bytes alone, returns the two.  Ranks must grow with the merges, as trained vocabularies' do.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
         self.ranks, self.max_states, self.never = ranks, max_states, max(ranks.values()) + 1
         # the beginnings of tokens are numbered; node 0 is the empty one
         self.child: dict[int, int] = {}
@@ -106,14 +106,15 @@ class Transducer:
         """The readings of a state that go on with a byte, and the tokens of the one that ends with it."""
         last, readings = self.states[number]
         longer, whole = [], None
+        child, ends, together = self.child, self.token, self.together
         for tokens, node in readings:
-            if node := self.child.get(node << 8 | byte):
+            if node := child.get(node << 8 | byte):
                 longer.append((tokens, node))
-                if whole is None and (token := self.token[node]) >= 0:
+                if whole is None and (token := ends[node]) >= 0:
                     before = tokens[-1] if tokens else last
                     pair = (before + 1) << 32 | token
-                    if (fit := self.together.get(pair)) is None:
-                        fit = self.together[pair] = before < 0 or self.neighbours(before, token)
+                    if (fit := together.get(pair)) is None:
+                        fit = together[pair] = before < 0 or self.neighbours(before, token)
                     if fit:
                         whole = (*tokens, token)
         return longer, whole
@@ -154,7 +155,7 @@ class ByteEncoder:
     Words repeat, so their ids are remembered: of the latest ``max_words`` to twice as many.
     """
 
-    def __init__(self, ranks: bytes, max_words: int = 250_000):
+    def __init__(self, ranks: bytes, max_words: int = 300_000):
         import regex
 
         self.ranks = parse_ranks(ranks)
@@ -259,21 +260,29 @@ def decoder(ranks: bytes) -> StreamDecoder:
     return StreamDecoder({rank: token for token, rank in parse_ranks(ranks).items()})
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _decoded(ids: np.ndarray | None, ranks: bytes) -> bytes:
+    machine = decoder(ranks)
+    return (machine.feed([] if ids is None else ids.tolist()) + machine.finish()).encode("utf-8", "surrogateescape")
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row's whole text, without special tokens.
 
+    With ``decode``, the bytes that the ids turn back into are returned as well (``decoded``).
     Null and empty texts have no ids.  Repeated rows stay; other columns are not returned.
     """
     ranks = read_ranks(ranks_path)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at : at + 1000]
-                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": [encoder(ranks).encode(t) for t in some["text"]]})
+            for at in range(0, len(batch), 500):
+                some = batch.iloc[at : at + 500]
+                out = pd.DataFrame({"doc_id": some["doc_id"], "ids": [encoder(ranks).encode(t) for t in some["text"]]})
+                yield out.assign(decoded=[_decoded(i, ranks) for i in out["ids"]]) if decode else out
 
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-    return rows.mapInPandas(encode, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, ids array<int>" + ", decoded binary" * decode
+    return rows.mapInPandas(encode, schema)
 
 
 def decode_ids(ids: Column, ranks_path: str) -> Column:
@@ -282,7 +291,6 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            lists = ([] if i is None else i.tolist() for i in batch)
-            yield pd.Series([(decoder(ranks).feed(i) + decoder(ranks).finish()).encode("utf-8", "surrogateescape") for i in lists])
+            yield pd.Series([_decoded(i, ranks) for i in batch])
 
     return F.pandas_udf(decode, "binary")(ids)

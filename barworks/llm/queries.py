@@ -99,12 +99,12 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents by byte-level BPE, decode the ids again, and report a digest of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_input(spark, data_dir, "documents"), ranks)
+    encoded = byte_bpe.encode_texts(read_input(spark, data_dir, "documents"), ranks, decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
