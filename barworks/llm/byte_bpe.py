@@ -48,7 +48,7 @@ class Transducer:
     their bytes alone, returns the two.  Ranks must grow with the merges, as trained vocabularies' do.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
         self.ranks, self.max_states, self.never = ranks, max_states, max(ranks.values()) + 1
         # the beginnings of tokens are numbered; node 0 is the empty one
         self.child: dict[int, int] = {}
@@ -155,7 +155,7 @@ class ByteEncoder:
     Words repeat, so their ids are remembered: of the latest ``max_words`` to twice as many.
     """
 
-    def __init__(self, ranks: bytes, max_words: int = 300_000):
+    def __init__(self, ranks: bytes, max_words: int = 450_000):
         import regex
 
         self.ranks = parse_ranks(ranks)
