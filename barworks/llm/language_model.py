@@ -1,9 +1,11 @@
 """Language-model scoring with n-gram counts in a log-frequency Bloom filter.
 
-Counts of words and word pairs are gathered over the training texts, rounded down to
-powers of STEP and stored as memberships: an n-gram of level q is in the filter with the
-numbers 1 to q.  Asking for 1, 2, ... until one is missing gives its count back.
-Texts are scored whole, with smoothed probabilities.  The filter grows with the corpus
+Counts of words and word pairs are gathered over the training texts, rounded to the
+steps of COUNTS and stored as memberships: an n-gram of level q is in the filter with the
+numbers 0 to q.  Asking for 0, 1, 2, ... until one is missing gives its count back.  Rounding goes up or
+down by chance, so that sums of many counts stay right.
+Texts are scored whole, with smoothed probabilities.  What pairs that never occurred add by
+mistake is known on average and taken into account, so the probabilities of all words that may come next add up to about 1.  The filter grows with the corpus
 and lies in parts.  All workers get a copy of it while it is small; a larger one stays where
 it is, and the workers send the distinct n-grams of a batch to its parts and get their
 counts back.  The scores are the same.  A second figure, the text's probability under exact word
@@ -13,6 +15,7 @@ counts, needs the whole vocabulary and is always found by sending words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -23,14 +26,26 @@ from pyspark.sql import functions as F
 from barworks.llm.hashing import mixed, word_hashes
 from barworks.llm.staging import staged
 
-STEP = 1.5
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
 BATCH = 350_000
+#: Bits that a membership sets in a 64-bit word of the filter, and the filter's size for each membership.
+PROBES, MEMBER_BITS = 8, 12
 #: Weight of the word probability when a pair's count is small.
 PRIOR = 50.0
 
 
+def _count_steps(step: float = 1.1, most: float = 1e15) -> np.ndarray:
+    """The counts that levels 0, 1, 2, ... stand for: whole numbers, at most a tenth apart once they are large."""
+    out = [0, 1]
+    while out[-1] < most:
+        out.append(max(out[-1] + 1, int(out[-1] * step)))
+    return np.array(out, np.float64)
+
+
+COUNTS = _count_steps()
+
+
 def _tokens(text: str | None) -> np.ndarray:
     """A text's words and its end."""
     return np.append(word_hashes(text), END)
@@ -70,27 +85,30 @@ def _slices(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
 
 
 def _slot(hashes: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit word of a filter that a membership lies in, and its four bits there."""
+    """The 64-bit word of a filter that a membership lies in, and its bits there."""
     h = mixed(hashes + np.uint64(level * 0xA24BAED4963EE407 % 2**64))
     mask = np.zeros(len(h), np.uint64)
-    for i in range(4):
-        mask |= np.uint64(1) << ((h >> np.uint64(6 * i)) & np.uint64(63))
+    places = mixed(h)
+    for i in range(PROBES):
+        mask |= np.uint64(1) << ((places >> np.uint64(6 * i)) & np.uint64(63))
     return ((h >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64), mask
 
 
 def build_filter(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter of 8 bits a membership."""
-    levels = 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
-    out = np.zeros(int(levels.sum() // 8) + 1, np.uint64)
-    for level in range(1, int(levels.max(initial=0)) + 1):
+    """A filter with the counts of n-grams; rounding is by a hash, so it comes out the same each time."""
+    levels = np.searchsorted(COUNTS, counts, side="right") - 1
+    above = (counts - COUNTS[levels]) / (COUNTS[levels + 1] - COUNTS[levels])
+    levels += (mixed(~hashes) >> np.uint64(11)) * 2.0**-53 < above
+    out = np.zeros(int((levels + 1).sum()) * MEMBER_BITS // 64 + 1, np.uint64)
+    for level in range(int(levels.max(initial=-1)) + 1):
         at, mask = _slot(hashes[levels >= level], level, len(out))
         np.bitwise_or.at(out, at, mask)
     return out
 
 
-def _rounded(levels: np.ndarray) -> np.ndarray:
-    """The counts that levels stand for."""
-    return np.where(levels > 0, STEP ** (levels - 1.0), 0.0)
+def false_count(bits: np.ndarray) -> float:
+    """The count that a filter gives on average for an n-gram that never occurred."""
+    return float(((np.bitwise_count(bits) / 64.0) ** PROBES).mean() ** 2)
 
 
 class CountFilter:
@@ -103,7 +121,7 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Approximate counts: right up to rounding, or too high with a small probability."""
-        return _rounded(self.levels(hashes))
+        return COUNTS[self.levels(hashes)]
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         level = np.zeros(len(hashes), np.int64)
@@ -111,10 +129,10 @@ class CountFilter:
         active = np.arange(len(hashes))
         while len(active):
             p = part[active]
-            at, mask = _slot(hashes[active], int(level[active[0]]) + 1, self.sizes[p].astype(np.uint64))
+            at, mask = _slot(hashes[active], int(level[active[0]]), self.sizes[p].astype(np.uint64))
             active = active[self.bits[self.starts[p] + at] & mask == mask]
             level[active] += 1
-        return level
+        return np.clip(level - 1, 0, len(COUNTS) - 1)
 
 
 def _gather(parts: int):
@@ -141,15 +159,15 @@ def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(texts: DataFrame, parts: int) -> DataFrame:
-    """The filter over all ``text`` rows: ``bits`` of each part, with its number of ``tokens`` and of ``distinct`` ones."""
+    """The filter over all ``text`` rows: ``bits`` of each part, with its number of ``tokens``, of ``distinct`` ones, and its ``false_count``."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         words = _total(rows[rows["kind"] == "word"])
         bits = build_filter(*_total(rows))
-        return pd.DataFrame([(rows["part"].iloc[0], bits.tobytes(), int(words[1].sum()), len(words[0]))], columns=["part", "bits", "tokens", "distinct"])
+        return pd.DataFrame([(rows["part"].iloc[0], bits.tobytes(), int(words[1].sum()), len(words[0]), false_count(bits))], columns=["part", "bits", "tokens", "distinct", "wrong"])
 
     gathered = texts.select("text").mapInPandas(_gather(parts), "part int, kind string, grams binary, counts binary")
-    return staged(gathered.groupBy("part").applyInPandas(build, "part int, bits binary, tokens long, distinct long"), "filter")
+    return staged(gathered.groupBy("part").applyInPandas(build, "part int, bits binary, tokens long, distinct long, wrong double"), "filter")
 
 
 def _whole_filter(fitted: DataFrame, parts: int) -> CountFilter:
@@ -159,20 +177,33 @@ def _whole_filter(fitted: DataFrame, parts: int) -> CountFilter:
     return CountFilter(filters)
 
 
-def _scores(tokens: np.ndarray, lengths: np.ndarray, counts: Callable[[np.ndarray], np.ndarray], total: int, distinct: int) -> np.ndarray:
-    """Log10 probability of each text; ``counts`` gives the training counts of n-grams."""
+class Totals(NamedTuple):
+    """Of the training texts: number of tokens and of distinct ones, and the count that all words together get by mistake after any word."""
+
+    tokens: int
+    distinct: int
+    wrong: float
+
+
+def token_logs(tokens: np.ndarray, lengths: np.ndarray, counts: Callable[[np.ndarray], np.ndarray], totals: Totals) -> np.ndarray:
+    """Log10 probability of each token after the one before it; ``counts`` gives the training counts of n-grams."""
     words, word = np.unique(mixed(tokens), return_inverse=True)
     before, pairs = _pairs(tokens, lengths)
-    chance = (counts(words)[word] + 0.1) / (total + 0.1 * (distinct + 1))
+    own = counts(words)[word]
+    chance = (own + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1))
     known, at = np.unique(before, return_inverse=True)
     context = counts(mixed(known))[at]
-    both = np.minimum(counts(pairs), context)
-    logs = np.log10((both + PRIOR * chance) / (context + PRIOR))
-    return np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+    both = np.minimum(np.minimum(counts(pairs), context), own)
+    return np.log10((both + PRIOR * chance) / (context + PRIOR + totals.wrong * (context > 0)))
+
+
+def _scores(tokens: np.ndarray, lengths: np.ndarray, counts: Callable[[np.ndarray], np.ndarray], totals: Totals) -> np.ndarray:
+    """Log10 probability of each text."""
+    return np.add.reduceat(token_logs(tokens, lengths, counts, totals), np.cumsum(lengths) - lengths)
 
 
 def _needed(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The distinct n-grams that ``_scores`` asks for, ascending."""
+    """The distinct n-grams that ``token_logs`` asks for, ascending."""
     return np.unique(np.concatenate([mixed(tokens), _pairs(tokens, lengths)[1], mixed(np.array([BEGIN]))]))
 
 
@@ -187,7 +218,7 @@ def _scorer(model, parts: int):
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, tokens, lengths in _batches(frames):
-            filter_, total, distinct = model.value
+            filter_, totals = model.value
             batch = uuid4().hex
             words, word = np.unique(mixed(tokens), return_inverse=True)
             text = np.repeat(np.arange(len(rows)), lengths)
@@ -198,7 +229,7 @@ def _scorer(model, parts: int):
             if filter_ is None:
                 out = out.assign(score=None, text=rows["text"])
             else:
-                out = out.assign(score=_scores(tokens, lengths, filter_.counts, total, distinct), text=None)
+                out = out.assign(score=_scores(tokens, lengths, filter_.counts, totals), text=None)
             yield out.assign(
                 part=-1,
                 a=[np.diff(places[i:j], prepend=np.uint32(0)).tobytes() for i, j in zip(cuts, cuts[1:])],
@@ -217,8 +248,8 @@ def _scorer(model, parts: int):
 def _look_up(sent: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
     """Levels of the n-grams that all batches sent to a part of the filter; without training texts there it is empty."""
     filter_ = CountFilter([np.frombuffer(b, np.uint64) for b in fitted["bits"]] or [np.zeros(1, np.uint64)])
-    levels = filter_.levels(np.frombuffer(b"".join(sent["a"]), np.uint64)).astype(np.uint8).tobytes()
-    stops = np.cumsum([len(a) // 8 for a in sent["a"]], dtype=np.int64)
+    levels = filter_.levels(np.frombuffer(b"".join(sent["a"]), np.uint64)).astype(np.uint16).tobytes()
+    stops = np.cumsum([len(a) // 4 for a in sent["a"]], dtype=np.int64)
     back = [levels[i:j] for i, j in zip([0, *stops], stops)]
     return pd.DataFrame({"batch": sent["batch"], "part": sent["part"], "counts": None, "levels": back})
 
@@ -244,9 +275,11 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = 1 + size // part_bytes
     fitted = fit(rows.filter("train"), parts)
-    tokens, distinct, filter_bytes = (x or 0 for x in fitted.agg(F.sum("tokens"), F.sum("distinct"), F.sum(F.octet_length("bits").cast("long"))).first())
+    sums = fitted.agg(F.sum("tokens"), F.sum("distinct"), F.sum("wrong"), F.sum(F.octet_length("bits").cast("long"))).first()
+    tokens, distinct, wrong, filter_bytes = (x or 0 for x in sums)
+    totals = Totals(tokens, distinct, distinct * wrong / parts)
     filter_ = _whole_filter(fitted, parts) if filter_bytes <= max_filter_bytes else None
-    model = docs.sparkSession.sparkContext.broadcast((filter_, tokens, distinct))
+    model = docs.sparkSession.sparkContext.broadcast((filter_, totals))
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"id {kind}, train boolean, batch string, n_tokens long, score double, text string, part int, a binary, b binary"
     scored = staged(rows.mapInPandas(_scorer(model, parts), schema), "scored")
@@ -268,8 +301,8 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
             out.append((int(times[seen[at] > 0].sum()), float(logs[at] @ times)))
         if looked_up:
             words, lengths = np.concatenate([_tokens(t) for t in own["text"]]), own["n_tokens"].to_numpy()
-            grams, found = _needed(words, lengths), _rounded(np.frombuffer(b"".join(counted["levels"].dropna()), np.uint8))
-            own["score"] = _scores(words, lengths, lambda x: found[np.searchsorted(grams, x)], tokens, distinct)
+            grams, found = _needed(words, lengths), COUNTS[np.frombuffer(b"".join(counted["levels"].dropna()), np.uint16)]
+            own["score"] = _scores(words, lengths, lambda x: found[np.searchsorted(grams, x)], totals)
         return own[["id", "train", "n_tokens", "score"]].assign(n_known=[x[0] for x in out], base_score=[x[1] for x in out])
 
     texts = scored.filter("part < 0").drop("part").groupBy("batch").cogroup(counts.groupBy("batch"))

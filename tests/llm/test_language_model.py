@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barworks.llm.language_model import CountFilter, build_filter, score_texts
+from barworks.llm.hashing import mixed, word_hashes
+from barworks.llm.language_model import BEGIN, END, CountFilter, Totals, build_filter, false_count, score_texts, token_logs
 
 
 def tokens(text):
@@ -49,9 +50,51 @@ def test_filter_gives_counts_back():
     rng = np.random.default_rng(0)
     grams = np.unique(rng.integers(0, 2**63, 60_000, dtype=np.uint64) * np.uint64(2))
     counts = rng.geometric(0.3, len(grams)) ** 3
-    got = CountFilter([build_filter(grams, counts)]).counts(np.concatenate([grams, grams + np.uint64(1)]))
+    bits = build_filter(grams, counts)
+    got = CountFilter([bits]).counts(np.concatenate([grams, grams + np.uint64(1)]))
     near = got[: len(grams)]
-    assert (near > counts / 1.5001).all() and (near > counts).mean() < 0.08 and (got[len(grams) :] > 0).mean() < 0.08
+    assert (near > counts / 1.1001).all() and (near > counts * 1.1001).mean() < 0.03
+    assert near.sum() == pytest.approx(counts.sum(), rel=0.02)
+    assert (got[len(grams) :] > 0).mean() < 0.001 and false_count(bits) < 0.001
+
+
+def test_probabilities_of_all_next_words_add_up_to_one():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.2, 400) % 30_000) for _ in range(500)]
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        t = [BEGIN, *word_hashes(text), END]
+        words.update(t)
+        pairs.update(zip(t, t[1:]))
+    grams = np.concatenate([mixed(np.array(list(words), np.uint64)), [mixed(mixed(np.array([a])) + b)[0] for a, b in pairs]])
+    bits = build_filter(grams, np.array([*words.values(), *pairs.values()]))
+    vocabulary = np.array([w for w in words if w != BEGIN] + [12345], np.uint64)  # with one unknown word
+    totals = Totals(sum(words.values()) - words[BEGIN], len(vocabulary) - 1, (len(vocabulary) - 1) * false_count(bits))
+    ranked = [w for w, _ in words.most_common() if w not in (BEGIN, END)]
+    for context in (*ranked[:20], *ranked[500:520], *ranked[-20:], np.uint64(999)):
+        tokens = np.stack([np.full(len(vocabulary), context, np.uint64), vocabulary], axis=1).ravel()
+        logs = token_logs(tokens, np.full(len(vocabulary), 2), CountFilter([bits]).counts, totals)
+        assert (10 ** logs[1::2]).sum() == pytest.approx(1, abs=0.12)
+
+
+def test_scores_equal_smoothed_pair_probabilities(spark):
+    rng = np.random.default_rng(8)
+    docs = [(i, " ".join(f"w{x}" for x in rng.integers(0, 60, int(rng.integers(0, 30)))), i % 4 != 0) for i in range(60)]
+    words, pairs = Counter(), Counter()
+    for _, text, train in docs:
+        if train:
+            t = ["begin", *tokens(text)]
+            words.update(t)
+            pairs.update(zip(t, t[1:]))
+    n, v = sum(words.values()) - words["begin"], len(words) - 1
+    frame = spark.createDataFrame(docs, "doc_id long, text string, train boolean")
+    off = []
+    for r in score_texts(frame, F.col("train")).collect():
+        t = ["begin", *tokens(docs[r.doc_id][1])]
+        want = sum(math.log10((pairs[a, b] + 50 * (words[b] + 0.1) / (n + 0.1 * (v + 1))) / (words[a] + 50)) for a, b in zip(t, t[1:]))
+        off.append(abs(r.score - want))
+    # a hundredth of the pairs may be read as one step too frequent
+    assert max(off) < 0.6 and np.mean(off) < 0.05 and np.median(off) < 0.02
 
 
 def test_scores_do_not_depend_on_where_the_filter_lies(spark):
