@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from barworks.llm.staging import staged
+
 TURN, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
@@ -116,3 +118,8 @@ def digests(formatted: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def format_log(events: DataFrame) -> DataFrame:
+    """Fold an event log (see ``rebuild``), format its conversations, and report what reading the texts back gives (see ``digests``)."""
+    return digests(staged(render(rebuild(events)), "chat-formatted"))

@@ -43,10 +43,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages that benchmark items have too."""
-    docs = read_input(spark, data_dir, "documents")
-    hits = decontamination.benchmark_hits(docs["text"], read_input(spark, data_dir, "benchmark"))
-    found = docs.select("doc_id", hits.alias("hits"))
-    return found.select(
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.with_hits(docs, read_input(spark, data_dir, "benchmark")).select(
         "doc_id",
         F.col("hits.n_words"),
         F.col("hits.n_hit"),

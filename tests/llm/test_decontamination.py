@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pytest
 
-from barworks.llm.decontamination import benchmark_hits, remove_contaminated
+from barworks.llm.decontamination import benchmark_hits, remove_contaminated, with_hits
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -35,6 +35,8 @@ def test_hits_equal_a_word_by_word_search(spark):
     bench = spark.createDataFrame(items, "item_id long, text string")
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     got = frame.select("doc_id", "text", benchmark_hits(frame.text, bench, window=4).alias("h")).collect()
+    in_parts = with_hits(frame, bench, hits="h", window=4, part_bytes=60).collect()
+    assert sorted(map(str, in_parts)) == sorted(map(str, got))
     assert len(got) == len(docs)
     for r in got:
         if len(r.text or "") < 1000:
@@ -49,4 +51,5 @@ def test_clean_documents_stay_whole(spark):
     assert sorted(remove_contaminated(docs, bench).collect(), key=str) == sorted(docs.filter("hits > 7").collect(), key=str)
     assert remove_contaminated(docs, bench.limit(0)).count() == 3
     with pytest.raises(ValueError):
-        remove_contaminated(docs, bench, max_benchmark_bytes=3)
+        benchmark_hits(docs.text, bench, max_benchmark_bytes=3)
+    assert remove_contaminated(docs, bench, part_bytes=9).count() == 2
