@@ -30,7 +30,7 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
 BATCH = 350_000
 #: Bits that a membership sets in a 64-bit word of the filter, and the filter's size for each membership.
-PROBES, MEMBER_BITS = 8, 12
+PROBES, MEMBER_BITS = 6, 12
 #: Weight of the word probability when a pair's count is small.
 PRIOR = 50.0
 
@@ -43,7 +43,13 @@ def _count_steps(step: float = 1.1, most: float = 1e15) -> np.ndarray:
     return np.array(out, np.float64)
 
 
-COUNTS = _count_steps()
+def _masks(probes: int) -> np.ndarray:
+    """65536 words with up to ``probes`` bits set, to be picked by a hash."""
+    places = mixed(np.arange(1, 65537, dtype=np.uint64))
+    return np.bitwise_or.reduce([np.uint64(1) << ((places >> np.uint64(6 * i)) & np.uint64(63)) for i in range(probes)])
+
+
+COUNTS, MASKS = _count_steps(), _masks(PROBES)
 
 
 def _tokens(text: str | None) -> np.ndarray:
@@ -87,11 +93,7 @@ def _slices(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
 def _slot(hashes: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit word of a filter that a membership lies in, and its bits there."""
     h = mixed(hashes + np.uint64(level * 0xA24BAED4963EE407 % 2**64))
-    mask = np.zeros(len(h), np.uint64)
-    places = mixed(h)
-    for i in range(PROBES):
-        mask |= np.uint64(1) << ((places >> np.uint64(6 * i)) & np.uint64(63))
-    return ((h >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64), mask
+    return ((h >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64), MASKS[(h & np.uint64(0xFFFF)).astype(np.int64)]
 
 
 def build_filter(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -189,11 +191,12 @@ def token_logs(tokens: np.ndarray, lengths: np.ndarray, counts: Callable[[np.nda
     """Log10 probability of each token after the one before it; ``counts`` gives the training counts of n-grams."""
     words, word = np.unique(mixed(tokens), return_inverse=True)
     before, pairs = _pairs(tokens, lengths)
+    pairs, pair = np.unique(pairs, return_inverse=True)
     own = counts(words)[word]
     chance = (own + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1))
     known, at = np.unique(before, return_inverse=True)
     context = counts(mixed(known))[at]
-    both = np.minimum(np.minimum(counts(pairs), context), own)
+    both = np.minimum(np.minimum(counts(pairs)[pair], context), own)
     return np.log10((both + PRIOR * chance) / (context + PRIOR + totals.wrong * (context > 0)))
 
 
