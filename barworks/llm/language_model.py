@@ -14,7 +14,7 @@ counts, needs the whole vocabulary and is always found by sending words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -90,6 +90,24 @@ def _slices(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
     return ((p, slice(edges[p], edges[p + 1])) for p in range(parts) if edges[p] < edges[p + 1])
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all their lowest bytes first; the planes of small numbers are mostly zeros and compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """Ascending hashes by their differences."""
+    return _planes(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked(packed: Iterable[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(_numbers(p), dtype=np.uint64) for p in packed)])
+
+
 def _slot(hashes: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit word of a filter that a membership lies in, and its bits there."""
     h = mixed(hashes + np.uint64(level * 0xA24BAED4963EE407 % 2**64))
@@ -147,7 +165,7 @@ def _gather(parts: int):
             for kind, grams in (("word", mixed(tokens)), ("pair", pairs), ("begin", mixed(begins))):
                 found, counts = np.unique(grams, return_counts=True)
                 yield pd.DataFrame(
-                    [(p, kind, found[s].tobytes(), counts[s].astype(np.uint32).tobytes()) for p, s in _slices(found, parts)],
+                    [(p, kind, _packed(found[s]), counts[s].astype(np.uint32).tobytes()) for p, s in _slices(found, parts)],
                     columns=["part", "kind", "grams", "counts"],
                 )
 
@@ -155,7 +173,7 @@ def _gather(parts: int):
 
 
 def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
+    grams = _unpacked(rows["grams"])
     found, back = np.unique(grams, return_inverse=True)
     return found, np.bincount(back, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(found)).astype(np.int64)
 
@@ -239,10 +257,10 @@ def _scorer(model, parts: int):
                 b=[times[i:j].tobytes() for i, j in zip(cuts, cuts[1:])],
             )
             counts = np.bincount(word, rows["train"].to_numpy(bool)[text], len(words)).astype(np.uint32)
-            sent = [(batch, p, words[s].tobytes(), counts[s].tobytes()) for p, s in _slices(words, parts)]
+            sent = [(batch, p, _packed(words[s]), counts[s].tobytes()) for p, s in _slices(words, parts)]
             if filter_ is None:
                 grams = _needed(tokens, lengths)
-                sent += [(batch, p, grams[s].tobytes(), None) for p, s in _slices(grams, parts)]
+                sent += [(batch, p, _packed(grams[s]), None) for p, s in _slices(grams, parts)]
             yield pd.DataFrame(sent, columns=["batch", "part", "a", "b"]).assign(id=None, train=None, n_tokens=None, score=None, text=None)[[*out.columns, "part", "a", "b"]]
 
     return score
@@ -251,7 +269,7 @@ def _scorer(model, parts: int):
 def _look_up(sent: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
     """Levels of the n-grams that all batches sent to a part of the filter; without training texts there it is empty."""
     filter_ = CountFilter([np.frombuffer(b, np.uint64) for b in fitted["bits"]] or [np.zeros(1, np.uint64)])
-    levels = filter_.levels(np.frombuffer(b"".join(sent["a"]), np.uint64)).astype(np.uint16).tobytes()
+    levels = filter_.levels(_unpacked(sent["a"])).astype(np.uint16).tobytes()
     stops = np.cumsum([len(a) // 4 for a in sent["a"]], dtype=np.int64)
     back = [levels[i:j] for i, j in zip([0, *stops], stops)]
     return pd.DataFrame({"batch": sent["batch"], "part": sent["part"], "counts": None, "levels": back})
@@ -260,7 +278,7 @@ def _look_up(sent: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
     """Totals over all batches, handed back to each batch in the order of its words."""
     found, counts = _total(rows.rename(columns={"a": "grams", "b": "counts"}))
-    back = [counts[np.searchsorted(found, np.frombuffer(a, np.uint64))].tobytes() for a in rows["a"]]
+    back = [_planes(counts[np.searchsorted(found, _unpacked([a]))]) for a in rows["a"]]
     return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "counts": back, "levels": None})
 
 
@@ -296,7 +314,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
 
     def base(own: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         counted = counted.sort_values("part")
-        seen = np.frombuffer(b"".join(counted["counts"].dropna()), np.int64)
+        seen = np.concatenate([_numbers(c) for c in counted["counts"].dropna()]).astype(np.int64)
         logs = np.log10((seen + 0.1) / (tokens + 0.1 * (distinct + 1)))
         out = []
         for a, b in zip(own["a"], own["b"]):
