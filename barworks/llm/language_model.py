@@ -28,7 +28,7 @@ from barworks.llm.staging import staged
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
-BATCH = 350_000
+BATCH = 200_000
 #: Bits that a membership sets in a 64-bit word of the filter, and the filter's size for each membership.
 PROBES, MEMBER_BITS = 6, 12
 #: Weight of the word probability when a pair's count is small.
