@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from barworks.plans import archive, audit, gold, quality, quotes, rosters, silver
+from barworks.plans import archive, audit, gold, quality, quotes, rosters, silver, ticks
 
 TABLES = ("archive_bars", "bronze_bars", "daily_summary", "quote_payloads", "roster_payloads")
 
@@ -57,6 +57,7 @@ CASES = {
     "silver_drift": (audit.silver_drift, audit.SILVER_DRIFT_SQL),
     "quote_landing_lag": (audit.quote_landing_lag, audit.QUOTE_LANDING_LAG_SQL),
     "live_vs_archive": (audit.live_vs_archive, audit.LIVE_VS_ARCHIVE_SQL),
+    "bad_tick_report": (ticks.bad_tick_report, ticks.BAD_TICK_REPORT_SQL),
     "retention_prune": (
         lambda spark, d: quality.bronze_after_retention(spark, d, dt.datetime(2024, 6, 15)),
         quality.RETENTION_PRUNE_SQL,
