@@ -23,7 +23,7 @@ from barworks.llm.sketches import band_keys, set_key, shingles, sketch
 from barworks.llm.staging import staged
 
 #: Sketch coordinates; all give one bit for estimates, the first BANDED give bands of ROWS.
-PLACES, BANDED, ROWS = 1024, 128, 4
+PLACES, BANDED, ROWS = 1024, 512, 8
 SIGNATURE = "n_shingles long, set_key binary, bands array<long>, bits array<long>"
 
 

@@ -3,8 +3,8 @@ import re
 import numpy as np
 
 from barworks.llm.components import connected_components
-from barworks.llm.near_dedup import keep_one_of_each, near_duplicates
-from barworks.llm.sketches import shingles, sketch
+from barworks.llm.near_dedup import BANDED, PLACES, ROWS, keep_one_of_each, near_duplicates
+from barworks.llm.sketches import band_keys, shingles, sketch
 
 
 def shingle_set(text, size):
@@ -73,3 +73,18 @@ def test_sketches_estimate_similarity_for_small_and_large_sets():
         a, b = sketch(np.sort(items[:n]), 1024), sketch(np.sort(items[n // 4 :]), 1024)
         assert abs((a == b).mean() - (n - n // 4) / len(items)) < 0.08
     assert len(shingles("a b", 5)) == 1 and len(shingles(None, 5)) == 0
+
+
+def test_sets_at_the_limit_share_a_band_and_unlike_ones_rarely_do():
+    rng = np.random.default_rng(3)
+
+    def meeting(common, own, pairs):
+        met = 0
+        for _ in range(pairs):
+            items = rng.integers(0, 2**63, common + 2 * own).astype(np.uint64)
+            one, two = (band_keys(sketch(np.sort(s), PLACES)[:BANDED], ROWS) for s in (items[: common + own], items[own:]))
+            met += (one == two).any()
+        return met / pairs
+
+    assert meeting(80, 10, 300) == 1
+    assert meeting(50, 25, 300) < 0.4
