@@ -4,12 +4,14 @@ A string of ``length`` bytes is named by its anchor, the substring of ANCHOR byt
 Equal strings have equal anchors at equal places, so only passages around a
 shared anchor have to be compared, and each start of a string belongs to one anchor.  Neighbouring
 starts with one anchor form a run.  Runs that are equal as a whole are found by
-their hash; the others are compared start by start with a suffix sort.
+a BLAKE2 digest of their bytes; the others are compared start by start with a suffix sort.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from barworks.llm.suffix_sort import repeated
 ANCHOR = 64
 #: Starts that are looked at in one go; longer texts take several.
 PART = 1 << 22
+#: Columns that name a text: two unrelated hashes of it.
+DOC = ["doc", "doc_check"]
 
 
 def anchor_runs(text: str | None, length: int) -> np.ndarray:
@@ -45,7 +49,9 @@ def anchor_runs(text: str | None, length: int) -> np.ndarray:
         low = np.flatnonzero(np.diff(place, prepend=-1))
         stop = np.append(low[1:], starts)
         place = place[low]
-        body = mixed(spans(prefix, low, stop + length - 1) + mixed(((place - low) * 1024 + stop - low).astype(np.uint64)))
+        view = memoryview(part)
+        digests = b"".join(blake2b(view[a:b], digest_size=8).digest() for a, b in zip(low.tolist(), (stop + length - 1).tolist()))
+        body = mixed(np.frombuffer(digests, np.uint64) + mixed(((place - low) * 1024 + stop - low).astype(np.uint64)))
         found.append(np.stack([grams[place].view(np.int64), body.view(np.int64), low + at, stop - low, place - low], axis=1))
     return np.concatenate(found)
 
@@ -56,10 +62,24 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at : at + 500]
                 rows = [anchor_runs(t, length) for t in some["text"]]
-                keys = np.repeat(some["doc"].to_numpy(), [len(r) for r in rows])
-                yield pd.DataFrame(np.concatenate(rows), columns=["anchor", "body", "low", "width", "head"]).assign(doc=keys)
+                keys = {c: np.repeat(some[c].to_numpy(), [len(r) for r in rows]) for c in DOC}
+                yield pd.DataFrame(np.concatenate(rows), columns=["anchor", "body", "low", "width", "head"]).assign(**keys)
 
-    return docs.mapInPandas(runs, "anchor long, body long, low int, width short, head short, doc long")
+    return docs.mapInPandas(runs, "anchor long, body long, low int, width short, head short, doc long, doc_check int")
+
+
+def pieces(width: int, head: int, length: int) -> Iterator[tuple[int, int, slice]]:
+    """A run's starts in up to two ranges, each with a stretch beside the anchor that all strings of the range hold.
+
+    Early starts have many bytes before the anchor, late ones many behind it.  Equal
+    strings have an equal stretch, so an anchor with very many runs can be compared in parts.
+    """
+    half = (length - ANCHOR) // 2
+    turn = min(max(head - half, 0), width)
+    if turn > 0:
+        yield 0, turn, slice(head - half - 1, head)
+    if turn < width:
+        yield turn, width, slice(head + ANCHOR, head - half + length)
 
 
 def _compare(length: int):
@@ -73,7 +93,7 @@ def _compare(length: int):
         run = np.repeat(np.arange(len(runs)), count)
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         # strings can only be equal if their anchors lie at the same place in them
-        anchor = pd.factorize(runs["anchor"])[0]
+        anchor = runs.groupby(["anchor", "beside"]).ngroup().to_numpy()
         group = anchor[run] * 4096 + runs["head"].to_numpy()[run] - inner + length
         order = np.argsort(group, kind="stable")
         twice = np.zeros(len(run), bool)
@@ -83,52 +103,61 @@ def _compare(length: int):
         low, stop = edge[:-1], edge[1:]
         low, stop = low[twice[low]], stop[twice[low]]
         at = run[low]
-        return pd.DataFrame({"anchor": runs["anchor"].to_numpy()[at], "body": runs["body"].to_numpy()[at], "from": inner[low], "to": inner[stop - 1] + 1})
+        anchor, body, first = (runs[c].to_numpy()[at] for c in ("anchor", "body", "first"))
+        return pd.DataFrame({"anchor": anchor, "body": body, "from": first + inner[low], "to": first + inner[stop - 1] + 1})
 
     return compare
 
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name: str = "cleaned") -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name: str = "cleaned", busy: int = 1000) -> DataFrame:
     """``docs`` with a column ``name``: ``kept`` (the bytes that stay) and ``n_spans`` (stretches removed).
 
     Every byte goes that lies in a string of ``length`` UTF-8 bytes which starts
     anywhere else too, be it in the same text.  Strings are judged on the input;
     they never reach over two texts.  A null text is empty and shorter texts stay whole.
     Rows with equal texts lose the same stretches (all, from ``length`` bytes on).
+    An anchor with more than ``busy`` different runs is spread over tasks by the bytes beside it; the result is the same.
     """
     if not ANCHOR < length < 2048:
         raise ValueError(f"length must lie between {ANCHOR + 1} and 2047")
     # equal texts repeat each other anyway, so a text and how often it occurs is all that counts
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("doc"))
-    source = keyed.select("doc", F.col("row")[text].alias("text")).filter(F.octet_length("text") >= length)
+    whole_text = F.coalesce(docs[text], F.lit(""))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(whole_text).alias("doc"), F.hash(whole_text).alias("doc_check"))
+    source = keyed.select(*DOC, F.col("row")[text].alias("text")).filter(F.octet_length("text") >= length)
     runs = staged(_all_runs(source, length), "runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     runs = staged(runs.join(shared, "anchor"), "shared-runs")
-    where = F.struct("doc", "low", "width", "head")
+    where = F.struct(*DOC, "low", "width", "head")
     bodies = staged(runs.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(where).alias("at")), "bodies")
-    contested = bodies.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
-    single = bodies.join(contested, "anchor").select("anchor", "body", "at.*")
+    contested = bodies.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor", (F.col("kinds") > busy).alias("busy"))
+    single = bodies.join(contested, "anchor").select("anchor", "body", "busy", "at.*")
     # bytes of one example of each contested run; a text has no more of them than bytes
-    wanted = single.groupBy("doc").agg(F.collect_list(F.struct("anchor", "body", "low", "width", "head")).alias("wanted"))
+    wanted = single.groupBy(*DOC).agg(F.collect_list(F.struct("anchor", "body", "busy", "low", "width", "head")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for line, parts in zip(batch["row"].field(text), batch["wanted"]):
                 data = line.as_py().encode("utf-8", "surrogatepass")
-                rows += [(p["anchor"], p["body"], p["head"], data[p["low"] : p["low"] + p["width"] + length - 1]) for p in parts.as_py()]
-            columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["anchor", "body", "head", "bytes"])
+                for p in parts.as_py():
+                    run = data[p["low"] : p["low"] + p["width"] + length - 1]
+                    ranges = pieces(p["width"], p["head"], length) if p["busy"] else [(0, p["width"], slice(0))]
+                    rows += [
+                        (p["anchor"], p["body"], zlib.crc32(run[beside]), first, p["head"] - first, run[first : stop + length - 1])
+                        for first, stop, beside in ranges
+                    ]
+            columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["anchor", "body", "beside", "first", "head", "bytes"])
 
     # takes the whole row, as the last join does, so that the texts are shuffled once for both
-    examples = keyed.join(wanted, "doc").select("row", "wanted").mapInArrow(cut, "anchor long, body long, head int, bytes binary")
+    examples = keyed.join(wanted, DOC).select("row", "wanted").mapInArrow(cut, "anchor long, body long, beside long, first int, head int, bytes binary")
     tasks = 1 + bodies.count() // 10_000
-    parts = examples.dropDuplicates(["anchor", "body"]).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
+    parts = examples.dropDuplicates(["anchor", "body", "first"]).groupBy(F.pmod(F.xxhash64("anchor", "beside"), F.lit(tasks)))
     some = parts.applyInPandas(_compare(length), "anchor long, body long, `from` int, `to` int")
     whole = bodies.filter("n > 1").select("anchor", "body", F.lit(0).alias("from"), F.col("at.width").cast("int").alias("to"))
     found = runs.join(some.unionByName(whole), ["anchor", "body"])
     spans_ = F.collect_set(F.struct((F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to") + length - 1).alias("stop")))
-    gone = found.groupBy("doc").agg(spans_.alias("gone"))
+    gone = found.groupBy(*DOC).agg(spans_.alias("gone"))
 
     def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, ranges in batches:
@@ -147,4 +176,4 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 200, name
             yield pd.DataFrame(rows, columns=["kept", "n_spans"])
 
     cleaned = F.pandas_udf(clean, "kept binary, n_spans long")(F.col("row")[text], F.col("gone"))
-    return keyed.join(gone, "doc", "left").select("row.*", cleaned.alias(name))
+    return keyed.join(gone, DOC, "left").select("row.*", cleaned.alias(name))

@@ -38,8 +38,8 @@ def test_result_equals_a_table_of_all_strings(spark):
         edited.append("".join(t))
     texts += edited + texts[:5] + [None, "", "short", "ab" * 400, "z" * 250, "z" * 200, shared[0][:199], text(199) + "é", "De De " * 60 + text(50)]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, doc string")
-    for length in (200, 120):
-        got = {r.doc_id: (bytes(r.cleaned.kept), r.cleaned.n_spans) for r in without_repeats(frame, length=length).collect()}
+    for length, busy in ((200, 1000), (200, 1), (121, 1)):
+        got = {r.doc_id: (bytes(r.cleaned.kept), r.cleaned.n_spans) for r in without_repeats(frame, length=length, busy=busy).collect()}
         want = brute(texts, length)
         assert [got[i] for i in range(len(texts))] == want
     assert without_repeats(frame.limit(0)).count() == 0
