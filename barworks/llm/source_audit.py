@@ -9,7 +9,8 @@ of sources, and the terms that a source uses most above its language's average.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,17 +36,18 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Terms of each language with the number of documents of these rows that have them."""
     seen: dict[str, Counter] = {}
 
-    def rows() -> pd.DataFrame:
-        found = [(lang, term.decode("utf-8", "surrogatepass"), n) for lang, terms in seen.items() for term, n in terms.items()]
+    def rows() -> Iterator[pd.DataFrame]:
+        found = ((lang, term.decode("utf-8", "surrogatepass"), n) for lang, terms in seen.items() for term, n in terms.items())
+        while some := list(islice(found, 20_000)):
+            yield pd.DataFrame(some, columns=["lang", "term", "documents"])
         seen.clear()
-        return pd.DataFrame(found, columns=["lang", "term", "documents"])
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             seen.setdefault(lang, Counter()).update(set(_letters(text).split()))
             if sum(map(len, seen.values())) > 400_000:
-                yield rows()
-    yield rows()
+                yield from rows()
+    yield from rows()
 
 
 def vocabulary(docs: DataFrame, least: int) -> DataFrame:
@@ -83,12 +85,12 @@ def _counter(shipped):
             for lang, docs in batch.groupby("lang"):
                 here = [(first, a) for name, first, a in automata if name == lang]
                 names, source = np.unique(docs["source"].to_numpy(object), return_inverse=True)
-                texts = [b" " + _letters(t) for t in docs["text"]] if here else []
-                for part in _portions(texts):
-                    data = np.frombuffer(b"".join(texts[part]) + b" ", np.uint8)
+                for part in _portions(docs["text"]) if here else ():
+                    texts = [b" " + _letters(t) for t in docs["text"].iloc[part]]
+                    data = np.frombuffer(b"".join(texts) + b" ", np.uint8)
                     edges = np.flatnonzero(np.diff(data != 32, prepend=False))
                     start, stop = edges[::2], edges[1::2]
-                    of_text = np.repeat(source[part], np.diff(np.searchsorted(start, np.cumsum([0, *map(len, texts[part])]))))
+                    of_text = np.repeat(source[part], np.diff(np.searchsorted(start, np.cumsum([0, *map(len, texts)]))))
                     for first, automaton in here:
                         place = automaton.places(data, start, stop)
                         known = place >= 0
@@ -98,8 +100,9 @@ def _counter(shipped):
     return count
 
 
-def _portions(texts: list[bytes], size: int = 16 << 20) -> Iterator[slice]:
-    """Slices of about ``size`` bytes."""
+def _portions(texts: Iterable[str], size: int = 2 << 20) -> Iterator[slice]:
+    """Slices of about ``size`` characters; looking up a portion's terms takes some 15 times its size in memory."""
+    texts = list(texts)
     begin, total = 0, 0
     for i, text in enumerate(texts):
         total += len(text)

@@ -1,7 +1,10 @@
 import os
+import tracemalloc
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,3 +56,19 @@ def test_odd_rows_small_blocks_and_empty_tables(spark, tmp_path, monkeypatch):
 def test_shares_of_huge_counts_stay_exact():
     n = 10**13 + 7
     assert source_audit.shares(np.array([n]), np.array([3 * n]), 5).tolist() == [1 + 10**9 * (n + 2) // (3 * n + 10)]
+
+
+def test_counting_takes_little_memory_however_long_the_texts():
+    word = [bytes(97 + (i // 26**k) % 26 for k in range(3)).decode() for i in range(2000)]
+    texts = [" ".join(word[(i * 7 + j) % 2000] for j in range(100_000)) for i in range(40)]
+    terms = Automaton.build(sorted(w.encode() for w in word))
+    shipped = SimpleNamespace(value=[("en", 0, terms.dump())])
+    batch = pd.DataFrame({"lang": "en", "source": "web", "text": texts})
+    tracemalloc.start()
+    try:
+        counted = sum(int(part["n"].sum()) for part in source_audit._counter(shipped)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 4_000_000
+    assert peak < 100_000_000
