@@ -29,6 +29,8 @@ from barworks.llm.staging import staged
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
 BATCH = 200_000
+#: Distinct n-grams that a worker gathers before it sends them on; the more, the fewer are sent twice.
+GATHERED = 600_000
 #: Bits that a membership sets in a 64-bit word of the filter, and the filter's size for each membership.
 PROBES, MEMBER_BITS = 6, 12
 #: Weight of the word probability when a pair's count is small.
@@ -91,12 +93,12 @@ def _slices(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as bytes, all their lowest bytes first; the planes of small numbers are mostly zeros and compress well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers as bytes, all their lowest bytes first; the planes of small numbers are mostly zeros and compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def _numbers(planes: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -156,26 +158,39 @@ class CountFilter:
 
 
 def _gather(parts: int):
-    """Distinct words and pairs of a batch of training texts with their counts, by part."""
+    """Distinct words and pairs of some batches of training texts with their counts, by part."""
+
+    def sent(waiting: dict[str, list]) -> Iterator[pd.DataFrame]:
+        for kind, batches in waiting.items():
+            found, counts = _summed(*map(np.concatenate, zip(*batches)))
+            yield pd.DataFrame(
+                [(p, kind, _packed(found[s]), counts[s].astype(np.uint32).tobytes()) for p, s in _slices(found, parts)],
+                columns=["part", "kind", "grams", "counts"],
+            )
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[str, list] = {}
         for _, tokens, lengths in _batches(frames):
             pairs = _pairs(tokens, lengths)[1]
             begins = np.full(len(lengths), BEGIN)
             for kind, grams in (("word", mixed(tokens)), ("pair", pairs), ("begin", mixed(begins))):
-                found, counts = np.unique(grams, return_counts=True)
-                yield pd.DataFrame(
-                    [(p, kind, _packed(found[s]), counts[s].astype(np.uint32).tobytes()) for p, s in _slices(found, parts)],
-                    columns=["part", "kind", "grams", "counts"],
-                )
+                waiting.setdefault(kind, []).append(np.unique(grams, return_counts=True))
+            if sum(len(found) for found, _ in waiting["pair"]) > GATHERED:
+                yield from sent(waiting)
+                waiting = {}
+        yield from sent(waiting)
 
     return gather
 
 
-def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    grams = _unpacked(rows["grams"])
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams, ascending, with the sums of their counts."""
     found, back = np.unique(grams, return_inverse=True)
-    return found, np.bincount(back, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(found)).astype(np.int64)
+    return found, np.bincount(back, counts, len(found)).astype(np.int64)
+
+
+def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return _summed(_unpacked(rows["grams"]), np.frombuffer(b"".join(rows["counts"]), np.uint32))
 
 
 def fit(texts: DataFrame, parts: int) -> DataFrame:
@@ -253,8 +268,8 @@ def _scorer(model, parts: int):
                 out = out.assign(score=_scores(tokens, lengths, filter_.counts, totals), text=None)
             yield out.assign(
                 part=-1,
-                a=[np.diff(places[i:j], prepend=np.uint32(0)).tobytes() for i, j in zip(cuts, cuts[1:])],
-                b=[times[i:j].tobytes() for i, j in zip(cuts, cuts[1:])],
+                a=[_planes(np.diff(places[i:j], prepend=np.uint32(0))) for i, j in zip(cuts, cuts[1:])],
+                b=[_planes(times[i:j]) for i, j in zip(cuts, cuts[1:])],
             )
             counts = np.bincount(word, rows["train"].to_numpy(bool)[text], len(words)).astype(np.uint32)
             sent = [(batch, p, _packed(words[s]), counts[s].tobytes()) for p, s in _slices(words, parts)]
@@ -318,7 +333,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
         logs = np.log10((seen + 0.1) / (tokens + 0.1 * (distinct + 1)))
         out = []
         for a, b in zip(own["a"], own["b"]):
-            at, times = np.cumsum(np.frombuffer(a, np.uint32)), np.frombuffer(b, np.uint32)
+            at, times = np.cumsum(_numbers(a, np.uint32)), _numbers(b, np.uint32)
             out.append((int(times[seen[at] > 0].sum()), float(logs[at] @ times)))
         if looked_up:
             words, lengths = np.concatenate([_tokens(t) for t in own["text"]]), own["n_tokens"].to_numpy()

@@ -3,11 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barworks.llm.hashing import mixed, word_hashes
-from barworks.llm.language_model import BEGIN, END, CountFilter, Totals, build_filter, false_count, score_texts, token_logs
+from barworks.llm.language_model import BEGIN, END, CountFilter, Totals, _gather, _total, build_filter, false_count, score_texts, token_logs
 
 
 def tokens(text):
@@ -107,3 +108,12 @@ def test_scores_do_not_depend_on_where_the_filter_lies(spark):
     assert len(copied) == len(sent) == 302
     for i, r in copied.items():
         assert sent[i].asDict() == pytest.approx(r.asDict(), rel=1e-9)
+
+
+def test_pairs_that_repeat_across_batches_are_sent_once():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 300, 1000)) for _ in range(900)]  # more than four batches
+    sent = pd.concat(_gather(3)(iter([pd.DataFrame({"text": texts})])))
+    grams, counts = _total(sent)
+    assert counts.sum() == 2 * 900 * 1001 + 900  # words and pairs with each text's end, and the beginnings
+    assert sum(len(g) for g in sent["grams"]) == 8 * len(grams)
