@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators.fill import BUCKET, DEFAULT_BUCKET_ROWS, order_bucket
 from barworks.schemas import VALUE_COLUMNS
-from barworks.staging import stage
+from barworks.staging import deal, stage
 
 
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
@@ -113,16 +113,15 @@ def fill_drop_tail(
     # stored, the plan's true size is known: it is small and broadcast, and the
     # scan starts at the lowest kept bucket
     plan = stage(plan.where(keep).withColumn("_need", need), "fill-buckets")
-    lowest = plan.agg(F.min(BUCKET)).first()[0]
+    lowest, rows = plan.agg(F.min(BUCKET), F.sum("_size")).first()
     if lowest is not None:
         bucketed = bucketed.where(order_col >= F.lit(lowest * bucket_rows))
 
     # Hash the kept rows on (key, bucket) explicitly: a partitioning on the key
     # alone also satisfies the windows below, and would put a whole busy key
     # into one task.
-    joined = bucketed.join(plan, [*keys, BUCKET], "inner").repartition(*keys, BUCKET)
+    joined = deal(bucketed.join(plan, [*keys, BUCKET], "inner"), rows or 0, *keys, BUCKET)
     upto_here = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_end = Window.partitionBy(*keys, BUCKET).orderBy(F.desc(order))
     filled = joined.select(
         *[F.col(f"`{c}`") for c in bars.columns if c not in cols],
         *[
@@ -132,7 +131,8 @@ def fill_drop_tail(
         "_start",
         "_size",
         "_need",
-        F.row_number().over(from_end).alias("_rank"),
+        # kept buckets are whole, so their size tells a row's place from the end without a second sort
+        (F.col("_size") + 1 - F.row_number().over(upto_here)).alias("_rank"),
     )
     kept = filled.where(
         (F.col(order) >= F.col("_start")) & ((F.col("_need") >= F.col("_size")) | (F.col("_rank") <= F.col("_need")))

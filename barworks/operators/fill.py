@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barworks.schemas import VALUE_COLUMNS
 from barworks.staging import stage
 
-DEFAULT_BUCKET_ROWS = 1 << 20
+DEFAULT_BUCKET_ROWS = 1 << 17
 BUCKET = "_order_bucket"
 
 

@@ -130,7 +130,8 @@ def archive_clean_batch(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAI
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candlesticks of every complete archive bar."""
-    return hourly_candles(clean_archive(archive_lines(spark, data_dir), None))
+    lines = archive_lines(spark, data_dir)
+    return hourly_candles(clean_archive(lines, None), rows=lines.count())
 
 
 def archive_batch_bounds(spark: SparkSession, data_dir: str, n: int = DEFAULT_TAIL) -> DataFrame:

@@ -4,7 +4,10 @@ import random
 
 from pyspark.sql import types as T
 
+from pyspark.sql import functions as F
+
 from barworks.operators.clean import batch_bounds, drop_incomplete_rows, fill_drop_tail, tail_rows
+from barworks.staging import deal
 from barworks.operators.fill import forward_fill
 
 SCHEMA = T.StructType(
@@ -105,3 +108,12 @@ def test_single_series_without_keys(spark):
     assert got == sorted(want)
     kept = sorted(tuple(r) for r in fill_drop_tail(df, 7, keys=(), columns=COLS, bucket_rows=16).select("seq", *COLS).collect())
     assert kept == [(r[0], *r[2:]) for r in python_clean(rows, 7)]
+
+
+def test_tasks_of_a_long_archive_do_not_grow_with_it(spark):
+    rows = spark.range(2_000_000).select(F.col("id").alias("seq"), F.lit("A").alias("symbol"), F.lit(1).alias("Open"))
+    filled = fill_drop_tail(rows, None, columns=["Open"])
+    sizes = [r["count"] for r in filled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 1_000_000
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert deal(rows, 20_000_000, "seq").rdd.getNumPartitions() == 153
