@@ -1,6 +1,6 @@
 """Landed live-quote payloads: JSON objects from symbol to spot price and 24-hour figures.
 
-Each payload is parsed once into the list of its members, in order, each with its raw
+Each payload is parsed once, however many members it has, into the list of its members, in order, each with its raw
 JSON text; a name that occurs twice is two members.  A member yields a quote only when its value is an object that
 names all four fields; a field present with JSON ``null`` gives NULL, while
 an absent field drops the member.  Everything stays in built-in expressions,
@@ -9,6 +9,7 @@ so decoding is a narrow, codegen-friendly stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,31 +32,51 @@ def _members(payload: Column) -> Column:
 
 def _typed(payload: Column) -> Column:
     """The members' figures as exact decimals, in order; NULL when some member is not an object."""
-    return F.from_json(payload, f"map<string,{_FIGURES}>")
+    return F.map_values(F.from_json(payload, f"map<string,{_FIGURES}>"))
 
 
-def _complete(payload: Column, member: Column, member_json: Column) -> Column:
+def _parsed(payloads: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Payloads with their ``_members`` and the members' ``_typed`` figures.
+
+    Unpacked from a list of one, both are values from here on: whatever is asked of them later, the text is parsed once.
+    """
+    both = F.struct(_members(F.col("payload")).alias("_members"), _typed(F.col("payload")).alias("_typed"))
+    return payloads.select(*carry, F.inline(F.array(both)))
+
+
+def _each_member(parsed: DataFrame, carry: Sequence[str], explode: Callable[[Column], Column] = F.explode) -> DataFrame:
+    """A row per member: its name ``member``, ``member_json``, and ``typed``, its figures where the whole payload gave them.
+
+    ``all_typed`` tells whether it did.
+    """
+    entries = F.arrays_zip(F.col("_members").alias("entry"), F.coalesce("_typed", F.array()).alias("typed"))
+    rows = parsed.select(*carry, F.col("_typed").isNotNull().alias("all_typed"), explode(entries).alias("one"))
+    return rows.select(
+        *carry, "all_typed", F.col("one.entry.key").alias("member"), F.col("one.entry.value").alias("member_json"), F.col("one.typed").alias("typed")
+    )
+
+
+def _complete() -> Column:
     """True when the member is a JSON object naming all four quote fields (values may be null).
 
     Text that holds JSON looks like an object once parsed, so where the payload
     has members of other types, the member's own type decides.
     """
-    names = F.json_object_keys(member_json)
+    names = F.json_object_keys("member_json")
     wanted = F.array(*[F.lit(f) for f in QUOTE_FIELDS])
-    values = F.try_parse_json(payload).cast("map<string,variant>")
-    is_object = F.coalesce(F.schema_of_variant(F.try_element_at(values, member)).startswith("OBJECT"), F.lit(True))
-    return F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False)) & (_typed(payload).isNotNull() | is_object)
+    values = F.try_parse_json("payload").cast("map<string,variant>")
+    is_object = F.coalesce(F.schema_of_variant(F.try_element_at(values, F.col("member"))).startswith("OBJECT"), F.lit(True))
+    return F.coalesce(F.size(F.array_except(wanted, names)) == 0, F.lit(False)) & (F.col("all_typed") | is_object)
 
 
-def _figures(payload: Column, place: Column, member_json: Column) -> Column:
-    """The four figures of the member at ``place`` as decimal(38,18).
+def _figures() -> Column:
+    """The member's four figures as decimal(38,18).
 
     The whole payload is parsed with decimal fields, which keeps the exact
     text of every number.  That parse fails as a whole when some other member
     is not an object; only then is the member's own JSON text used.
     """
-    typed = _typed(payload)
-    return F.when(typed.isNotNull(), F.get(F.map_values(typed), place)).otherwise(F.from_json(member_json, _FIGURES))
+    return F.when(F.col("all_typed"), F.col("typed")).otherwise(F.from_json("member_json", _FIGURES))
 
 
 def _kind(name: str) -> T.DecimalType:
@@ -95,18 +116,13 @@ def decode_quotes(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Repeated landed rows give repeated quotes.  ``keep`` names further columns to copy.
     """
     payloads = with_ingestion_time(payloads)
-    members = payloads.select("received_at", "batch_id", *keep, "payload", F.posexplode(_members(F.col("payload"))).alias("place", "entry"))
-    members = members.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
-    fields = _figures(F.col("payload"), F.col("place"), F.col("member_json"))
-    quote = F.struct(*[fields[f].try_cast(_kind(f)).alias(f) for f in QUOTE_FIELDS], _beyond(fields, F.col("member_json")).alias("beyond"))
-    # unpacking a list of one or no quote parses each payload once; a filter on the figures would repeat that
-    return members.where(_complete(F.col("payload"), F.col("member"), F.col("member_json"))).select(
-        "received_at",
-        "batch_id",
-        *keep,
-        F.col("member").alias("symbol"),
-        F.inline(F.filter(F.array(quote), lambda q: ~q["beyond"])),
-    ).drop("beyond")
+    carry = list(dict.fromkeys(["received_at", "batch_id", *keep, "payload"]))
+    members = _each_member(_parsed(payloads, carry), carry).where(_complete())
+    members = members.select(*carry, "member", "member_json", F.inline(F.array(F.struct(_figures().alias("figures")))))
+    figures = F.col("figures")
+    return members.where(~_beyond(figures, F.col("member_json"))).select(
+        "received_at", "batch_id", *keep, F.col("member").alias("symbol"), *[figures[f].try_cast(_kind(f)).alias(f) for f in QUOTE_FIELDS]
+    )
 
 
 def quote_bars(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -136,14 +152,13 @@ def quote_rejects(payloads: DataFrame) -> DataFrame:
     the four fields (``member`` names it); ``out of range``: a member with a number that its column cannot hold.
     """
     carry = ["received_at", "batch_id", "payload"]
-    parsed = payloads.select(*carry, _members(F.col("payload")).alias("_members"))
     # explode_outer keeps unparsable and empty payloads as one row with no member
-    rows = parsed.select(*carry, "_members", F.posexplode_outer("_members").alias("place", "entry"))
-    rows = rows.select("*", F.col("entry.key").alias("member"), F.col("entry.value").alias("member_json"))
+    parsed = _parsed(payloads, carry).withColumn("_size", F.size("_members"))
+    rows = _each_member(parsed, [*carry, "_size"], F.explode_outer)
     reason = (
-        F.when(F.col("_members").isNull(), F.lit("unparsable"))
-        .when(F.size("_members") == 0, F.lit("empty"))
-        .when(~_complete(F.col("payload"), F.col("member"), F.col("member_json")), F.lit("incomplete"))
-        .when(_beyond(_figures(F.col("payload"), F.col("place"), F.col("member_json")), F.col("member_json")), F.lit("out of range"))
+        F.when(F.coalesce("_size", F.lit(-1)) < 0, F.lit("unparsable"))
+        .when(F.col("_size") == 0, F.lit("empty"))
+        .when(~_complete(), F.lit("incomplete"))
+        .when(_beyond(_figures(), F.col("member_json")), F.lit("out of range"))
     )
     return rows.select(*carry, "member", reason.alias("reason")).where(F.col("reason").isNotNull())

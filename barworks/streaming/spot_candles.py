@@ -57,7 +57,9 @@ def start_spot_candles(
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    changed = spot_candles(quote_bars(decode_quotes(reader.parquet(payload_dir))))
+    # dealt to all cores, since a large landing may be a single file, which one task would decode alone
+    payloads = reader.parquet(payload_dir).repartition(spark.sparkContext.defaultParallelism, "received_at", "payload")
+    changed = spot_candles(quote_bars(decode_quotes(payloads)))
 
     def put(batch: DataFrame, _: int) -> None:
         # whole aggregates, so a batch that is repeated after a failure writes the same rows again

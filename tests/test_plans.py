@@ -9,6 +9,8 @@ from barworks.operators.clean import fill_drop_tail
 from barworks.plans import gold, quotes, rosters, silver
 from barworks.sources.archive import parse_bars
 from barworks.sources.layers import PERIOD, Layers
+from barworks.sources.quotes import decode_quotes
+from barworks.streaming.spot_candles import candle_table, start_spot_candles
 from helpers import bars
 
 
@@ -61,3 +63,18 @@ def test_fill_windows_are_keyed_by_symbol_and_bucket(spark, data_root):
     assert "SinglePartition" not in text
     assert "hashpartitioning(symbol" in text and "_order_bucket" in text
     assert "ReadSchema" in text
+
+
+def test_a_payload_is_parsed_once_for_all_its_members(spark, data_root):
+    payloads = spark.read.parquet(f"{data_root}/sf0.001/quote_payloads.parquet")
+    plan = decode_quotes(payloads)._jdf.queryExecution().optimizedPlan().toString()
+    # members as text, and members as figures
+    assert plan.count("from_json(MapType") == 2
+
+
+def test_a_single_landed_file_is_decoded_by_all_cores(spark, data_root, scratch):
+    spark.read.parquet(f"{data_root}/sf0.001/quote_payloads.parquet").coalesce(1).write.parquet(f"{scratch}/landed")
+    query = start_spot_candles(spark, f"{scratch}/landed", candle_table(spark, f"{scratch}/candles"), f"{scratch}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.index("Generate") < plan.index("REPARTITION_BY_NUM") < plan.index("FileScan")
