@@ -39,11 +39,9 @@ def parse_decimal(cell: Column, dtype: T.DecimalType, what: str) -> Column:
     the job instead of loading as NULL.
     """
     text = missing_to_null(cell)
-    value = text.try_cast(dtype)
-    return F.when(
-        text.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a number within {dtype.simpleString()}: "), text)),
-    ).otherwise(value)
+    failure = F.raise_error(F.concat(F.lit(f"{what} is not a number within {dtype.simpleString()}: "), text))
+    # the number is read once; only a cell without one is looked at again
+    return F.coalesce(text.try_cast(dtype), F.when(text.isNotNull(), failure))
 
 
 def epoch_seconds_to_ntz(cell: Column) -> Column:
@@ -53,6 +51,7 @@ def epoch_seconds_to_ntz(cell: Column) -> Column:
     depends on the session time zone.  Blank and NaN cells give NULL; other
     text that is not a number raises an error.
     """
-    seconds = parse_decimal(cell, _EPOCH_TEXT, "Timestamp")
-    micros = (seconds * F.lit(1_000_000)).cast("long")
+    # short whole numbers, the usual case, need no wide decimals
+    whole = F.when(F.length(cell) <= 12, cell.try_cast("long")) * F.lit(1_000_000)
+    micros = F.coalesce(whole, (parse_decimal(cell, _EPOCH_TEXT, "Timestamp") * F.lit(1_000_000)).cast("long"))
     return F.timestamp_add("MICROSECOND", micros, F.expr(_NTZ_EPOCH))

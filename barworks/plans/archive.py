@@ -30,11 +30,12 @@ def clean_archive(lines: DataFrame, n: int | None = DEFAULT_TAIL, bucket_rows: i
     """Parse, fill, drop incomplete bars and keep each symbol's last ``n`` (all when None).
 
     The three cleaning steps run fused (see :func:`fill_drop_tail`), so only
-    the bars that survive the tail cut are shuffled.  A bar column that the archive
+    the bars that survive the tail cut are shuffled.  They read the bars twice, so these
+    are stored once parsed: parsing the text costs far more than reading typed bars.  A bar column that the archive
     does not have is NULL in every bar and does not make a bar incomplete.
     """
     present = [c for c in VALUE_COLUMNS if c in lines.columns]
-    return fill_drop_tail(parse_bars(lines), n, columns=present, bucket_rows=bucket_rows)
+    return fill_drop_tail(stage(parse_bars(lines), "parsed-bars"), n, columns=present, bucket_rows=bucket_rows)
 
 
 def check_archive_columns(lines: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators.clean import fill_drop_tail
 from barworks.plans import gold, quotes, rosters, silver
+from barworks.plans.archive import clean_archive
 from barworks.sources.archive import parse_bars
 from barworks.sources.layers import PERIOD, Layers
 from barworks.sources.quotes import decode_quotes
@@ -65,6 +66,12 @@ def test_fill_windows_are_keyed_by_symbol_and_bucket(spark, data_root):
     assert "ReadSchema" in text
 
 
+def test_archive_text_is_parsed_once(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/archive_bars.parquet")
+    assert parse_bars(lines).select("Volume")._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 1
+    assert "Volume" in plan_text(clean_archive(lines)) and "raise_error" not in plan_text(clean_archive(lines))
+
+
 def test_a_payload_is_parsed_once_for_all_its_members(spark, data_root):
     payloads = spark.read.parquet(f"{data_root}/sf0.001/quote_payloads.parquet")
     plan = decode_quotes(payloads)._jdf.queryExecution().optimizedPlan().toString()
