@@ -29,8 +29,10 @@ from barworks.llm.staging import staged
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens that a worker looks at together.
 BATCH = 200_000
+#: Tokens of the texts that ask for the counts of their words together; the more, the fewer words are asked for twice.
+ASKED = 600_000
 #: Distinct n-grams that a worker gathers before it sends them on; the more, the fewer are sent twice.
-GATHERED = 600_000
+GATHERED = 800_000
 #: Bits that a membership sets in a 64-bit word of the filter, and the filter's size for each membership.
 PROBES, MEMBER_BITS = 6, 12
 #: Weight of the word probability when a pair's count is small.
@@ -59,7 +61,7 @@ def _tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+def _batches(frames: Iterator[pd.DataFrame], most: int = BATCH) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows with the tokens of their texts (an end after each text) and each text's number of tokens."""
     rows, tokens, size = [], [], 0
     for frame in frames:
@@ -68,13 +70,20 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.
             rows.append(row)
             tokens.append(words)
             size += len(words)
-            if size > BATCH:
+            if size > most:
                 yield pd.DataFrame(rows), np.concatenate(tokens), np.array(list(map(len, tokens)))
                 rows, tokens, size = [], [], 0
     if rows:
         yield pd.DataFrame(rows), np.concatenate(tokens), np.array(list(map(len, tokens)))
 
 
+def _runs(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts of a large batch in portions of about BATCH tokens."""
+    starts = np.cumsum(lengths) - lengths
+    cuts = np.flatnonzero(np.diff(starts // BATCH)) + 1
+    return zip(np.split(tokens, starts[cuts]), np.split(lengths, cuts))
+
+
 def _pairs(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The token before each token (BEGIN at a text's start) and a hash of both."""
     before = np.concatenate([[BEGIN], tokens[:-1]])
@@ -164,7 +173,7 @@ def _gather(parts: int):
         for kind, batches in waiting.items():
             found, counts = _summed(*map(np.concatenate, zip(*batches)))
             yield pd.DataFrame(
-                [(p, kind, _packed(found[s]), counts[s].astype(np.uint32).tobytes()) for p, s in _slices(found, parts)],
+                [(p, kind, _packed(found[s]), _planes(counts[s].astype(np.uint32))) for p, s in _slices(found, parts)],
                 columns=["part", "kind", "grams", "counts"],
             )
 
@@ -190,7 +199,7 @@ def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return _summed(_unpacked(rows["grams"]), np.frombuffer(b"".join(rows["counts"]), np.uint32))
+    return _summed(_unpacked(rows["grams"]), np.concatenate([np.zeros(0, np.uint32), *(_numbers(c, np.uint32) for c in rows["counts"])]))
 
 
 def fit(texts: DataFrame, parts: int) -> DataFrame:
@@ -253,7 +262,7 @@ def _scorer(model, parts: int):
     """
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, tokens, lengths in _batches(frames):
+        for rows, tokens, lengths in _batches(frames, ASKED):
             filter_, totals = model.value
             batch = uuid4().hex
             words, word = np.unique(mixed(tokens), return_inverse=True)
@@ -265,14 +274,15 @@ def _scorer(model, parts: int):
             if filter_ is None:
                 out = out.assign(score=None, text=rows["text"])
             else:
-                out = out.assign(score=_scores(tokens, lengths, filter_.counts, totals), text=None)
+                scores = [_scores(*run, filter_.counts, totals) for run in _runs(tokens, lengths)]
+                out = out.assign(score=np.concatenate(scores), text=None)
             yield out.assign(
                 part=-1,
                 a=[_planes(np.diff(places[i:j], prepend=np.uint32(0))) for i, j in zip(cuts, cuts[1:])],
                 b=[_planes(times[i:j]) for i, j in zip(cuts, cuts[1:])],
             )
             counts = np.bincount(word, rows["train"].to_numpy(bool)[text], len(words)).astype(np.uint32)
-            sent = [(batch, p, _packed(words[s]), counts[s].tobytes()) for p, s in _slices(words, parts)]
+            sent = [(batch, p, _packed(words[s]), _planes(counts[s])) for p, s in _slices(words, parts)]
             if filter_ is None:
                 grams = _needed(tokens, lengths)
                 sent += [(batch, p, _packed(grams[s]), None) for p, s in _slices(grams, parts)]
@@ -318,7 +328,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     model = docs.sparkSession.sparkContext.broadcast((filter_, totals))
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"id {kind}, train boolean, batch string, n_tokens long, score double, text string, part int, a binary, b binary"
-    scored = staged(rows.mapInPandas(_scorer(model, parts), schema), "scored")
+    scored = staged(rows.mapInPandas(_scorer(model, parts), schema), "scored", compression="zstd")
     sent = scored.filter("part >= 0").select("batch", "part", "a", "b")
     answer = "batch string, part int, counts binary, levels binary"
     counts = sent.filter("b is not null").groupBy("part").applyInPandas(_count, answer)

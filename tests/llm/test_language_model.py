@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barworks.llm.hashing import mixed, word_hashes
-from barworks.llm.language_model import BEGIN, END, CountFilter, Totals, _gather, _total, build_filter, false_count, score_texts, token_logs
+from barworks.llm.language_model import BEGIN, END, CountFilter, Totals, _gather, _scorer, _total, build_filter, false_count, score_texts, token_logs
 
 
 def tokens(text):
@@ -117,3 +118,19 @@ def test_pairs_that_repeat_across_batches_are_sent_once():
     grams, counts = _total(sent)
     assert counts.sum() == 2 * 900 * 1001 + 900  # words and pairs with each text's end, and the beginnings
     assert sum(len(g) for g in sent["grams"]) == 8 * len(grams)
+
+
+def test_words_that_repeat_across_batches_are_asked_for_once():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 300, 1000)) for _ in range(500)]  # more than two scoring batches
+    rows = pd.DataFrame({"id": range(500), "train": [i % 2 == 0 for i in range(500)], "text": texts})
+    grams = np.unique(np.concatenate([mixed(np.append(word_hashes(t), END)) for t in texts]))
+    model = SimpleNamespace(value=(CountFilter([build_filter(grams, np.ones(len(grams)))]), Totals(1000, 301, 0.0)))
+    scored = list(_scorer(model, 3)(iter([rows])))
+    asked = pd.concat([s for s in scored if (s["part"] >= 0).all()])
+    assert sum(len(a) for a in asked["a"]) == 8 * len(grams)
+    texts_of = lambda frames: pd.concat([s[["id", "score"]] for s in frames if (s["part"] < 0).all()])
+    found = texts_of(scored)
+    alone = texts_of(s for i in (3, 499) for s in _scorer(model, 3)(iter([rows[i : i + 1]])))
+    assert found["id"].tolist() == list(range(500))
+    assert found.set_index("id")["score"][[3, 499]].tolist() == pytest.approx(alone["score"].tolist())
