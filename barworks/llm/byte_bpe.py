@@ -3,7 +3,8 @@
 A file of ranked byte strings says which neighbouring pieces BPE merges, lowest rank
 first.  Here the merges become a transducer that reads a piece of text once,
 byte by byte, and gives out a token as soon as nothing that can follow changes it.  Its states are
-made when a text first needs them and kept for the next one.  Ids turn back into
+made when a text first needs them and kept for the next one.  Many new words are read side by side
+instead, a byte of each at a time, with numpy; no states have to be made for that.  Ids turn back into
 text one at a time, by a machine that holds back characters whose last byte is still to come.
 """
 
@@ -24,6 +25,12 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Longer stretches that always end where a piece ends: a word with its marks and the blank before it.
 WORDS = re.compile(rf"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+#: Pieces of more bytes are read one by one, and so are fewer new pieces than FEW.
+LONG, FEW = 64, 30
+#: The latest answers to whether two tokens can be neighbours, as a power of two.
+PAIR_BITS = 20
+#: Characters of the texts that are encoded together, unless one text has more.
+PORTION = 2_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -63,6 +70,13 @@ class Transducer:
             self.token[node] = rank
         self.bytes = {rank: token for token, rank in ranks.items()}
         self._sides: dict[int, tuple[list, list]] = {}
+        # the same beginnings as arrays: which bytes can follow a node, and where its followers are listed
+        arcs = np.array(sorted(self.child), np.int64)
+        self.follower, self.token_at = np.array([self.child[a] for a in arcs.tolist()], np.int64), np.array(self.token, np.int64)
+        self.bits = np.zeros(4 * len(self.token), np.uint64)
+        np.bitwise_or.at(self.bits, arcs >> 6, np.uint64(1) << (arcs & 63).astype(np.uint64))
+        self.first = np.searchsorted(arcs, np.arange(len(self.bits)) << 6)
+        self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self._clear()
 
     def _clear(self) -> None:
@@ -148,6 +162,75 @@ class Transducer:
         out += self._longer(state, piece[-1])[1]
         return out
 
+    def _fit(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether the tokens can follow those before them (-1: none)."""
+        pair = before + 1 << 32 | token
+        at = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        known = self.pairs[at]
+        new = np.flatnonzero(known >> 1 != pair)
+        if len(self.together) > 2 * self.max_states:
+            self.together.clear()
+        for i, p in zip(new.tolist(), pair[new].tolist()):
+            if (fit := self.together.get(p)) is None:
+                fit = self.together[p] = p >> 32 == 0 or self.neighbours((p >> 32) - 1, p & 0xFFFFFFFF)
+            known[i] = p << 1 | fit
+        self.pairs[at[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def ids_of_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of many pieces, one after another, and each piece's number of ids.
+
+        Every place in a piece gets the last token of the bytes up to there.  A reading is a place
+        and the beginning of a token from there on; each step takes one more byte of all pieces.
+        """
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data, start = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths
+        # a piece has one place more than bytes; the longest pieces come first, so those that go on are the first ones
+        order = np.argsort(-lengths, kind="stable")
+        place = (start + np.arange(len(pieces)))[order]
+        last, back = np.full(len(data) + len(pieces), -1, np.int64), np.zeros(len(data) + len(pieces), np.int64)
+        start, left = start[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+        row, begin, node = (np.zeros(0, np.int64) for _ in range(3))
+        for i, going in enumerate(left.tolist()):
+            stay = row < going
+            row = np.concatenate([row[stay], np.arange(going)])
+            begin = np.concatenate([begin[stay], place[:going] + i])
+            node = np.concatenate([node[stay], np.zeros(going, np.int64)])
+            byte = data[start[row] + i]
+            word, bit = 4 * node + (byte >> 6), np.uint64(1) << (byte & 63).astype(np.uint64)
+            bits = self.bits[word]
+            on = np.flatnonzero(bits & bit)
+            row, begin = row[on], begin[on]
+            node = self.follower[self.first[word[on]] + np.bitwise_count(bits[on] & (bit[on] - np.uint64(1)))]
+            token = self.token_at[node]
+            # of the tokens that end here, the longest that can follow the one before it
+            ends = np.flatnonzero(token >= 0)
+            ends = ends[np.lexsort((begin[ends], row[ends]))]
+            while len(ends):
+                head = np.diff(row[ends], prepend=-1) != 0
+                best = ends[head]
+                fit = self._fit(last[begin[best]], token[best])
+                best = best[fit]
+                here = place[row[best]] + i + 1
+                last[here], back[here] = token[best], begin[best]
+                done = np.zeros(going, bool)
+                done[row[best]] = True
+                ends = ends[~head & ~done[row[ends]]]
+        # follow the tokens from each piece's end to its beginning
+        found, at, row = [], place + lengths[order], np.arange(len(pieces))
+        counts = np.zeros(len(pieces), np.int64)
+        while len(row):
+            found.append((order[row], last[at]))
+            counts[order[row]] += 1
+            at = back[at]
+            more = at > place[row]
+            at, row = at[more], row[more]
+        stop = np.cumsum(counts)
+        out = np.zeros(stop[-1] if len(stop) else 0, np.int32)
+        for k, (piece, token) in enumerate(found, 1):
+            out[stop[piece] - k] = token
+        return out, counts
+
 
 class ByteEncoder:
     """Ids of whole texts.
@@ -165,24 +248,34 @@ class ByteEncoder:
         self.older: dict[str, bytes] = {}
         self.max_words = max_words
 
-    def _ids(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces.findall(text):
-            ids += self.transducer.ids(piece.encode("utf-8", "surrogatepass"))
-        return np.array(ids, np.int32).tobytes()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a text (int32); null is empty."""
-        words = WORDS.findall(text or "")
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        pieces = [[p.encode("utf-8", "surrogatepass") for p in self.pieces.findall(w)] for w in words]
+        ranks, transducer = self.ranks, self.transducer
+        together = [p for own in pieces for p in own if len(p) <= LONG and p not in ranks]
+        if len(together) < FEW:
+            together = []
+        ids, counts = transducer.ids_of_all(together)
+        stops, ids = np.cumsum(4 * counts).tolist(), ids.tobytes()
+        found = dict(zip(together, (ids[i:j] for i, j in zip([0, *stops], stops))))
+        for word, own in zip(words, pieces):
+            self.known[word] = b"".join([found.get(p) or np.array(transducer.ids(p), np.int32).tobytes() for p in own])
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text (int32); null is empty."""
         if len(self.known) > self.max_words:
             self.older, self.known = self.known, {}
-        found = list(map(self.known.get, words))
-        if None in found:
-            for word in {w for w, ids in zip(words, found) if ids is None}:
-                ids = self.older.get(word)
-                self.known[word] = self._ids(word) if ids is None else ids
-            found = map(self.known.__getitem__, words)
-        return np.frombuffer(b"".join(found), np.int32)
+        words = [WORDS.findall(text or "") for text in texts]
+        found = [list(map(self.known.get, own)) for own in words]
+        new = {w for own, ids in zip(words, found) if None in ids for w, i in zip(own, ids) if i is None}
+        again = {w: ids for w in new if (ids := self.older.get(w)) is not None}
+        self.known |= again
+        self._learn([w for w in new if w not in again])
+        return [np.frombuffer(b"".join([i or self.known[w] for w, i in zip(own, ids)] if None in ids else ids), np.int32) for own, ids in zip(words, found)]
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of one text."""
+        return self.encode_all([text])[0]
 
 
 #: How many bytes follow a character's first one, and the range of the second; all further ones are 80 to BF.
@@ -275,9 +368,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.iloc[at : at + 500]
-                out = pd.DataFrame({"doc_id": some["doc_id"], "ids": [encoder(ranks).encode(t) for t in some["text"]]})
+            sizes = batch["text"].str.len().fillna(0).cumsum()
+            for _, some in batch.groupby(sizes // PORTION, sort=False):
+                out = pd.DataFrame({"doc_id": some["doc_id"], "ids": encoder(ranks).encode_all(some["text"])})
                 yield out.assign(decoded=[_decoded(i, ranks) for i in out["ids"]]) if decode else out
 
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))

@@ -41,6 +41,17 @@ def test_small_stores_give_the_same_ids(reference):
         assert small.encode(text).tolist() == reference.encode_ordinary(text)
 
 
+def test_many_new_words_are_read_side_by_side(reference):
+    fresh = byte_bpe.ByteEncoder(byte_bpe.read_ranks(PATH))
+    rng = random.Random(5)
+    parts = ["th", "er", "ing", "é", "日本", "ion", "'s", "x", "12", "\u3000", "...", "ÿ", "العر", " ", "\n"]
+    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(200)) for _ in range(40)]
+    texts += [None, "", "a" * 63 + " " + "b" * 64 + " " + "c" * 65, "few new words"]
+    for _ in range(2):
+        assert [ids.tolist() for ids in fresh.encode_all(texts)] == [reference.encode_ordinary(t or "") for t in texts]
+    assert len(fresh.transducer.states) < 200  # only the longest pieces need states of their own
+
+
 def test_decoder_gives_out_whole_characters(encoder):
     stream = byte_bpe.StreamDecoder({i: bytes([i]) for i in range(256)})
     assert [stream.feed([b]) for b in "é日".encode()] == ["", "é", "", "", "日"]
