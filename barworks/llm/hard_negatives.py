@@ -1,10 +1,11 @@
 """Hard negatives for contrastive training: vectors close to an anchor that carry another label.
 
-Scores are exact integer inner products, and every vector is compared with every anchor, but most
-only by a code: the signs of the randomly rotated vector, and how well these signs align with it.
-Counting bits gives an estimate of the inner product, and the part of a vector
+Scores are exact integer inner products.  Every vector is first compared with every anchor by a
+code: the signs of the randomly rotated vector, and how well these signs align with it.
+The anchor's inner product with the signs gives an estimate, and the part of a vector
 that its code misses, which by the Cauchy-Schwarz inequality can only add so much, an interval that surely holds
-it.  Only pairs whose interval reaches what an anchor still needs are scored.
+the score.  Vectors and anchors whose intervals reach what an anchor still needs are then scored as one
+matrix product, as one bit a component often leaves many pairs open.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from barworks.llm.staging import staged
 
 #: Components count as whole multiples of 1 / SCALE, up to LARGEST of them.
 SCALE, LARGEST = 256, 2**24
-#: An anchor's rotated vector is rounded to this many bits a component before bits are counted.
-PLANES = 8
+#: Beyond every score.
+FAR = 2**62
 #: Vectors and anchors that are compared in one go.
 ROWS, ANCHORS = 2048, 256
 
@@ -43,100 +44,114 @@ def rotation(dims: int) -> np.ndarray:
 
 
 class Codes:
-    """Signs of rotated vectors (a row of 64-bit words each), their alignment with the vector, and what they miss of its length."""
+    """Signs of rotated vectors (1 or -1), their alignment with the vector, and what they miss of its length."""
 
     def __init__(self, vectors: np.ndarray, turn: np.ndarray):
         turned = vectors @ turn
-        self.signs = np.packbits(turned > 0, axis=1, bitorder="little").view(np.uint64)
-        self.alignment = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
-        self.missed = np.sqrt(np.maximum((vectors**2).sum(axis=1) - self.alignment**2, 0))
+        self.signs = np.where(turned > 0, np.float32(1), np.float32(-1))
+        alignment = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
+        self.missed = np.sqrt(np.maximum((vectors**2).sum(axis=1) - alignment**2, 0)).astype(np.float32)
+        self.alignment = alignment.astype(np.float32)
 
 
 class Probes:
-    """Anchors prepared for comparison with codes: the rounded rotated vector, bit plane by bit plane."""
+    """Anchors prepared for comparison with codes: the direction of the rotated vector, and its length."""
 
     def __init__(self, vectors: np.ndarray, turn: np.ndarray):
         turned = vectors @ turn
-        self.dims = turned.shape[1]
-        self.low = turned.min(axis=1, initial=0)
-        self.unit = (turned.max(axis=1, initial=0) - self.low) / (2**PLANES - 1) + 1e-9
-        steps = np.rint((turned - self.low[:, None]) / self.unit[:, None]).astype(np.uint8)
-        self.planes = [np.packbits(steps >> k & 1, axis=1, bitorder="little").view(np.uint64) for k in range(PLANES)]
-        self.total = steps.sum(axis=1, dtype=np.int64)
-        self.rounding = np.linalg.norm(turned - self.low[:, None] - steps * self.unit[:, None], axis=1)
-        self.length = np.linalg.norm(turned, axis=1)
+        length = np.linalg.norm(turned, axis=1)[:, None]
+        self.length = length.astype(np.float32)
+        self.direction = (turned / np.maximum(length, 1e-9) / np.sqrt(turned.shape[1])).astype(np.float32)
+        #: how far single precision can be off, for vectors of length 1
+        self.rounding = np.float32(turned.shape[1] * 2.0**-22)
 
     def bounds(self, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest inner product of every anchor (row) and vector (column)."""
-        positive = np.zeros((len(self.low), len(codes.signs)), np.int64)
-        for k, plane in enumerate(self.planes):
-            for word in range(plane.shape[1]):
-                positive += np.bitwise_count(plane[:, word, None] & codes.signs[None, :, word]).astype(np.int64) << k
-        ones = np.bitwise_count(codes.signs).sum(axis=1).astype(np.int64)
-        # the anchor's inner product with the signs, as a vector of length 1, up to the rounding
-        along = (self.unit[:, None] * (2 * positive - self.total[:, None]) + self.low[:, None] * (2 * ones - self.dims)) / np.sqrt(self.dims)
-        across = np.sqrt(np.maximum(self.length[:, None] ** 2 - np.maximum(np.abs(along) - self.rounding[:, None], 0) ** 2, 0))
-        slack = self.rounding[:, None] * codes.alignment + across * codes.missed + 1e-6 * (1 + self.length[:, None] * (codes.alignment + codes.missed))
-        middle = along * codes.alignment
-        return middle - slack, middle + slack
-
-
-def _first(found: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The first ``k`` rows of each search: greatest scores, ties by smaller id."""
-    found = found.sort_values(["search", "score", "id"], ascending=[True, False, True], kind="stable")
-    return found[found.groupby("search").cumcount() < k]
+        along = self.direction @ codes.signs.T
+        slack = np.sqrt(np.maximum(1 - along * along, 0) + 4 * self.rounding) * codes.missed
+        slack += self.rounding * (codes.alignment + codes.missed)
+        along *= codes.alignment
+        return (along - slack) * self.length, (along + slack) * self.length
+
+
+def inner_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole-numbered rows: as floats while these hold every sum, else as integers."""
+    longest = [np.sqrt((v**2).sum(axis=1).max(initial=0)) for v in (x, y)]
+    return x @ y.T if longest[0] * longest[1] < 2**52 else x.astype(np.int64) @ y.astype(np.int64).T
+
+
+def _first(search: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first ``k`` rows of each search are (greatest scores, ties by smaller id), and their places from 1."""
+    order = np.lexsort((ids, -score, search))
+    place = 1 + np.arange(len(order)) - np.searchsorted(search[order], search[order])
+    return order[place <= k], place[place <= k]
+
+
+class _Group:
+    """The searches of some neighbouring anchors, and the best rows found for them so far."""
+
+    def __init__(self, anchors: pd.DataFrame, searches: pd.DataFrame, at: int, dims: int, turn: np.ndarray):
+        some = anchors.iloc[at : at + ANCHORS]
+        self.ids, self.labels = some["id"].to_numpy()[:, None], some["label"].to_numpy()[:, None]
+        self.vectors = np.frombuffer(b"".join(some["vector"]), np.int32).reshape(-1, dims).astype(np.float64)
+        self.probes = Probes(self.vectors, turn)
+        self.first = np.searchsorted(searches["anchor"], np.arange(at, at + len(some) + 1))
+        self.start = self.first[0]
+        mine = searches.iloc[self.start : self.first[-1]]
+        self.anchor, self.low, self.high = mine["anchor"].to_numpy() - at, mine["low"].to_numpy().copy(), mine["high"].to_numpy()
+        # a row with the least score that counts needs an id up to this
+        self.last = np.full(len(mine), np.iinfo(np.int64).max)
+        self.first -= self.start
+        self.best = tuple(np.zeros(0, np.int64) for _ in range(3))
+
+    def take(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, codes: Codes, same_label: bool, k: int) -> None:
+        """Look for better rows among these."""
+        # what an anchor needs: the least low and the greatest high of its searches
+        least, most = np.full((len(self.ids), 1), FAR), np.full((len(self.ids), 1), -FAR)
+        np.minimum.at(least[:, 0], self.anchor, self.low)
+        np.maximum.at(most[:, 0], self.anchor, self.high)
+        lower, upper = self.probes.bounds(codes)
+        open_ = (upper >= least) & (lower <= most) & ((self.labels == labels) == same_label)
+        a, b = np.flatnonzero(open_.any(axis=1)), np.flatnonzero(open_.any(axis=0))
+        score = inner_products(self.vectors[a], rows[b])
+        i, j = np.nonzero((score >= least[a]) & (score <= most[a]) & open_[np.ix_(a, b)])
+        score, a, b = score[i, j].astype(np.int64), a[i], b[j]
+        # each pair counts for all searches of its anchor
+        times = self.first[a + 1] - self.first[a]
+        pair = np.repeat(np.arange(len(a)), times)
+        search = np.arange(len(pair)) + np.repeat(self.first[a] - np.cumsum(times) + times, times)
+        score, found = score[pair], ids[b[pair]]
+        hit = (score > self.low[search]) | (score == self.low[search]) & (found <= self.last[search])
+        hit &= (score <= self.high[search]) & (found != self.ids[a[pair], 0])
+        if hit.any():
+            merged = [np.concatenate(both) for both in zip(self.best, (search[hit], found[hit], score[hit]))]
+            kept, place = _first(*merged, k)
+            self.best = tuple(column[kept] for column in merged)
+            search, found, score = (column[place == k] for column in self.best)
+            self.low[search], self.last[search] = score, found
 
 
 def _searcher(shipped, dims: int, same_label: bool, k: int):
     """Per partition of vectors, the first ``k`` for each search.
 
-    ``shipped`` holds the anchors (``id``, ``label``, ``vector``) and the searches: the
-    anchor's number, and the least and greatest score that count.
+    ``shipped`` holds the anchors (``id``, ``label``, ``vector``) and the searches in order of their
+    anchor: its number, and the least and greatest score that count.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors, searches = shipped.value
         turn = rotation(dims)
-        target = np.frombuffer(b"".join(anchors["vector"]), np.int32).reshape(-1, dims).astype(np.float64)
-        labels, ids = anchors["label"].to_numpy(), anchors["id"].to_numpy()
-        anchor = searches["anchor"].to_numpy()
-        low, high = searches["low"].to_numpy().copy(), searches["high"].to_numpy()
-        order = np.argsort(anchor, kind="stable")
-        first = np.searchsorted(anchor[order], np.arange(len(anchors) + 1))
-        probes = {at: Probes(target[at : at + ANCHORS], turn) for at in range(0, len(anchors), ANCHORS)}
-        best = pd.DataFrame({"search": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0, np.int64)})
+        groups = [_Group(anchors, searches, at, dims, turn) for at in range(0, len(anchors), ANCHORS)]
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 some = batch.iloc[start : start + ROWS]
                 rows = np.frombuffer(b"".join(some["vector"]), np.int32).reshape(-1, dims).astype(np.float64)
-                codes, found = Codes(rows, turn), [best]
-                # what an anchor needs: the least low and the greatest high of its searches
-                need = np.full((len(anchors), 2), [np.inf, -np.inf])
-                np.minimum.at(need[:, 0], anchor, low)
-                np.maximum.at(need[:, 1], anchor, high)
-                for at, probe in probes.items():
-                    part = slice(at, at + ANCHORS)
-                    least, greatest = probe.bounds(codes)
-                    open_ = (greatest >= need[part, :1]) & (least <= need[part, 1:])
-                    open_ &= (labels[part, None] == some["label"].to_numpy()) == same_label
-                    open_ &= ids[part, None] != some["id"].to_numpy()
-                    a, b = np.nonzero(open_)
-                    a += at
-                    # below 2**53 for each product, and summed as integers
-                    score = np.concatenate([
-                        (target[a[i : i + 50_000]].astype(np.int64) * rows[b[i : i + 50_000]].astype(np.int64)).sum(axis=1) for i in range(0, len(a), 50_000)
-                    ] or [np.zeros(0, np.int64)])
-                    times = first[a + 1] - first[a]
-                    pair = np.repeat(np.arange(len(a)), times)
-                    which = order[np.repeat(first[a], times) + np.arange(len(pair)) - np.repeat(np.cumsum(times) - times, times)]
-                    hit = (score[pair] >= low[which]) & (score[pair] <= high[which])
-                    pair, which = pair[hit], which[hit]
-                    found.append(pd.DataFrame({"search": which, "id": some["id"].to_numpy()[b[pair]], "score": score[pair]}))
-                best = _first(pd.concat(found), k)
-                full = best.groupby("search")["score"].agg(["size", "min"])
-                full = full[full["size"] == k]
-                low[full.index] = np.maximum(low[full.index], full["min"])
-        yield best
+                codes = Codes(rows, turn)
+                for group in groups:
+                    group.take(some["id"].to_numpy(), some["label"].to_numpy(), rows, codes, same_label, k)
+        for group in groups:
+            found, ids, score = group.best
+            yield pd.DataFrame({"search": group.start + found, "id": ids, "score": score})
 
     return search
 
@@ -187,11 +202,11 @@ def mine_hard_negatives(
     for number in range(groups):
         chosen = ready.filter("anchor").filter(F.pmod(F.xxhash64("id"), F.lit(groups)) == number)
         anchors = chosen.select("id", "label", "vector").toPandas()
-        searches = pd.DataFrame({"anchor": np.arange(len(anchors)), "low": -np.inf, "high": np.inf})
-        near = _found(ready, anchors, searches, dims, True, positives).toPandas()
+        searches = pd.DataFrame({"anchor": np.arange(len(anchors)), "low": -FAR, "high": FAR})
+        near = _found(ready, anchors, searches, dims, True, positives).toPandas().sort_values("search", ignore_index=True)
         # whole scores between least and most percent; none if the positive's is negative
         score = near["score"].to_numpy(np.int64)
-        searches = pd.DataFrame({"anchor": near["search"].astype(np.int64), "low": -(-least * score // 100).astype(float), "high": (most * score // 100).astype(float)})
+        searches = pd.DataFrame({"anchor": near["search"].astype(np.int64), "low": -(-least * score // 100), "high": most * score // 100})
         hard = _found(ready, anchors, searches, dims, False, negatives)
         pairs = pd.DataFrame({"search": np.arange(len(near)), "anchor_id": anchors["id"].to_numpy()[near["search"].to_numpy(np.int64)], "positive_id": near["id"], "positive_score": score})
         named = vectors.sparkSession.createDataFrame(pairs, "search long, anchor_id long, positive_id long, positive_score long")

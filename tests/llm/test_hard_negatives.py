@@ -1,4 +1,8 @@
+import time
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 
 from barworks.llm import hard_negatives as H
 
@@ -52,3 +56,24 @@ def test_odd_rows_ties_and_empty_tables(spark):
     assert mined(spark, rows, 10) == by_hand(rows, lambda i: i % 10 == 0)
     assert mined(spark, [(8, None, 1)], 1) == [] and mined(spark, [], 1) == []
     assert mined(spark, [(0, [1.0], 1), (0, [1.0], 1), (1, [0.9], 2)], 2) == []  # repeats of an id are no match for it
+
+
+def test_search_takes_less_time_than_all_integer_products():
+    rng = np.random.default_rng(8)
+    x = np.floor(256 * rng.normal(size=(10_000, 128)) / 11).astype(np.int32)
+    rows = pd.DataFrame({"id": np.arange(len(x)), "label": np.arange(len(x)) % 10, "vector": [v.tobytes() for v in x]})
+    searches = pd.DataFrame({"anchor": np.arange(500), "low": -(2**62), "high": 2**62})
+    search = H._searcher(SimpleNamespace(value=(rows[:500], searches)), 128, True, 3)
+    start = time.thread_time()
+    found = pd.concat(search(iter([rows]))).sort_values(["search", "score"], ascending=[True, False])
+    took = time.thread_time() - start
+    start = time.thread_time()
+    score = x[:500].astype(np.int64) @ x.astype(np.int64).T
+    assert took < time.thread_time() - start
+    score[(rows["label"].to_numpy()[:500, None] != rows["label"].to_numpy()) | (np.arange(500)[:, None] == np.arange(len(x)))] = -(2**62)
+    assert (found["score"].to_numpy().reshape(-1, 3) == -np.sort(-score, axis=1)[:, :3]).all()
+
+
+def test_products_beyond_the_precision_of_floats_are_exact():
+    x = np.array([[2.0**24 - 1] * 128, [1.0] * 128])
+    assert H.inner_products(x, x).tolist() == [[128 * (2**24 - 1) ** 2, 128 * (2**24 - 1)], [128 * (2**24 - 1), 128]]
